@@ -141,3 +141,168 @@ def compaction_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def vacuum_files(spark: SparkSession, folder: str) -> DataFrame:
     """Unreferenced table files older than a week before the as-of time (a dry run)."""
     return reports.vacuum_candidates(_table_files(spark, folder), DEFAULT_AS_OF)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their names) stating
+# what each job returns; the tests compare the jobs with them.
+
+REGULAR_BRONZE_FILES_SQL = """
+SELECT pipeline_name, file_name FROM bronze_objects WHERE NOT is_dir
+"""
+
+FILE_VERSIONS_SQL = """
+SELECT pipeline_name, file_name, date_trunc('millisecond', modified_at) AS file_version
+FROM bronze_objects WHERE NOT is_dir
+"""
+
+PENDING_FILES_SQL = """
+WITH f AS (SELECT pipeline_name, file_name, size_bytes, date_trunc('millisecond', modified_at) AS v
+           FROM bronze_objects WHERE NOT is_dir),
+     l AS (SELECT pipeline_name, file_name, max(file_version) AS pv FROM processed_files GROUP BY ALL)
+SELECT f.pipeline_name, f.file_name, f.v AS file_version, l.pv AS previous_version
+FROM f LEFT JOIN l USING (pipeline_name, file_name)
+WHERE l.pv IS NULL OR f.v > l.pv
+"""
+
+PENDING_BACKLOG_SQL = """
+WITH f AS (SELECT pipeline_name, file_name, size_bytes, date_trunc('millisecond', modified_at) AS v
+           FROM bronze_objects WHERE NOT is_dir),
+     l AS (SELECT pipeline_name, file_name, max(file_version) AS pv FROM processed_files GROUP BY ALL),
+     p AS (SELECT f.*, l.pv FROM f LEFT JOIN l USING (pipeline_name, file_name) WHERE l.pv IS NULL OR f.v > l.pv)
+SELECT n.pipeline_name,
+       count(p.file_name) AS pending,
+       coalesce(sum(p.size_bytes), 0) AS pending_bytes,
+       count(p.file_name) FILTER (WHERE p.pv IS NULL) AS new_files,
+       count(p.file_name) FILTER (WHERE p.pv IS NOT NULL) AS changed_files,
+       min(p.v) AS oldest_pending
+FROM (SELECT DISTINCT pipeline_name FROM f) n LEFT JOIN p USING (pipeline_name)
+GROUP BY n.pipeline_name
+"""
+
+LEDGER_LOOKUP_SQL = """
+SELECT b.object_path, b.pipeline_name, b.file_name, l.fv AS file_version
+FROM bronze_objects b
+LEFT JOIN (SELECT pipeline_name, file_name, max(file_version) AS fv FROM processed_files GROUP BY ALL) l
+  USING (pipeline_name, file_name)
+"""
+
+ORPHAN_LEDGER_ENTRIES_SQL = """
+SELECT file_name, pipeline_name, max(file_version) AS file_version
+FROM processed_files p
+WHERE NOT EXISTS (SELECT 1 FROM bronze_objects b WHERE NOT b.is_dir
+                  AND b.pipeline_name = p.pipeline_name AND b.file_name = p.file_name)
+GROUP BY file_name, pipeline_name
+"""
+
+STALE_BRONZE_VERSIONS_SQL = """
+WITH f AS (SELECT pipeline_name, file_name, date_trunc('millisecond', modified_at) AS v
+           FROM bronze_objects WHERE NOT is_dir),
+     l AS (SELECT pipeline_name, file_name, max(file_version) AS lv FROM processed_files GROUP BY ALL)
+SELECT f.pipeline_name, f.file_name, f.v AS bronze_version, l.lv AS ledger_version,
+       CAST(epoch_ms(l.lv) - epoch_ms(f.v) AS BIGINT) AS lag_ms
+FROM f JOIN l USING (pipeline_name, file_name) WHERE l.lv > f.v
+"""
+
+UNRECORDED_BRONZE_FILES_SQL = """
+SELECT object_path, size_bytes, date_trunc('millisecond', modified_at) AS version, size_bytes = 0 AS empty
+FROM bronze_objects b
+WHERE NOT is_dir AND NOT EXISTS (SELECT 1 FROM processed_files p
+                                 WHERE p.pipeline_name = b.pipeline_name AND p.file_name = b.file_name)
+"""
+
+NAMESPACE_COLLISIONS_SQL = """
+WITH names AS (SELECT file_name, pipeline_name FROM bronze_objects WHERE NOT is_dir
+               UNION SELECT file_name, pipeline_name FROM processed_files)
+SELECT n.file_name, count(DISTINCT n.pipeline_name) AS pipelines,
+       (SELECT count(*) FROM processed_files p WHERE p.file_name = n.file_name) AS ledger_rows,
+       string_agg(DISTINCT n.pipeline_name, ',' ORDER BY n.pipeline_name) AS pipeline_list
+FROM names n GROUP BY n.file_name HAVING count(DISTINCT n.pipeline_name) >= 2
+"""
+
+BRONZE_USAGE_SQL = """
+SELECT pipeline_name,
+       count(*) FILTER (WHERE NOT is_dir) AS files,
+       sum(size_bytes) FILTER (WHERE NOT is_dir) AS bytes,
+       count(*) FILTER (WHERE NOT is_dir AND size_bytes = 0) AS empty_files,
+       count(*) FILTER (WHERE is_dir) AS folders,
+       max(modified_at) FILTER (WHERE NOT is_dir) AS newest
+FROM bronze_objects GROUP BY pipeline_name
+"""
+
+LEDGER_FRESHNESS_SQL = """
+SELECT pipeline_name, count(*) AS files, max(processed_at) AS last_processed,
+       max(file_version) AS newest_version,
+       max(CAST(floor((epoch_us(processed_at) - epoch_us(file_version)) / 1000000.0) AS BIGINT)) AS max_delay_s
+FROM processed_files GROUP BY pipeline_name
+"""
+
+FILE_ROW_COUNTS_SQL = """
+SELECT file_name, count(*) AS rows, count(DISTINCT customer_id) AS distinct_ids,
+       count(*) - count(DISTINCT (customer_id, first_name, last_name, subscription_date)) AS duplicate_rows,
+       min(subscription_date) AS first_subscription, max(subscription_date) AS last_subscription
+FROM silver_customers GROUP BY file_name
+"""
+
+CUSTOMER_ID_CONFLICTS_SQL = """
+SELECT customer_id, count(DISTINCT (first_name, last_name, subscription_date)) AS variants,
+       count(DISTINCT file_name) AS files, count(*) AS rows
+FROM silver_customers GROUP BY customer_id
+HAVING count(DISTINCT (first_name, last_name, subscription_date)) >= 2
+"""
+
+DUPLICATE_CUSTOMER_ROWS_SQL = """
+SELECT customer_id, first_name, last_name, subscription_date, file_name, count(*) AS copies
+FROM silver_customers GROUP BY ALL HAVING count(*) > 1
+"""
+
+CURRENT_CUSTOMERS_SQL = """
+WITH v AS (SELECT file_name, max(file_version) AS loaded_version FROM processed_files GROUP BY file_name),
+     r AS (SELECT s.*, v.loaded_version,
+                  row_number() OVER (PARTITION BY s.customer_id
+                                     ORDER BY v.loaded_version DESC NULLS LAST, s.file_name DESC,
+                                              s.last_name DESC, s.first_name DESC, s.subscription_date DESC) AS rn
+           FROM silver_customers s LEFT JOIN v USING (file_name))
+SELECT customer_id, first_name, last_name, subscription_date, file_name, loaded_version FROM r WHERE rn = 1
+"""
+
+SUBSCRIPTIONS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', subscription_date) AS DATE) AS month, count(*) AS rows,
+       count(DISTINCT customer_id) AS distinct_ids
+FROM silver_customers GROUP BY 1
+"""
+
+PARTITION_STATS_SQL = """
+SELECT table_name, partition_value,
+       count(*) FILTER (WHERE in_snapshot) AS live_files,
+       coalesce(sum(size_bytes) FILTER (WHERE in_snapshot), 0) AS live_bytes,
+       sum(row_count) FILTER (WHERE in_snapshot) AS live_rows,
+       count(*) FILTER (WHERE NOT in_snapshot) AS dead_files,
+       coalesce(sum(size_bytes) FILTER (WHERE NOT in_snapshot), 0) AS dead_bytes
+FROM table_files WHERE partition_value IS NOT NULL GROUP BY ALL
+"""
+
+TABLE_ROW_RECONCILIATION_SQL = """
+WITH s AS (SELECT partition_value AS file_name, sum(row_count) AS stat_rows,
+                  count(*) FILTER (WHERE row_count IS NULL) AS unknown_files
+           FROM table_files WHERE table_name = 'customers' AND in_snapshot AND partition_value IS NOT NULL
+           GROUP BY 1),
+     t AS (SELECT file_name, count(*) AS table_rows FROM silver_customers GROUP BY 1)
+SELECT coalesce(s.file_name, t.file_name) AS file_name,
+       coalesce(s.stat_rows, 0) AS stat_rows, coalesce(s.unknown_files, 0) AS unknown_files,
+       coalesce(t.table_rows, 0) AS table_rows,
+       coalesce(s.stat_rows, 0) = coalesce(t.table_rows, 0) OR coalesce(s.unknown_files, 0) > 0 AS agrees
+FROM s FULL JOIN t ON s.file_name = t.file_name
+"""
+
+COMPACTION_CANDIDATES_SQL = """
+SELECT table_name, partition_value, count(*) AS small_files, sum(size_bytes) AS small_bytes,
+       sum(row_count) AS known_rows
+FROM table_files
+WHERE in_snapshot AND file_path LIKE '%.parquet' AND size_bytes < 104857600
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+VACUUM_CANDIDATES_SQL = """
+SELECT file_path, table_name, size_bytes FROM table_files
+WHERE NOT in_snapshot AND modified_at < TIMESTAMP '2025-06-24 00:00:00' - INTERVAL 168 HOUR
+"""

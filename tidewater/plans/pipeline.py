@@ -18,6 +18,7 @@ reported by name and reason after the valid files are loaded.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -59,10 +60,17 @@ Transform = Callable[[DataFrame], Sequence[DataFrame]]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (spark.checkpoint.dir)."""
+    """The shared folder the session names for checkpoints (spark.checkpoint.dir).
+
+    A cluster must name one that every executor reaches. Only a local-mode session without one
+    gets a new temporary folder, since there the driver's disk is the executors' disk.
+    """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found[len("file:") :] if found.startswith("file:") else found
 
 
