@@ -129,3 +129,37 @@ def incremental_load(folder: str, pipeline: str):
     new_ledger = dict(ledger)
     new_ledger.update(loaded)
     return rows, new_ledger, loaded
+
+
+def final_by_best_version(candidates: list[dict]) -> Counter:
+    """Rows of each name's valid candidate with the greatest version, the earliest among equals."""
+    best = {}
+    for d in candidates:
+        if reason(d["content"]) is not None:
+            continue
+        key = d["file_name"]
+        rank = (millis(d["modified_at"]), -d["received_at"].timestamp(), -d["file_id"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, d)
+    rows = Counter()
+    for name, (_, d) in best.items():
+        rows.update(typed_rows(d["content"], name))
+    return rows
+
+
+def streamed(folder: str, pipeline: str) -> Counter:
+    return final_by_best_version([d for d in table(folder, "source_files") if d["pipeline_name"] == pipeline])
+
+
+def replayed_daily(folder: str, pipeline: str) -> Counter:
+    last_of_day = {}
+    for d in table(folder, "source_files"):
+        if d["pipeline_name"] != pipeline:
+            continue
+        key = (d["file_name"], d["received_at"].date())
+        if key not in last_of_day or (d["received_at"], d["file_id"]) > (
+            last_of_day[key]["received_at"],
+            last_of_day[key]["file_id"],
+        ):
+            last_of_day[key] = d
+    return final_by_best_version(list(last_of_day.values()))

@@ -143,3 +143,21 @@ def test_merge_rejects_repeated_source_key(spark):
     with pytest.raises(ValueError):
         pl.merge_upsert(ledger, source, ["file_name", "pipeline_name"])
     assert ledger.read().where(F.lit(True)).count() == 0
+
+
+def test_header_only_redelivery_clears_its_partition(spark):
+    # Made-up deliveries: a file loaded with two rows, then redelivered newer with only a header.
+    header = b"Customer Id,First Name,Last Name,Subscription Date\n"
+    full = header + b"AAAAAAAAAAAAAAA,Ann,Lee,2021-01-02\nBBBBBBBBBBBBBBB,Bo,Ray,2021-01-03\n"
+    other = header + b"CCCCCCCCCCCCCCC,Cy,Doe,2021-01-04\n"
+    schema = "pipeline_name string, file_name string, content binary, modified_at timestamp_ntz"
+    lake = lake_runs.new_lake(spark, "clear")
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    pl.land(lake, spark.createDataFrame([("P", "a'b %.csv", full, t1), ("P", "keep.csv", other, t1)], schema))
+    pl.incremental_load(lake, pl.Pipeline("P"))
+    assert lake.table(CUSTOMER).read().count() == 3
+    pl.land(lake, spark.createDataFrame([("P", "a'b %.csv", header, t2)], schema))
+    report = pl.incremental_load(lake, pl.Pipeline("P"))
+    assert report.cleared_partitions == 1
+    rows = lake.table(CUSTOMER).reopen().read().collect()
+    assert [(r["customer_id"], r["file_name"]) for r in rows] == [("CCCCCCCCCCCCCCC", "keep.csv")]

@@ -109,9 +109,10 @@ class ParquetTable:
     def clear_partition(self, **values: str) -> None:
         """Remove all rows of one partition (a partition that became empty)."""
         spec = ", ".join(f"`{k}` = :{k}" for k in values)
-        data = ", ".join(f"`{c}`" for c in self.columns if c not in values)
+        types = {f.name: f.dataType.simpleString() for f in self.schema.fields}
+        data = ", ".join(f"CAST(NULL AS {types[c]}) AS `{c}`" for c in self.columns if c not in values)
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {data} FROM {self.name} WHERE false",
+            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {data} WHERE false",
             args=values,
         )
         self.refresh()
