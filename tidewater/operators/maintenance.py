@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -184,3 +184,38 @@ def maintain(table: ParquetTable, retention_hours: float = 168.0) -> None:
     """Vacuum, then compact: the maintenance a pipeline run applies before loading."""
     vacuum(table, retention_hours=retention_hours, dry_run=False)
     compact(table)
+
+
+def partition_layout(table: ParquetTable) -> DataFrame:
+    """Per partition of a table: rows and the number of data files holding them."""
+    parts = list(table.partition_by)
+    return table.read().groupBy(*parts).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct(F.col("_metadata.file_path")).cast("bigint").alias("files"),
+    )
+
+
+def overlapping_file_pairs(table: ParquetTable, key: str) -> DataFrame:
+    """Per partition: rows, and pairs of data files whose [min, max] key ranges overlap.
+
+    Counted without forming pairs: overlapping = all pairs minus the pairs where one file ends
+    strictly before the other starts, found by a sweep over the files' range ends and starts.
+    """
+    parts = list(table.partition_by)
+    files = (
+        table.read()
+        .groupBy(*parts, F.col("_metadata.file_path").alias("path"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(key).alias("lo"), F.max(key).alias("hi"))
+    )
+    events = files.select(*parts, F.col("lo").alias("v"), F.lit(0).alias("is_end")).unionByName(
+        files.select(*parts, F.col("hi").alias("v"), F.lit(1).alias("is_end"))
+    )
+    sweep = Window.partitionBy(*parts).orderBy("v", "is_end").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.withColumn("ends_before", F.coalesce(F.sum("is_end").over(sweep), F.lit(0)))
+    disjoint = before.where(F.col("is_end") == 0).groupBy(*parts).agg(F.sum("ends_before").alias("disjoint"))
+    per_part = files.groupBy(*parts).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("n"))
+    return per_part.join(disjoint, parts).select(
+        *parts,
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("bigint").alias("overlaps"),
+    )

@@ -16,6 +16,7 @@ query's checkpoint; a batch replayed after a failure rewrites the same partition
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ from tidewater.sources.tables import replace_files
 NAME_KEYS = ["pipeline_name", "file_name"]
 
 
-def apply_batch(lake: pl.Lake, pipeline: pl.Pipeline, batch: DataFrame) -> int:
+def apply_batch(
+    lake: pl.Lake, pipeline: pl.Pipeline, batch: DataFrame, before_ledger: Callable[[], None] | None = None
+) -> int:
     """Land and load one micro-batch of deliveries of `pipeline`; returns names loaded."""
     spark = lake.spark
     pl.init_tables(lake, pipeline)
@@ -69,6 +72,8 @@ def apply_batch(lake: pl.Lake, pipeline: pl.Pipeline, batch: DataFrame) -> int:
     recs = parsing.records(chosen, NAME_KEYS)
     for contract, frame in zip(pipeline.outputs, pipeline.frames(recs)):
         replace_files(lake.table(contract), frame, chosen.select("file_name"))
+    if before_ledger is not None:
+        before_ledger()
     rows = chosen.select("file_name", "pipeline_name", "file_version", utc_now_column().alias("processed_at"))
     pl.merge_upsert(lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"])
     return n
@@ -80,10 +85,20 @@ def start_ingest(
     deliveries: DataFrame,
     checkpoint: str,
     available_now: bool = True,
+    before_ledger: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest of a streaming deliveries frame; progress is kept under `checkpoint`."""
+    """Start the ingest of a streaming deliveries frame; progress is kept under `checkpoint`.
+
+    `before_ledger`, when given, is called with the batch id between a batch's table writes and
+    its ledger write (an audit or test hook).
+    """
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        hook = (lambda: before_ledger(batch_id)) if before_ledger is not None else None
+        apply_batch(lake, pipeline, df, hook)
+
     writer = (
-        deliveries.writeStream.foreachBatch(lambda df, _batch_id: apply_batch(lake, pipeline, df))
+        deliveries.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .queryName(f"ingest_{pipeline.name}")
     )
