@@ -8,6 +8,7 @@ location), runs the operation and returns the resulting table, read back from st
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +186,11 @@ def replace_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_table(spark, folder, "silver_customers")
     table = seed(lake.table(CUSTOMER), customers)
     judged = judged_files(current_files(spark, folder).select(*NAME_KEYS, "content"))
-    valid = judged.where("valid").join(customers.select("file_name").distinct(), "file_name", "left_semi")
+    valid_path = os.path.join(lake.root, "_runs", "valid")
+    judged.where("valid").join(customers.select("file_name").distinct(), "file_name", "left_semi").write.parquet(
+        valid_path
+    )
+    valid = spark.read.parquet(valid_path)
     winner = valid.groupBy("file_name").agg(F.max("pipeline_name").alias("pipeline_name"))
     chosen = valid.join(winner, NAME_KEYS, "left_semi")
     rows = parsing.typed_rows(parsing.records(chosen, NAME_KEYS), CUSTOMER)

@@ -176,8 +176,8 @@ def with_checks(parsed: DataFrame, contract: Contract) -> DataFrame:
             ),
         ),
     )
-    checked = parsed.withColumn("missing", missing).withColumn(
-        "violations", F.coalesce(file_level, record_level)
+    checked = evaluated_once(
+        parsed.withColumn("missing", missing).withColumn("violations", F.coalesce(file_level, record_level))
     )
     broken = F.transform("violations", lambda e: e["rule"])
     reason = F.lit(None).cast("string")

@@ -17,8 +17,11 @@ reported by name and reason after the valid files are loaded.
 
 from __future__ import annotations
 
+import contextlib
+import logging
 import os
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -32,7 +35,7 @@ from tidewater.operators import ledger as lg
 from tidewater.operators import parsing
 from tidewater.operators.contract import CUSTOMER, LINEAGE_COLUMN, Contract
 from tidewater.sources import bronze
-from tidewater.sources.tables import ParquetTable
+from tidewater.sources.tables import ParquetTable, replace_files
 
 LEDGER_SCHEMA = StructType(
     [
@@ -58,6 +61,15 @@ KEYS = ["pipeline_name", "file_name"]
 
 Transform = Callable[[DataFrame], Sequence[DataFrame]]
 
+log = logging.getLogger(__name__)
+
+
+@contextlib.contextmanager
+def _step(name: str):
+    start = time.perf_counter()
+    yield
+    log.info("%s took %.2fs", name, time.perf_counter() - start)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (spark.checkpoint.dir).
@@ -230,49 +242,49 @@ def incremental_load(
 ) -> LoadReport:
     """Load the pipeline's new and changed bronze files (every file when `force`)."""
     spark = lake.spark
-    init_tables(lake, pipeline)
+    with _step("init tables"):
+        init_tables(lake, pipeline)
     report = LoadReport(pipeline.name)
     folder = lake.run_folder()
 
-    files = lg.regular_files(lake.listing(pipeline.name))
-    candidates = files if force else lg.pending(files, lake.ledger().read(), pipeline.name)
-    candidates.select(*KEYS, "object_path", "file_version").write.parquet(os.path.join(folder, "pending"))
-    pending = spark.read.parquet(os.path.join(folder, "pending"))
-    report.pending = pending.count()
+    with _step("pending list"):
+        files = lg.regular_files(lake.listing(pipeline.name))
+        candidates = files if force else lg.pending(files, lake.ledger().read(), pipeline.name)
+        candidates.select(*KEYS, "object_path", "file_version").write.parquet(os.path.join(folder, "pending"))
+        pending = spark.read.parquet(os.path.join(folder, "pending"))
+        report.pending = pending.count()
     if report.pending == 0:
         return report
 
-    staged = stage(lake, pipeline, pending, os.path.join(folder, "staged"))
-    verdicts = staged.groupBy(*KEYS, "file_version", "valid", "reason").agg(
-        F.count("tokens").alias("records")
-    )
-    report.verdicts = verdicts
-    report.rejected = sorted(
-        (r["file_name"], r["reason"]) for r in verdicts.where(~F.col("valid")).select("file_name", "reason").collect()
-    )
-    loaded = verdicts.where("valid")
-    report.loaded = loaded.count()
+    with _step("stage"):
+        staged = stage(lake, pipeline, pending, os.path.join(folder, "staged"))
+        staged.groupBy(*KEYS, "file_version", "valid", "reason").agg(F.count("tokens").alias("records")).write.parquet(
+            os.path.join(folder, "verdicts")
+        )
+        verdicts = spark.read.parquet(os.path.join(folder, "verdicts"))
+        report.verdicts = verdicts
+        report.rejected = sorted(
+            (r["file_name"], r["reason"])
+            for r in verdicts.where(~F.col("valid")).select("file_name", "reason").collect()
+        )
+        loaded = verdicts.where("valid")
+        report.loaded = loaded.count()
 
     if report.loaded:
         recs = staged.where(F.col("valid") & F.col("tokens").isNotNull())
         for contract, frame in zip(pipeline.outputs, pipeline.frames(recs)):
             table = lake.table(contract)
-            table.replace_partitions(frame)
-            emptied = (
-                loaded.select("file_name")
-                .distinct()
-                .join(frame.select("file_name").distinct(), "file_name", "left_anti")
-                .collect()
-            )
-            for row in emptied:
-                table.clear_partition(file_name=row["file_name"])
-            report.cleared_partitions += len(emptied)
+            with _step(f"write {contract.name}"):
+                report.cleared_partitions += replace_files(table, frame, loaded.select("file_name"))
         report.written_partitions = loaded.select("file_name").distinct().count()
 
         if before_ledger is not None:
             before_ledger()
-        rows = loaded.select("file_name", "pipeline_name", "file_version", utc_now_column().alias("processed_at"))
-        report.ledger_rows_written = merge_upsert(lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"])
+        with _step("ledger upsert"):
+            rows = loaded.select("file_name", "pipeline_name", "file_version", utc_now_column().alias("processed_at"))
+            report.ledger_rows_written = merge_upsert(
+                lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"]
+            )
 
     if report.rejected and raise_on_invalid:
         raise RejectedFiles([report])
