@@ -161,3 +161,20 @@ def test_header_only_redelivery_clears_its_partition(spark):
     assert report.cleared_partitions == 1
     rows = lake.table(CUSTOMER).reopen().read().collect()
     assert [(r["customer_id"], r["file_name"]) for r in rows] == [("CCCCCCCCCCCCCCC", "keep.csv")]
+
+
+def test_merge_moves_row_between_partitions(spark):
+    # Made-up ledger rows: the key (a.csv, P) moves from pipeline partition P to nowhere else, so
+    # use a table partitioned by a value column to see a matched row change partition.
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from tidewater.sources.tables import ParquetTable
+
+    lake = lake_runs.new_lake(spark, "merge-move")
+    schema = StructType([StructField("k", StringType()), StructField("v", StringType()), StructField("part", StringType())])
+    table = ParquetTable(spark, lake.silver_root + "/moves", schema, ("part",)).create()
+    table.replace_partitions(spark.createDataFrame([("1", "a", "x"), ("2", "b", "x"), ("3", "c", "y")], schema))
+    source = spark.createDataFrame([("1", "a2", "z"), ("3", "c2", "z"), ("4", "d", "x")], schema)
+    pl.merge_upsert(table, source, ["k"])
+    got = sorted(tuple(r) for r in table.reopen().read().select("k", "v", "part").collect())
+    assert got == [("1", "a2", "z"), ("2", "b", "x"), ("3", "c2", "z"), ("4", "d", "x")]

@@ -20,6 +20,7 @@ from __future__ import annotations
 import contextlib
 import logging
 import os
+import shutil
 import tempfile
 import time
 import uuid
@@ -107,7 +108,8 @@ class Lake:
         return os.path.join(self.root, "silver")
 
     def run_folder(self) -> str:
-        return os.path.join(self.root, "_runs", uuid.uuid4().hex)
+        """A new folder for one run's durable intermediates, under spark.checkpoint.dir."""
+        return scratch_folder(self.spark, "run")
 
     def ledger(self) -> ParquetTable:
         return ParquetTable(
@@ -214,22 +216,44 @@ def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> Da
 
 def merge_upsert(table: ParquetTable, source: DataFrame, keys: list[str], cluster_by: list[str] | None = None) -> int:
     """Merge `source` into `table` on `keys`: a match takes all source values, a new key is
-    inserted, other rows stay. Only partitions holding source rows are rewritten. Null keys never
-    match. A source with a repeated key is rejected. Returns the number of source rows."""
+    inserted, other rows stay. A source with a repeated key is rejected; null keys never match.
+
+    Only partitions that receive source rows or hold a matched row are rewritten, so a match
+    whose partition value changes leaves its old partition without the row (a partition left
+    empty is cleared). Returns the number of source rows.
+    """
     dupes = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dupes:
         raise ValueError(f"merge source repeats a key of {keys}")
     target = table.read()
     parts = list(table.partition_by)
-    touched = source.select(*parts).distinct() if parts else None
-    kept = target.join(touched, parts, "left_semi") if parts else target
-    merged = kept.join(source.select(*keys), keys, "left_anti").select(*table.columns).unionByName(
-        source.select(*table.columns)
-    )
+    source = source.select(*table.columns)
+    if parts:
+        moved_from = target.join(source.select(*keys), keys, "left_semi").select(*parts)
+        touched = source.select(*parts).unionByName(moved_from).distinct()
+        kept = target.join(touched, parts, "left_semi")
+    else:
+        touched, kept = None, target
+    merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
     order = parts + (cluster_by or [])
     if order:
         merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
-    table.replace_partitions(merged)
+    if parts:
+        folder = scratch_folder(table.spark, "merge")
+        merged.write.parquet(os.path.join(folder, "rows"))
+        touched.write.parquet(os.path.join(folder, "touched"))
+        staged = table.spark.read.parquet(os.path.join(folder, "rows"))
+        emptied = (
+            table.spark.read.parquet(os.path.join(folder, "touched"))
+            .join(staged.select(*parts).distinct(), parts, "left_anti")
+            .collect()
+        )
+        table.replace_partitions(staged)
+        for row in emptied:
+            table.clear_partition(**{c: row[c] for c in parts})
+        shutil.rmtree(folder, ignore_errors=True)
+    else:
+        table.replace_partitions(merged)
     return source.count()
 
 
