@@ -228,6 +228,14 @@ def merge_upsert(table: ParquetTable, source: DataFrame, keys: list[str], cluste
     target = table.read()
     parts = list(table.partition_by)
     source = source.select(*table.columns)
+    if parts and set(parts) <= set(keys):
+        # A match shares its partition with the source row, so only the source's partitions
+        # change and none of them can end up empty.
+        kept = target.join(source.select(*parts).distinct(), parts, "left_semi")
+        merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
+        order = parts + (cluster_by or [])
+        table.replace_partitions(merged.repartitionByRange(*order).sortWithinPartitions(*order))
+        return source.count()
     if parts:
         moved_from = target.join(source.select(*keys), keys, "left_semi").select(*parts)
         touched = source.select(*parts).unionByName(moved_from).distinct()
