@@ -199,3 +199,36 @@ def test_merge_upsert(spark, folder):
     expected = [(f, p, v, t) for (f, p), (v, t) in merged.items()]
     cols = ["file_name", "pipeline_name", "file_version", "processed_at"]
     assert bag(tuple(r) for r in lake_runs.merge_upsert(spark, folder).select(*cols).collect()) == bag(expected)
+
+
+def test_stuck_invalid_files(spark, folder):
+    ledger = {}
+    for e in brute.table(folder, "processed_files"):
+        key = (e["pipeline_name"], e["file_name"])
+        ledger[key] = max(ledger.get(key, e["file_version"]), e["file_version"])
+    expected = []
+    for key, g in by_name(brute.table(folder, "source_files")).items():
+        verdicts = [brute.reason(bytes(d["content"])) for d in g]
+        cur, why = g[-1], verdicts[-1]
+        version = brute.millis(cur["modified_at"])
+        if why is None or (key in ledger and version <= ledger[key]):
+            continue
+        valid_at = [i for i, v in enumerate(verdicts) if v is None]
+        streak = g[valid_at[-1] + 1 :] if valid_at else g
+        expected.append(
+            (*key, cur["file_id"], why, version, ledger.get(key), len(streak), streak[0]["received_at"], bool(valid_at))
+        )
+    cols = [
+        "pipeline_name",
+        "file_name",
+        "file_id",
+        "reason",
+        "file_version",
+        "ledger_version",
+        "failing_deliveries",
+        "failing_since",
+        "ever_valid",
+    ]
+    got = [tuple(r) for r in intake.stuck_invalid_files(spark, folder).select(*cols).collect()]
+    assert expected
+    assert bag(got) == bag(expected)

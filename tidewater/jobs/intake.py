@@ -14,6 +14,7 @@ from tidewater.io import read_table
 from tidewater.operators import deliveries as dl
 from tidewater.operators import parsing
 from tidewater.operators.contract import BAD_WIDTH, CUSTOMER, MISSING_COLUMN, NOT_UTF8, Contract
+from tidewater.plans import pipeline as pl
 
 FILE_KEYS = ["file_id", "pipeline_name", "file_name"]
 NAME_KEYS = ["pipeline_name", "file_name"]
@@ -233,3 +234,16 @@ def landing_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per pipeline: approximate median, p90 and p99 of delivered file sizes, and the largest."""
     return dl.size_quantiles(_deliveries(spark, folder))
+
+
+def stuck_invalid_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that stay pending run after run because their current delivery keeps failing the
+    customer contract: reason, versions, and the length and start of the run of failures.
+
+    Every delivery is judged once; the narrow verdicts are checkpointed because both the
+    per-name summary and the count of failures after the last valid delivery read them.
+    """
+    pl.checkpoint_root(spark)
+    judged = judged_files(_deliveries(spark, folder).select(*FILE_KEYS, "modified_at", "received_at", "content"))
+    verdicts = judged.select(*FILE_KEYS, "modified_at", "received_at", "valid", "reason").checkpoint()
+    return dl.failing_streaks(verdicts, read_table(spark, folder, "processed_files"))

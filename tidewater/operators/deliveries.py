@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import truncate_to_millis
+
 NAME_KEYS = ["pipeline_name", "file_name"]
 
 
@@ -190,3 +192,59 @@ def arrivals_per_hour(deliveries: DataFrame) -> DataFrame:
             "late",
         )
     )
+
+
+def failing_streaks(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files stuck in the pending list: the current delivery fails its contract and is newer than
+    the version the ledger recorded, so every run finds the file again and rejects it again.
+
+    `verdicts` has one row per delivery: file_id, pipeline_name, file_name, modified_at,
+    received_at, valid and reason. Per stuck name the result gives the current delivery's id,
+    reason and version, the ledger's version (null when never loaded), how many deliveries in a
+    row have failed since the last valid one (all of them when none passed), when that run of
+    failures began, and whether any delivery of the name ever passed.
+
+    Both aggregations by name combine map-side, and the one join pairs delivery metadata with a
+    single row per name, so adaptive skew handling can split a name delivered very often.
+    """
+    order = F.struct("received_at", "file_id")
+    per_name = verdicts.groupBy(*NAME_KEYS).agg(
+        F.max(F.struct("received_at", "file_id", "valid", "reason", "modified_at")).alias("cur"),
+        F.max(F.when(F.col("valid"), order)).alias("last_valid"),
+    )
+    entries = ledger.groupBy(*NAME_KEYS).agg(F.max("file_version").alias("ledger_version"))
+    version = truncate_to_millis(F.col("cur.modified_at"))
+    stuck = (
+        per_name.where(~F.col("cur.valid"))
+        .join(entries, NAME_KEYS, "left")
+        .where(F.col("ledger_version").isNull() | (version > F.col("ledger_version")))
+        .select(
+            *NAME_KEYS,
+            F.col("cur.file_id").alias("file_id"),
+            F.col("cur.reason").alias("reason"),
+            version.alias("file_version"),
+            "ledger_version",
+            F.col("last_valid").isNotNull().alias("ever_valid"),
+            "last_valid",
+        )
+    )
+    streak = (
+        verdicts.select(*NAME_KEYS, "received_at", "file_id")
+        .join(stuck.select(*NAME_KEYS, "last_valid"), NAME_KEYS)
+        .where(F.col("last_valid").isNull() | (order > F.col("last_valid")))
+        .groupBy(*NAME_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("failing_deliveries"),
+            F.min("received_at").alias("failing_since"),
+        )
+    )
+    return stuck.join(streak, NAME_KEYS).select(
+        *NAME_KEYS,
+        "file_id",
+        "reason",
+        "file_version",
+        "ledger_version",
+        "failing_deliveries",
+        "failing_since",
+        "ever_valid",
+    )
