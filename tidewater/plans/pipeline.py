@@ -214,16 +214,22 @@ def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> Da
     return lake.spark.read.parquet(folder)
 
 
-def merge_upsert(table: ParquetTable, source: DataFrame, keys: list[str], cluster_by: list[str] | None = None) -> int:
+def merge_upsert(
+    table: ParquetTable,
+    source: DataFrame,
+    keys: list[str],
+    cluster_by: list[str] | None = None,
+    keys_unique: bool = False,
+) -> int:
     """Merge `source` into `table` on `keys`: a match takes all source values, a new key is
-    inserted, other rows stay. A source with a repeated key is rejected; null keys never match.
+    inserted, other rows stay. A source with a repeated key is rejected (the check is skipped
+    when the caller guarantees `keys_unique`); null keys never match.
 
     Only partitions that receive source rows or hold a matched row are rewritten, so a match
     whose partition value changes leaves its old partition without the row (a partition left
     empty is cleared). Returns the number of source rows.
     """
-    dupes = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
+    if not keys_unique and source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError(f"merge source repeats a key of {keys}")
     target = table.read()
     parts = list(table.partition_by)
@@ -308,14 +314,16 @@ def incremental_load(
             table = lake.table(contract)
             with _step(f"write {contract.name}"):
                 report.cleared_partitions += replace_files(table, frame, loaded.select("file_name"))
-        report.written_partitions = loaded.select("file_name").distinct().count()
+        # The pending list holds each file name of the pipeline once, so every loaded file is one
+        # partition.
+        report.written_partitions = report.loaded
 
         if before_ledger is not None:
             before_ledger()
         with _step("ledger upsert"):
             rows = loaded.select("file_name", "pipeline_name", "file_version", utc_now_column().alias("processed_at"))
             report.ledger_rows_written = merge_upsert(
-                lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"]
+                lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"], keys_unique=True
             )
 
     if report.rejected and raise_on_invalid:
