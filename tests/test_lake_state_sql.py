@@ -63,3 +63,32 @@ def test_approx_distinct_ids_within_bounds(spark, data_dir):
             assert got[name] == n
         else:
             assert abs(got[name] - n) <= 0.05 * n
+
+
+def test_version_of_one_file(spark, data_dir):
+    import datetime as dt
+
+    from tidewater.operators.ledger import version_of
+
+    t1, t2 = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 2, 1, 9)
+    rows = [
+        ("a.csv", "P1", t1, t2),
+        ("a.csv", "P1", t1, t2),
+        ("a.csv", "P2", t2, t2),
+        ("b.csv", "P1", t2, t2),
+    ]
+    ledger = spark.createDataFrame(
+        rows, "file_name string, pipeline_name string, file_version timestamp_ntz, processed_at timestamp_ntz"
+    )
+    assert version_of(ledger, "P1", "a.csv") == t1
+    assert version_of(ledger, "P2", "a.csv") == t2
+    assert version_of(ledger, "P2", "b.csv") is None
+    assert version_of(ledger, "P3", "a.csv") is None
+
+    table = spark.read.parquet(f"{data_dir}/odd/processed_files.parquet")
+    expected = {}
+    for r in table.collect():
+        key = (r["pipeline_name"], r["file_name"])
+        expected[key] = max(expected.get(key, r["file_version"]), r["file_version"])
+    for (pipeline, name), version in expected.items():
+        assert version_of(table, pipeline, name) == version

@@ -48,6 +48,16 @@ def lookup(probes: DataFrame, ledger: DataFrame) -> DataFrame:
     return probes.join(latest_entries(ledger).select(*KEYS, "file_version"), KEYS, "left")
 
 
+def version_of(ledger: DataFrame, pipeline: str, file_name: str):
+    """The last processed version of one file of one pipeline, or None when never processed.
+
+    For callers asking about a single file; loads compare whole listings with `pending`. The
+    pipeline filter prunes the ledger to one partition and the name filter reaches the scan.
+    """
+    hit = ledger.where((F.col("pipeline_name") == pipeline) & (F.col("file_name") == file_name))
+    return hit.agg(F.max("file_version").alias("file_version")).first()["file_version"]
+
+
 def backlog(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per pipeline with files in bronze: how many files and bytes wait, new or changed."""
     files = regular_files(listing)
