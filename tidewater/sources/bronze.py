@@ -22,6 +22,10 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from tidewater.functions.times import micros_of, ntz_from_instant
 
+# Contents handed back to Spark are cut into Arrow batches of about this many bytes, so a task
+# holds a bounded slice of its files at a time whatever the number of files it reads.
+OUTPUT_BATCH_BYTES = 64 << 20
+
 SAFE = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._-")
 PREFIX = "f-"
 SUFFIX = ".gz"
@@ -180,12 +184,21 @@ def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFram
     spread = objects.repartition(n, "object_path")
     schema = StructType(list(objects.schema.fields) + list(CONTENT_SCHEMA.fields[1:]))
 
+    limit = OUTPUT_BATCH_BYTES
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import gzip
 
+        def emit(batch, start, datas, errors):
+            part = batch.slice(start, len(datas))
+            return part.append_column("content", pa.array(datas, pa.binary())).append_column(
+                "error", pa.array(errors, pa.string())
+            )
+
         for batch in batches:
-            datas, errors = [], []
-            for path in batch.column(batch.schema.get_field_index("object_path")).to_pylist():
+            paths = batch.column(batch.schema.get_field_index("object_path")).to_pylist()
+            start, datas, errors, held = 0, [], [], 0
+            for path in paths:
                 try:
                     with open(path, "rb") as fh:
                         data, err = gzip.decompress(fh.read()), None
@@ -193,8 +206,11 @@ def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFram
                     data, err = None, f"{type(exc).__name__}: {exc}"
                 datas.append(data)
                 errors.append(err)
-            yield batch.append_column("content", pa.array(datas, pa.binary())).append_column(
-                "error", pa.array(errors, pa.string())
-            )
+                held += len(data) if data else 0
+                if held >= limit:
+                    yield emit(batch, start, datas, errors)
+                    start, datas, errors, held = start + len(datas), [], [], 0
+            if datas:
+                yield emit(batch, start, datas, errors)
 
     return spread.mapInArrow(read_batches, schema)

@@ -24,6 +24,18 @@ READ = StructType(
         StructField("content", BinaryType()),
     ]
 )
+LISTED = StructType(
+    [
+        StructField("pipeline_name", StringType()),
+        StructField("file_name", StringType()),
+        StructField("path", StringType()),
+    ]
+)
+LISTED_ARROW = pa.schema([("pipeline_name", pa.string()), ("file_name", pa.string()), ("path", pa.string())])
+# A listing is handed back in batches of at most this many names; contents in batches of about
+# this many bytes.
+LISTED_ROWS = 100_000
+OUTPUT_BATCH_BYTES = 64 << 20
 READ_ARROW = pa.schema([("pipeline_name", pa.string()), ("file_name", pa.string()), ("content", pa.binary())])
 
 
@@ -53,17 +65,26 @@ def write_folders(files: DataFrame, root: str) -> int:
 
 def read_folders(spark: SparkSession, root: str, pipelines: list[str] | None = None) -> DataFrame:
     """Every regular file of every pipeline folder under `root` (sub-folders are skipped):
-    pipeline_name, file_name and content."""
+    pipeline_name, file_name and content.
+
+    Tasks first list the folders (names only), then the listed paths are spread over tasks by
+    path and read there, so a folder holding most of the files is still read by many tasks.
+    """
     names = pipelines if pipelines is not None else sorted(
         e.name for e in os.scandir(root) if e.is_dir()
     ) if os.path.isdir(root) else []
     folders = spark.createDataFrame([(n,) for n in names], "pipeline_name string")
+    listed_rows = LISTED_ROWS
+    limit = OUTPUT_BATCH_BYTES
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os as _os
 
+        def emit(out):
+            return pa.RecordBatch.from_pydict(out, schema=LISTED_ARROW)
+
         for batch in batches:
-            out = {"pipeline_name": [], "file_name": [], "content": []}
+            out = {"pipeline_name": [], "file_name": [], "path": []}
             for pipeline in batch.column(0).to_pylist():
                 folder = _os.path.join(root, pipeline)
                 if not _os.path.isdir(folder):
@@ -71,14 +92,39 @@ def read_folders(spark: SparkSession, root: str, pipelines: list[str] | None = N
                 for entry in _os.scandir(folder):
                     if not entry.is_file(follow_symlinks=False) or entry.name.startswith(".tmp-"):
                         continue
-                    with open(entry.path, "rb") as fh:
-                        out["pipeline_name"].append(pipeline)
-                        out["file_name"].append(entry.name)
-                        out["content"].append(fh.read())
-            yield pa.RecordBatch.from_pydict(out, schema=READ_ARROW)
+                    out["pipeline_name"].append(pipeline)
+                    out["file_name"].append(entry.name)
+                    out["path"].append(entry.path)
+                    if len(out["path"]) >= listed_rows:
+                        yield emit(out)
+                        out = {"pipeline_name": [], "file_name": [], "path": []}
+            if out["path"]:
+                yield emit(out)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit(out):
+            return pa.RecordBatch.from_pydict(out, schema=READ_ARROW)
+
+        for batch in batches:
+            d = batch.to_pydict()
+            out, held = {"pipeline_name": [], "file_name": [], "content": []}, 0
+            for pipeline, name, path in zip(d["pipeline_name"], d["file_name"], d["path"]):
+                with open(path, "rb") as fh:
+                    data = fh.read()
+                out["pipeline_name"].append(pipeline)
+                out["file_name"].append(name)
+                out["content"].append(data)
+                held += len(data)
+                if held >= limit:
+                    yield emit(out)
+                    out, held = {"pipeline_name": [], "file_name": [], "content": []}, 0
+            if out["content"]:
+                yield emit(out)
 
     n = max(1, min(len(names), spark.sparkContext.defaultParallelism))
-    return folders.repartition(n).mapInArrow(read, READ)
+    listed = folders.repartition(n).mapInArrow(list_files, LISTED)
+    spread = listed.repartition(max(spark.sparkContext.defaultParallelism * 2, 1), "path")
+    return spread.mapInArrow(read_files, READ)
 
 
 def file_digests(files: DataFrame) -> DataFrame:
