@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import credentials, decontamination, licences, neighbours, packing, toxicity
+from tidewater.llm import credentials, decontamination, language_model, licences, neighbours, packing, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,20 @@ def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, and which."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentences that repeat a passage of an earlier one."""
+    return repeats.remove_repeated_sentences(table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of runs of lines."""
+    return repeats.remove_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus; a seventh of the ids never teaches it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = language_model.score_texts(table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("teaches")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

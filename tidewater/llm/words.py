@@ -108,3 +108,10 @@ class Words:
             step = np.where(at + k < last, self.hash[here], np.uint64(k + 1))
             total = mix(total * np.uint64(0xD6E8FEB86659FD93) + step)
         return total, bounds
+
+    def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of word sequences, given by their first words and the words after their last."""
+        powers, inverses = _tables(len(self.hash) + 1)
+        sums = np.zeros(len(self.hash) + 1, dtype=np.uint64)
+        np.cumsum(self.hash * powers[: len(self.hash)], out=sums[1:])
+        return mix((sums[end] - sums[first]) * inverses[first] + (end - first).astype(np.uint64))
