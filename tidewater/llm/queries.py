@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import credentials, decontamination, language_model, licences, neighbours, packing, repeats, toxicity
+from tidewater.llm import credentials, decontamination, language_model, licences, neighbours, packing, repeats, similarity, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = language_model.score_texts(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("teaches")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return similarity.similar_documents(table(spark, folder, "documents"), size=3, share=0.9)
