@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -200,14 +199,15 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, counts: dict[int, int],
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, *, per_class: int = 1500, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, *, per_class: int = 1500, id_column: str = "doc_id", text_column: str = "text",
+    score_column: str = "score",
 ) -> DataFrame:
-    """Score every whole text from 0 to 1, learning from labelled documents (`labels`: id and toxic, 0 or 1).
+    """Documents with a score from 0 to 1, learned from labelled ones (`labels`: id and toxic, 0 or 1).
 
-    The model sees texts only. It is fitted on a sample of about `per_class` documents of each label
-    on the driver, then applied in one pass without a shuffle. Rows with a null label don't teach. A
-    null text counts as empty, and texts without words share one low score. Returns the id and the
-    score, one row per document row.
+    The model sees whole texts and nothing else. It is fitted on a sample of about `per_class` documents
+    of each label on the driver, then applied in one pass without a shuffle. Rows with a null label don't
+    teach. A null text counts as empty, and texts without words share one low score. All rows and
+    columns stay; a column named like the score is replaced.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where(
@@ -218,11 +218,9 @@ def score_toxicity(
     share = min(max(counts.get(1, 0) / max(sum(counts.values()), 1), 0.01), 0.99)
     model = train(taught["text"].fillna("").tolist(), taught["toxic"].to_numpy(dtype=np.int64), share)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, offsets in text_slices(batch[1]):
-                scores = pa.array(model.score(data, offsets))
-                yield pa.RecordBatch.from_arrays([batch[0][first:end], scores], [id_column, "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.score(data, offsets) for _, _, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"`{id_column}` {kind}, score double")
+    return docs.withColumn(score_column, score(F.col(text_column).cast("string")))
