@@ -19,6 +19,10 @@ TILE = 512
 """Sets that are compared with one another in one go; larger groups are cut into tiles."""
 
 
+BROADCAST_ROWS = 1_000_000
+"""Rows of four numbers that are sent to every executor at most."""
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """Each text's set of n-grams: id, n, a 128-bit digest of the set, and its sorted 32-bit codes."""
 
@@ -27,10 +31,13 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
             for first, end, data, offsets in text_slices(batch[1]):
                 runs, bounds = Words(data, offsets).runs(size)
                 sets = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                with np.errstate(over="ignore"):
-                    digests = [[mix(s + np.uint64(k)).sum(dtype=np.uint64).astype(np.int64) for s in sets] for k in (1, 2)]
-                codes = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
-                columns = [pa.array([len(s) for s in sets], pa.int64()), *[pa.array(d, pa.int64()) for d in digests], pa.array(codes, pa.binary())]
+                sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
+                ends = np.cumsum(sizes)
+                sums = [np.append(np.zeros(1, np.uint64), np.cumsum(mix(every + np.uint64(k)))) for k in (1, 2)]
+                digests = [(x[ends] - x[ends - sizes]).view(np.int64) for x in sums]
+                codes = (every >> np.uint64(32)).astype(np.uint32).tobytes()
+                codes = [codes[4 * a : 4 * b] for a, b in zip(ends - sizes, ends, strict=True)]
+                columns = [pa.array(sizes, pa.int64()), *map(pa.array, digests), pa.array(codes, pa.binary())]
                 yield pa.RecordBatch.from_arrays([batch[0][first:end], *columns], ["id", "n", "one", "two", "codes"])
 
     return docs.mapInArrow(read, "id bigint, n bigint, one bigint, two bigint, codes binary")
@@ -46,7 +53,7 @@ def _dealt(parts: int, codes: np.ndarray, values: np.ndarray) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *[pa.array(p, pa.binary()) for p in packed]], ["part", "codes", "vals"])
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+def _unpacked(column: pa.ChunkedArray, dtype: str | np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
@@ -80,71 +87,75 @@ def frequent_codes(sets: DataFrame, parts: int, limit: int, most: int = 2_000_00
     return np.sort(found).astype(np.uint32), limit
 
 
-def prefix(codes: np.ndarray, frequent: np.ndarray, share: float, order: int) -> tuple[np.ndarray, bool]:
-    """The first codes of a set under an order, rare ones before frequent ones, and whether frequent ones are among them.
+def held_in(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which codes stand in a sorted list."""
+    return known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes if len(known) else np.zeros(len(codes), bool)
+
+
+def prefix(codes: np.ndarray, common: np.ndarray, share: float, order: int) -> np.ndarray:
+    """The first codes of a set under an order: rare ones first, then those marked as common.
 
     Two sets that are similar enough share one of these under every order.
     """
     size = len(codes) - int(np.ceil(share * len(codes) - 1e-9)) + 1
-    rare = codes[~np.isin(codes, frequent, assume_unique=True)]
-    rank = rare + np.uint32(order << 31)
-    if len(rare) >= size:
-        return rare[np.argpartition(rank, size - 1)[:size]], False
-    common = np.setdiff1d(codes, rare, assume_unique=True)
-    return np.concatenate((rare, common[np.argsort(common + np.uint32(order << 31))][: size - len(rare)])), True
+    rare = codes[~common]
+    if len(rare) > size:
+        return rare[np.argpartition(rare + np.uint32(order << 31), size - 1)[:size]]
+    rest = codes[common]
+    return np.concatenate((rare, rest[np.argsort(rest + np.uint32(order << 31))][: size - len(rare)]))
+
+
+#: What is known of a set beside one of its codes: its size, the order, and whether it lacks rare codes.
+_MARK = np.dtype([("id", "i8"), ("mark", "u4")])
 
 
 def candidates(sets: DataFrame, frequent: np.ndarray, parts: int, share: float) -> DataFrame:
-    """Pairs of ids that must be compared: they share first codes under every order.
+    """Pairs of ids that connect all sets that must be compared.
 
-    Codes that are rare in the corpus give pairs. Sets that consist nearly wholly of frequent codes are
-    linked to the smallest id with the same first code instead, so no large group is paired out.
+    Such sets have sizes that allow the similarity, and share first codes under every order. Rare codes
+    give pairs. Sets that consist nearly wholly of frequent codes are chained by their sizes under each
+    first code instead, so a large group gives no more links than it has members.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            codes, values = (np.concatenate(x) for x in zip(*held, strict=True))
-            yield from _dealt(parts, codes, values)
-
         for batch in batches:
-            for doc, codes in zip(batch[0].to_pylist(), batch[1], strict=True):
-                codes = np.frombuffer(codes.as_buffer(), np.uint32)
+            ids, codes = batch[0].to_numpy(), [np.frombuffer(c.as_buffer(), np.uint32) for c in batch[1]]
+            common = np.split(held_in(np.concatenate(codes), frequent), np.cumsum([len(c) for c in codes])[:-1]) if codes else []
+            for doc, mine, shared in zip(ids, codes, common, strict=True):
                 for order in range(ORDERS):
-                    first, massed = prefix(codes, frequent, share, order)
-                    values = np.empty(len(first), dtype=[("id", "i8"), ("kind", "u1")])
-                    values["id"], values["kind"] = doc, order * 2 + massed
+                    first = prefix(mine, shared, share, order)
+                    values = np.empty(len(first), dtype=_MARK)
+                    lacking = len(mine) - int(np.count_nonzero(shared)) < len(first)
+                    values["id"], values["mark"] = doc, len(mine) << 2 | order << 1 | lacking
                     held.append((first, values))
                     size += len(first)
             if size > 1_000_000:
-                yield from flush()
+                yield from _dealt(parts, *(np.concatenate(x) for x in zip(*held, strict=True)))
                 held, size = [], 0
         if held:
-            yield from flush()
+            yield from _dealt(parts, *(np.concatenate(x) for x in zip(*held, strict=True)))
 
     def pair(table: pa.Table) -> pa.Table:
-        codes = _unpacked(table["codes"], "u4")
-        values = np.frombuffer(b"".join(table["vals"].to_pylist()), dtype=[("id", "i8"), ("kind", "u1")])
-        found = []
+        codes, values = _unpacked(table["codes"], "u4"), _unpacked(table["vals"], _MARK)
+        everywhere, found = (1 << ORDERS) - 1, []
         for order in range(ORDERS):
-            mine = np.flatnonzero(values["kind"] // 2 == order)
-            mine = mine[np.lexsort((values["id"][mine], codes[mine]))]
-            code, doc, massed = codes[mine], values["id"][mine], values["kind"][mine] % 2 == 1
-            common = np.isin(code, frequent)
-            hub = np.searchsorted(code, code)  # the smallest id with the code
-            far = common & (doc != doc[hub]) & (order == 0)
-            found.append((doc[hub][far], doc[far], np.full(far.sum(), (1 << ORDERS) - 1)))
-            code, doc, massed = code[~common], doc[~common], massed[~common]
+            mine = np.flatnonzero(values["mark"] >> 1 & 1 == order)
+            mine = mine[np.lexsort((values["id"][mine], values["mark"][mine] >> 2, codes[mine]))]
+            code, doc, size = codes[mine], values["id"][mine], values["mark"][mine] >> 2
+            lacking, common = values["mark"][mine] & 1 == 1, held_in(code, frequent)
             for step in range(1, len(code)):
-                same = np.flatnonzero(code[step:] == code[:-step])
+                near = (code[step:] == code[:-step]) & (size[:-step] >= share * size[step:] - 1e-9) & ~(common[step:] & (step > 1))
+                same = np.flatnonzero(near)
                 if not len(same):
                     break
-                both = massed[same] & massed[same + step]  # may share only frequent codes under another order
-                found.append((doc[same], doc[same + step], np.where(both, (1 << ORDERS) - 1, 1 << order)))
-        a, b, orders = (np.concatenate(x) for x in zip(*found, strict=True))
-        keys, place = np.unique(np.stack([a, b], 1), axis=0, return_inverse=True) if len(a) else (np.zeros((0, 2), int), np.zeros(0, int))
+                chained = common[same]
+                same = same[~chained | (order == 0)]
+                both = lacking[same] & lacking[same + step]  # may share only frequent codes under another order
+                found.append((doc[same], doc[same + step], np.where(both, everywhere, 1 << order)))
+        a, b, orders = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
+        keys, place = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0, return_inverse=True)
         seen = np.zeros(len(keys), np.int64)
         np.bitwise_or.at(seen, place.ravel(), orders)
         return pa.table({"a": keys[:, 0], "b": keys[:, 1], "orders": seen})
@@ -212,21 +223,24 @@ def similar_documents(
     document row. Texts that are null or have no words have no set and link with nothing. Rows without an
     id are their own group (null). Ids must be whole numbers; rows that share one count as one document.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     every = saved(shingle_sets(rows, size))
-    equal = every.where("n > 0 and id is not null").groupBy("n", "one", "two").agg(F.min("id").alias("first"))
-    firsts = equal.select(F.col("first").alias("id")).distinct()
-    sets = every.where("n > 0").select("id", "n", "codes")
+    narrow = every.select("id", "n", "one", "two")
+    equal = narrow.where("n > 0 and id is not null").groupBy("n", "one", "two").agg(F.min("id").alias("first"))
+    sets = every.where("n > 0 and id is not null").select("id", "n", "codes")
     frequent, _ = frequent_codes(sets, parts, limit)
-    groups = components(candidates(sets.join(firsts, "id", "left_semi"), frequent, parts, share))
+    groups = components(candidates(sets, frequent, parts, share))
     groups = groups.union(groups.select(F.col("component").alias("id"), "component").distinct())
-    counts = groups.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).alias("cuts"))
+    # of equal sets, only the first is compared
+    groups = groups.join(narrow, "id").join(equal, ["n", "one", "two"]).where("id = first").select("id", "component").distinct()
+    counts = groups.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).alias("cuts"), F.count("*").alias("members"))
     mine = F.pmod(F.xxhash64("id"), F.col("cuts"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1))
-    tiles = groups.join(counts, "component").select("id", "component", mine.alias("mine"), other.alias("other"))
-    tiles = tiles.select("id", "component", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+    tiles = groups.join(counts.where("members > 1"), "component").select("id", "component", mine.alias("mine"), other.alias("other"))
+    tiles = saved(tiles.select("id", "component", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y")))
+    if tiles.count() <= BROADCAST_ROWS:  # else both sides are shuffled
+        tiles = F.broadcast(tiles)
 
     def compare(table: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c, np.uint32) for c in table["codes"].to_pylist()]
