@@ -113,8 +113,8 @@ def candidates(sets: DataFrame, frequent: np.ndarray, parts: int, share: float)
     """Pairs of ids that connect all sets that must be compared.
 
     Such sets have sizes that allow the similarity, and share first codes under every order. Rare codes
-    give pairs. Sets that consist nearly wholly of frequent codes are chained by their sizes under each
-    first code instead, so a large group gives no more links than it has members.
+    give pairs. Sets that consist nearly wholly of frequent codes are tied to the smallest id with the same
+    first code and a size in reach instead, so a large group gives no more links than it has members.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +145,15 @@ def candidates(sets: DataFrame, frequent: np.ndarray, parts: int, share: float)
             mine = mine[np.lexsort((values["id"][mine], values["mark"][mine] >> 2, codes[mine]))]
             code, doc, size = codes[mine], values["id"][mine], values["mark"][mine] >> 2
             lacking, common = values["mark"][mine] & 1 == 1, held_in(code, frequent)
+            if order == 0 and common.any():
+                breaks = (code[1:] != code[:-1]) | (size[:-1] < share * size[1:] - 1e-9)
+                begin = np.flatnonzero(np.append(True, breaks))
+                hub = np.repeat(np.minimum.reduceat(doc, begin), np.diff(np.append(begin, len(doc))))
+                found.append((doc[common], hub[common], np.full(common.sum(), everywhere)))
             for step in range(1, len(code)):
-                near = (code[step:] == code[:-step]) & (size[:-step] >= share * size[step:] - 1e-9) & ~(common[step:] & (step > 1))
-                same = np.flatnonzero(near)
+                same = np.flatnonzero((code[step:] == code[:-step]) & (size[:-step] >= share * size[step:] - 1e-9) & ~common[step:])
                 if not len(same):
                     break
-                chained = common[same]
-                same = same[~chained | (order == 0)]
                 both = lacking[same] & lacking[same + step]  # may share only frequent codes under another order
                 found.append((doc[same], doc[same + step], np.where(both, everywhere, 1 << order)))
         a, b, orders = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
