@@ -4,11 +4,14 @@ import datetime as dt
 import os
 from urllib.parse import unquote
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.jobs import lake_runs
 from tidewater.operators import maintenance
 from tidewater.operators.contract import CUSTOMER
+from tidewater.plans.pipeline import merge_upsert
+from tidewater.sources.tables import ParquetTable
 
 ROWS = [
     ("AAAAAAAAAAAAAAA", "Ann", "Lee", dt.date(2021, 1, 2), "a'b c%.csv"),
@@ -82,3 +85,45 @@ def test_cluster_sorts_within_files(spark):
     got = {r["file_name"]: r["overlaps"] for r in maintenance.overlapping_file_pairs(table.reopen(), "customer_id").collect()}
     assert set(got.values()) == {0}
     assert table.read().where(F.col("file_name") == "0012345").count() == 1
+
+
+def test_old_live_files_survive_a_vacuum(spark, tmp_path):
+    """Data files past the retention period stay as long as readers see them, with their checksums."""
+    rows = spark.createDataFrame([(1, "a b%.csv"), (2, "_x.csv"), (3, None)], "n long, file_name string")
+    table = ParquetTable(spark, str(tmp_path / "old"), rows.schema, ("file_name",))
+    table.create()
+    table.replace_partitions(rows)
+    before = sorted(str(r) for r in table.read().collect())
+    for base, _, names in os.walk(tmp_path / "old"):
+        for name in names:
+            os.utime(os.path.join(base, name), (1, 1))
+    maintenance.vacuum(table, retention_hours=168, dry_run=False)
+    maintenance.compact(table)
+    maintenance.vacuum(table, retention_hours=168, dry_run=False)
+    assert sorted(str(r) for r in table.reopen().read().collect()) == before
+
+
+def test_a_failed_rewrite_keeps_the_staged_rows(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, "a")], "n long, file_name string")
+    table = ParquetTable(spark, str(tmp_path / "t"), rows.schema, ("file_name",))
+    table.create()
+    table.replace_partitions(rows)
+
+    def broken(self, rows):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(ParquetTable, "replace_partitions", broken)
+    with pytest.raises(RuntimeError, match="kept in"):
+        maintenance.cluster(table, ["n"])
+    staged = [p for p in os.listdir(tmp_path) if p.startswith("_staging-")]
+    assert spark.read.parquet(str(tmp_path / staged[0])).count() == 1
+
+
+def test_a_merge_keeps_other_rows_of_the_null_partition(spark, tmp_path):
+    schema = "n long, file_name string"
+    rows = spark.createDataFrame([(1, None), (2, "a")], schema)
+    table = ParquetTable(spark, str(tmp_path / "m"), rows.schema, ("file_name",))
+    table.create()
+    table.replace_partitions(rows)
+    merge_upsert(table, spark.createDataFrame([(9, None)], schema), ["n"])
+    assert {(r.n, r.file_name) for r in table.reopen().read().collect()} == {(1, None), (2, "a"), (9, None)}

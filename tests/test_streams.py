@@ -49,3 +49,11 @@ def test_streaming_validation_counts_equal_verdicts(spark, data_dir):
     expected = Counter((r["pipeline_name"], r["reason"] or "valid") for r in verdicts)
     got = {(r["pipeline_name"], r["outcome"]): r["deliveries"] for r in streams.streaming_validation_counts(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id as file_id").repartition(4)
+    rows.write.parquet(str(tmp_path / "source_files.parquet"))
+    query = streams.delivery_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("parts_seen")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("parts_seen").count() == 20

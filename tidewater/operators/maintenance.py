@@ -3,8 +3,8 @@
 Compaction and clustering rewrite whole partitions through a staged copy: the rows are first
 written to a staging folder, then the table partitions are overwritten from that copy, and the
 copy is removed only after the overwrite succeeded, so a failure never loses rows. Vacuum lists
-the table's folders on executors, keeps only files that no current file listing references and
-that are older than the retention period, and deletes them on executors.
+the table's folders on executors. Readers see every file of a table but those whose name, or a
+folder's name, starts with `_` or `.`; only such leftovers, older than the retention period, go.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -48,8 +47,9 @@ def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape) -> None:
     rows.write.parquet(staging)
     try:
         table.replace_partitions(shape(spark.read.parquet(staging)))
-    finally:
-        shutil.rmtree(_local(staging), ignore_errors=True)
+    except Exception as error:
+        raise RuntimeError(f"rewriting {table.location} failed; its rows are kept in {staging}") from error
+    shutil.rmtree(_local(staging), ignore_errors=True)
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -98,19 +98,29 @@ LISTED = StructType(
         StructField("path", StringType()),
         StructField("size_bytes", LongType()),
         StructField("mtime_us", LongType()),
-        StructField("is_file", BooleanType()),
+        StructField("leftover", BooleanType()),
     ]
 )
 LISTED_ARROW = pa.schema(
-    [("path", pa.string()), ("size_bytes", pa.int64()), ("mtime_us", pa.int64()), ("is_file", pa.bool_())]
+    [("path", pa.string()), ("size_bytes", pa.int64()), ("mtime_us", pa.int64()), ("leftover", pa.bool_())]
 )
 DELETED = StructType([StructField("path", StringType()), StructField("deleted", BooleanType())])
 DELETED_ARROW = pa.schema([("path", pa.string()), ("deleted", pa.bool_())])
 
 
+def is_leftover(root: str, path: str) -> bool:
+    """Whether readers of the table at `root` skip this file; a checksum belongs to its data file."""
+    *folders, name = os.path.relpath(path, root).split(os.sep)
+    if any(part.startswith(("_", ".")) for part in folders):
+        return True
+    if name.startswith(".") and name.endswith(".crc"):
+        return not os.path.exists(os.path.join(os.path.dirname(path), name[1:-4]))
+    return name.startswith(("_", "."))
+
+
 def list_files(table: ParquetTable) -> DataFrame:
     """Every file under the table's location, hidden and temporary ones included, listed by
-    executors one top-level folder per task: path, size_bytes, modified_at (UTC)."""
+    executors one top-level folder per task: path, size_bytes, leftover, modified_at (UTC)."""
     spark = table.spark
     root = _local(table.location)
     tops = [os.path.join(root, e) for e in os.listdir(root)] if os.path.isdir(root) else []
@@ -121,7 +131,7 @@ def list_files(table: ParquetTable) -> DataFrame:
         import os as _os
 
         for batch in batches:
-            out = {"path": [], "size_bytes": [], "mtime_us": [], "is_file": []}
+            out = {"path": [], "size_bytes": [], "mtime_us": [], "leftover": []}
             for top in batch.column(0).to_pylist():
                 entries = [top] if _os.path.isfile(top) else []
                 for base, _dirs, names in _os.walk(top):
@@ -131,11 +141,11 @@ def list_files(table: ParquetTable) -> DataFrame:
                     out["path"].append(p)
                     out["size_bytes"].append(st.st_size)
                     out["mtime_us"].append(st.st_mtime_ns // 1000)
-                    out["is_file"].append(True)
+                    out["leftover"].append(is_leftover(root, p))
             yield pa.RecordBatch.from_pydict(out, schema=LISTED_ARROW)
 
     listed = folders.repartition(n).mapInArrow(walk, LISTED)
-    return listed.select("path", "size_bytes", ntz_from_micros(F.col("mtime_us")).alias("modified_at"))
+    return listed.select("path", "size_bytes", "leftover", ntz_from_micros(F.col("mtime_us")).alias("modified_at"))
 
 
 def vacuum(
@@ -144,19 +154,15 @@ def vacuum(
     dry_run: bool = True,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Unreferenced files older than the retention period; deleted unless `dry_run`.
+    """Leftover files older than the retention period; deleted unless `dry_run`.
 
-    Live files come from the table's current file listing; both sides are compared as decoded
-    local paths. Returns the candidates (path, size_bytes, modified_at), written down before any
+    A file that readers of the table see is never one of them. Returns the candidates (path, size_bytes, modified_at), written down before any
     deletion so that the files reported are exactly the files removed.
     """
     spark = table.spark
     now = now or utc_now()
     cutoff = now - dt.timedelta(hours=retention_hours)
-    live_paths = sorted({_local(unquote(p)) for p in table.read().inputFiles()})
-    live = spark.createDataFrame([(p,) for p in live_paths], "path string")
-    found = list_files(table)
-    candidates = found.join(live, "path", "left_anti").where(F.col("modified_at") < ntz_literal(cutoff))
+    candidates = list_files(table).where(F.col("leftover") & (F.col("modified_at") < ntz_literal(cutoff))).drop("leftover")
     folder = os.path.join(os.path.dirname(table.location.rstrip("/")), f"_vacuum-{uuid.uuid4().hex}")
     candidates.write.parquet(folder)
     chosen = spark.read.parquet(folder)

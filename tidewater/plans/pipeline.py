@@ -214,6 +214,13 @@ def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> Da
     return lake.spark.read.parquet(folder)
 
 
+def in_partitions(rows: DataFrame, partitions: DataFrame, parts: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows whose partition is listed (or isn't, with left_anti); the null partition counts as one."""
+    listed = partitions.select(*[F.col(c).alias(f"_part_{k}") for k, c in enumerate(parts)])
+    same = [F.col(c).eqNullSafe(F.col(f"_part_{k}")) for k, c in enumerate(parts)]
+    return rows.join(listed, same, how)
+
+
 def merge_upsert(
     table: ParquetTable,
     source: DataFrame,
@@ -237,15 +244,19 @@ def merge_upsert(
     if parts and set(parts) <= set(keys):
         # A match shares its partition with the source row, so only the source's partitions
         # change and none of them can end up empty.
-        kept = target.join(source.select(*parts).distinct(), parts, "left_semi")
+        kept = in_partitions(target, source.select(*parts).distinct(), parts)
         merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
         order = parts + (cluster_by or [])
+        folder = scratch_folder(table.spark, "merge")  # this copy outlives a broken swap
+        merged.write.parquet(folder)
+        merged = table.spark.read.parquet(folder)
         table.replace_partitions(merged.repartitionByRange(*order).sortWithinPartitions(*order))
+        shutil.rmtree(folder, ignore_errors=True)
         return source.count()
     if parts:
         moved_from = target.join(source.select(*keys), keys, "left_semi").select(*parts)
         touched = source.select(*parts).unionByName(moved_from).distinct()
-        kept = target.join(touched, parts, "left_semi")
+        kept = in_partitions(target, touched, parts)
     else:
         touched, kept = None, target
     merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
@@ -257,11 +268,8 @@ def merge_upsert(
         merged.write.parquet(os.path.join(folder, "rows"))
         touched.write.parquet(os.path.join(folder, "touched"))
         staged = table.spark.read.parquet(os.path.join(folder, "rows"))
-        emptied = (
-            table.spark.read.parquet(os.path.join(folder, "touched"))
-            .join(staged.select(*parts).distinct(), parts, "left_anti")
-            .collect()
-        )
+        touched = table.spark.read.parquet(os.path.join(folder, "touched"))
+        emptied = in_partitions(touched, staged.select(*parts).distinct(), parts, "left_anti").collect()
         table.replace_partitions(staged)
         for row in emptied:
             table.clear_partition(**{c: row[c] for c in parts})
