@@ -7,7 +7,7 @@ from tidewater.sources import bronze, folders
 
 
 def _tree(root):
-    """A source tree with awkward names, an empty file, a sub-folder and a leftover temp file."""
+    """A source tree with awkward names, an empty file, a sub-folder, a linked file and a link that leads nowhere."""
     files = {
         ("A", f"part-{i:03d}.csv"): f"id,name\n{i},row {i}\n".encode() * (i % 4) for i in range(40)
     }
@@ -22,8 +22,16 @@ def _tree(root):
     os.makedirs(os.path.join(root, "A", "nested"))
     with open(os.path.join(root, "A", "nested", "inner.csv"), "wb") as fh:
         fh.write(b"skipped")
-    with open(os.path.join(root, "B", ".tmp-unfinished"), "wb") as fh:
-        fh.write(b"skipped")
+    files[("B", ".tmp-kept.csv")] = b"kept"
+    with open(os.path.join(root, "B", ".tmp-kept.csv"), "wb") as fh:
+        fh.write(b"kept")
+    os.symlink(os.path.join(root, "B", "only.csv"), os.path.join(root, "B", "linked.csv"))
+    files[("B", "linked.csv")] = files[("B", "only.csv")]
+    os.symlink(os.path.join(root, "nowhere"), os.path.join(root, "B", "broken.csv"))
+    long = "顧客" * 40 + ".csv"
+    files[("B", long)] = b"long name"
+    with open(os.path.join(root, "B", long), "wb") as fh:
+        fh.write(b"long name")
     os.makedirs(os.path.join(root, "C"))
     return files
 

@@ -6,8 +6,8 @@ whole batch of files is parsed inside Spark's own operators (no Python worker, w
 codegen around them).
 
 Dialect: comma separator, double-quote quoting with a doubled quote standing for one quote.
-A quoted field may hold commas, CR and LF. Records end with LF, CRLF or CR; the last line end is
-optional. A quote is special only at the start of a field; characters that follow a closing quote
+A quoted field may hold commas, CR and LF. Records end with LF or CRLF; the last line end is
+optional, and a CR without LF is an ordinary character. A quote is special only at the start of a field; characters that follow a closing quote
 before the next separator are kept literally (the lenient reading common CSV readers apply to an
 undoubled quote). An unquoted empty field is null; a quoted empty field is ''.
 
@@ -20,16 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An unquoted field: anything up to the next separator or line end.
+UNQUOTED_FIELD = "(?:[^,\\r\\n]++|\\r(?!\\n))*+"
 # A quoted field: opening quote, runs of non-quotes or doubled quotes, the closing quote (absent
 # at end of input), then any stray characters up to the next separator or line end.
-QUOTED_FIELD = '"(?:[^"]++|"")*+"?[^,\\r\\n]*+'
-# An unquoted field: anything up to the next separator or line end.
-UNQUOTED_FIELD = "[^,\\r\\n]*+"
+QUOTED_FIELD = f'"(?:[^"]++|"")*+"?{UNQUOTED_FIELD}'
 FIELD = f"(?:{QUOTED_FIELD}|{UNQUOTED_FIELD})"
 RECORD = f"{FIELD}(?:,{FIELD})*+"
 # One record and the line end that closes it. A record must start before the end of the text, so
 # the text's final line end does not open an empty record.
-RECORD_WITH_END = f"(?s)(?=.)({RECORD})(?:\\r\\n|\\n|\\r|\\z)"
+RECORD_WITH_END = f"(?s)(?=.)({RECORD})(?:\\r\\n|\\n|\\z)"
 # Fields are matched with the separator in front, against ',' + record, so no match is empty.
 SEPARATED_FIELD = f",({FIELD})"
 
@@ -60,7 +60,7 @@ def field_value(token: Column) -> Column:
     quoted_part = F.regexp_replace(
         F.regexp_extract(token, '^"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"')
     )
-    trailing = F.regexp_extract(token, '^"(?:[^"]++|"")*+"(.*)$', 1)
+    trailing = F.regexp_extract(token, '(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
     return (
         F.when(token.isNull() | (token == ""), F.lit(None).cast("string"))
         .when(token.startswith('"'), F.concat(quoted_part, trailing))

@@ -40,7 +40,10 @@ READ_ARROW = pa.schema([("pipeline_name", pa.string()), ("file_name", pa.string(
 
 
 def write_folders(files: DataFrame, root: str) -> int:
-    """Write each (pipeline_name, file_name, content) row as `<root>/<pipeline>/<file_name>`."""
+    """Write each (pipeline_name, file_name, content) row as `<root>/<pipeline>/<file_name>`.
+
+    Unfinished files stand directly under the root, where no reader looks for files.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os as _os
@@ -52,7 +55,7 @@ def write_folders(files: DataFrame, root: str) -> int:
             for pipeline, name, data in zip(d["pipeline_name"], d["file_name"], d["content"]):
                 folder = _os.path.join(root, pipeline)
                 _os.makedirs(folder, exist_ok=True)
-                tmp = _os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
+                tmp = _os.path.join(root, f".unfinished-{uuid.uuid4().hex}")
                 with open(tmp, "wb") as fh:
                     fh.write(data or b"")
                 path = _os.path.join(folder, name)
@@ -64,8 +67,8 @@ def write_folders(files: DataFrame, root: str) -> int:
 
 
 def read_folders(spark: SparkSession, root: str, pipelines: list[str] | None = None) -> DataFrame:
-    """Every regular file of every pipeline folder under `root` (sub-folders are skipped):
-    pipeline_name, file_name and content.
+    """Every file of every pipeline folder under `root`, whatever its name, and those that links
+    lead to (sub-folders are skipped): pipeline_name, file_name and content.
 
     Tasks first list the folders (names only), then the listed paths are spread over tasks by
     path and read there, so a folder holding most of the files is still read by many tasks.
@@ -90,7 +93,7 @@ def read_folders(spark: SparkSession, root: str, pipelines: list[str] | None = N
                 if not _os.path.isdir(folder):
                     continue
                 for entry in _os.scandir(folder):
-                    if not entry.is_file(follow_symlinks=False) or entry.name.startswith(".tmp-"):
+                    if not entry.is_file():
                         continue
                     out["pipeline_name"].append(pipeline)
                     out["file_name"].append(entry.name)

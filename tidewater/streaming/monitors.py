@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.times import micros_of, ntz_from_micros
 from tidewater.operators import parsing
 from tidewater.operators.contract import CUSTOMER
 
@@ -37,7 +38,9 @@ def start_partials(
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Per pipeline and hour of arrival: deliveries, bytes and late deliveries of one batch."""
     late = F.col("received_at") > F.col("modified_at") + F.expr("INTERVAL 1 DAY")
-    return batch.groupBy("pipeline_name", F.date_trunc("hour", "received_at").alias("window_start")).agg(
+    arrived = micros_of(F.col("received_at"))  # date_trunc would go through the session's time zone
+    hour = ntz_from_micros(arrived - F.pmod(arrived, F.lit(3_600_000_000)))
+    return batch.groupBy("pipeline_name", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(F.octet_length("content")).cast("bigint").alias("bytes"),
         F.count_if(late).cast("bigint").alias("late"),
@@ -46,7 +49,7 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
 
 def hourly_result(spark: SparkSession, folder: str) -> DataFrame:
     parts = spark.read.parquet(folder)
-    return parts.groupBy("pipeline_name", F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(
+    return parts.groupBy("pipeline_name", "window_start").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"),
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.sum("late").cast("bigint").alias("late"),
