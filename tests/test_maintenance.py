@@ -127,3 +127,25 @@ def test_a_merge_keeps_other_rows_of_the_null_partition(spark, tmp_path):
     table.replace_partitions(rows)
     merge_upsert(table, spark.createDataFrame([(9, None)], schema), ["n"])
     assert {(r.n, r.file_name) for r in table.reopen().read().collect()} == {(1, None), (2, "a"), (9, None)}
+
+
+def test_a_second_compaction_rewrites_nothing(spark, tmp_path):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.when(F.col("id") % 4 > 0, "a+b c").alias("file_name"))
+    table = ParquetTable(spark, str(tmp_path / "c"), rows.schema, ("file_name",))
+    table.create()
+    table.replace_partitions(rows.repartition(20))
+    assert maintenance.compact(table, target_bytes=300_000) == 2
+    assert maintenance.compact(table, target_bytes=300_000) == 0
+    assert table.read().exceptAll(rows).isEmpty() and table.read().count() == 20_000
+
+
+def test_a_stored_table_keeps_its_schema_and_shows_new_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a")], "n long, file_name string")
+    table = ParquetTable(spark, str(tmp_path / "s"), rows.schema, ("file_name",))
+    table.create()
+    table.replace_partitions(rows)
+    rows.select("n").write.parquet(str(tmp_path / "s" / "file_name=b"))  # as another session would
+    assert table.create().read().count() == 2
+    wider = spark.createDataFrame([], "n long, more string, file_name string").schema
+    with pytest.raises(ValueError, match="more string"):
+        ParquetTable(spark, table.location, wider, ("file_name",)).create()

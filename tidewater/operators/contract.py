@@ -48,6 +48,11 @@ class Declared:
     def spark_type(self) -> DataType:
         return _parse_datatype_string(self.dtype)
 
+    def broken_rule(self, value: Column) -> Column:
+        """The rule that a typed value breaks, or null."""
+        null = F.when(value.isNull() & F.lit(not self.nullable), F.lit(NULL_VALUE))
+        return null if not self.has_length_check else F.coalesce(null, F.when(~self.length_ok(value), F.lit(BAD_LENGTH)))
+
     @property
     def has_length_check(self) -> bool:
         return self.min_length is not None or self.max_length is not None
@@ -119,6 +124,11 @@ class Contract:
         schema = self.table_schema() if lineage else self.schema()
         return spark.createDataFrame([], schema)
 
+    def broken_files(self, rows: DataFrame) -> DataFrame:
+        """Files whose rows break a rule of a declared column: file_name and reason, the first rule by name."""
+        broken = F.coalesce(*[c.broken_rule(F.col(c.name)) for c in self.columns])
+        return rows.select(LINEAGE_COLUMN, broken.alias("reason")).where("reason is not null").groupBy(LINEAGE_COLUMN).agg(F.min("reason").alias("reason"))
+
     def column(self, name: str) -> Declared:
         for c in self.columns:
             if c.name == name:
@@ -133,39 +143,34 @@ class Contract:
         missing = [n for n in self.names if n not in df.columns]
         if missing:
             raise ValueError(f"frame lacks declared columns {missing}")
+        other = [c.name for c in self.columns if df.schema[c.name].dataType != c.spark_type]
+        if other:
+            raise TypeError(f"columns {other} don't have the types that {self.name} declares")
         keep = self.names + ([LINEAGE_COLUMN] if LINEAGE_COLUMN in df.columns else [])
         return df.select(*keep)
 
-    def ddl(self) -> str:
-        """Column list for CREATE TABLE, with descriptions as column comments."""
-        parts = []
-        for f in self.table_schema().fields:
-            comment = f.metadata.get("description", "").replace("'", "\\'")
-            parts.append(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{comment}'")
-        return ", ".join(parts)
-
 
 # The customer contract: a customer file must deliver these four headers; the id must be exactly
 # 15 characters long; the subscription date must be a real date.
 CUSTOMER = Contract(
     name="customers",
-    description="Customers from source.",
+    description="One row for each record of the delivered customer files.",
     columns=(
         Declared(
             "customer_id",
             "Customer Id",
             "string",
-            "Unique customer id, provided by source.",
+            "Id of 15 characters; several files, or rows of one file, may hold the same one.",
             min_length=15,
             max_length=15,
         ),
-        Declared("first_name", "First Name", "string", "Customer first name."),
-        Declared("last_name", "Last Name", "string", "Customer last name."),
+        Declared("first_name", "First Name", "string", "First name as delivered, neither trimmed nor changed in case."),
+        Declared("last_name", "Last Name", "string", "Last name as delivered, neither trimmed nor changed in case."),
         Declared(
             "subscription_date",
             "Subscription Date",
             "date",
-            "Date when the customer subscribed to the source service.",
+            "Start of the subscription, a real calendar date.",
         ),
     ),
 )

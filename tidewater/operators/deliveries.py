@@ -15,18 +15,38 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import truncate_to_millis
 
 NAME_KEYS = ["pipeline_name", "file_name"]
+BITMAP_BYTES = 256 << 20
+"""The largest set of ids that is sent to every executor: a bit for each id, so two billion deliveries."""
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, column: str = "file_id") -> DataFrame:
+    """The rows whose id is listed, without moving their contents between executors.
+
+    The listed ids travel as bitmaps of known size. Only where ids lie too far apart for that are the
+    rows shuffled by id.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None or (high - low) // 8 > BITMAP_BYTES:
+        return rows.join(ids.select(column), column, "left_semi")
+    marks = ids.groupBy(F.bitmap_bucket_number(column).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("_bits")
+    )
+    place = F.bitmap_bit_position(column)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    near = rows.withColumn("_bucket", F.bitmap_bucket_number(column)).join(F.broadcast(marks), "_bucket")
+    return near.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per (pipeline_name, file_name), the delivery with the greatest received_at (ties: file_id).
 
-    The choice is made on metadata only (a partially aggregated max per name) and applied with a
-    semi-join on file_id, so contents are never sorted or grouped by name.
+    The choice is made on metadata only (a partially aggregated max per name), and contents stay
+    where they are read.
     """
     winners = deliveries.groupBy(*NAME_KEYS).agg(
         F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
     )
-    return deliveries.join(winners, "file_id", "left_semi")
+    return with_ids(deliveries, winners)
 
 
 def latest_delivery_per_file(deliveries: DataFrame) -> DataFrame:
@@ -173,27 +193,6 @@ def size_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def arrivals_per_hour(deliveries: DataFrame) -> DataFrame:
-    """Deliveries, bytes and late arrivals (received over a day after modification) per hour."""
-    return (
-        deliveries.groupBy("pipeline_name", F.window("received_at", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.sum(F.octet_length("content")).cast("bigint").alias("bytes"),
-            F.count_if(F.col("received_at") > F.col("modified_at") + F.expr("INTERVAL 1 DAY"))
-            .cast("bigint")
-            .alias("late"),
-        )
-        .select(
-            "pipeline_name",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            "deliveries",
-            "bytes",
-            "late",
-        )
-    )
-
-
 def failing_streaks(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files stuck in the pending list: the current delivery fails its contract and is newer than
     the version the ledger recorded, so every run finds the file again and rejects it again.

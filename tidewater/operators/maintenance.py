@@ -11,34 +11,40 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tidewater.functions.times import ntz_from_micros, ntz_literal, utc_now
+from tidewater.io import mounted
 from tidewater.sources.tables import ParquetTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+SMALL = 0.4
+"""A file below this share of the target size is small. Rewritten files are larger, unless a partition has only one."""
 
 
 def file_stats(table: ParquetTable) -> DataFrame:
-    """Per live data file of the table: its partition values, path and size."""
-    parts = list(table.partition_by)
-    return (
-        table.read()
-        .select(*parts, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-        .groupBy(*parts, "path")
-        .agg(F.max("size").alias("size"))
-    )
+    """Per data file of the table: its partition values, path and size, from a listing of its folders."""
+    types = {f.name: f.dataType for f in table.schema.fields}
+    inside = F.substring("path", F.lit(len(mounted(table.location).rstrip("/")) + 1), F.length("path"))
+
+    def value(column: str) -> Column:
+        found = F.regexp_extract(inside, f"/{re.escape(column)}=([^/]*)/", 1)
+        found = F.when(found != "__HIVE_DEFAULT_PARTITION__", F.url_decode(F.regexp_replace(found, r"\+", "%2B")))
+        return found.cast(types[column]).alias(column)
+
+    files = list_files(table).where(~F.col("leftover") & ~F.col("path").endswith(".crc"))
+    return files.select(*[value(c) for c in table.partition_by], "path", F.col("size_bytes").alias("size"))
 
 
 def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape) -> None:
@@ -49,34 +55,33 @@ def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape) -> None:
         table.replace_partitions(shape(spark.read.parquet(staging)))
     except Exception as error:
         raise RuntimeError(f"rewriting {table.location} failed; its rows are kept in {staging}") from error
-    shutil.rmtree(_local(staging), ignore_errors=True)
+    shutil.rmtree(mounted(staging), ignore_errors=True)
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite every partition held in two or more files as ceil(bytes / target) files.
+    """Rewrite every partition that holds two or more small files as ceil(bytes / target) files.
 
-    Rows are spread over a partition's files by a hash of the whole row, so a partition larger
-    than the target is written by several tasks. Returns the number of partitions rewritten.
+    Rows are spread over a partition's files by a hash of the whole row, and each file is written by a
+    task of its own, so they come out alike and the next run finds nothing to do. Returns the number of
+    partitions rewritten.
     """
     parts = list(table.partition_by)
     stats = file_stats(table).groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
-    )
-    fragmented = stats.where(F.col("files") >= 2).select(
-        *parts, F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_slots")
+        F.count_if(F.col("size") < SMALL * target_bytes).alias("small"), F.sum("size").alias("bytes")
     )
-    n = fragmented.count()
+    slots = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
+    listed = [F.col(c).alias(f"_part_{k}") for k, c in enumerate(parts)]
+    fragmented = stats.where("small >= 2").select(*listed, slots.alias("_slots"))
+    n, most = fragmented.agg(F.count("*"), F.max("_slots")).first()
     if n == 0:
         return 0
-    rows = table.read().join(fragmented, parts, "left_semi")
-    slots = fragmented
+    same = [F.col(c).eqNullSafe(F.col(f"_part_{k}")) for k, c in enumerate(parts)]
+    rows = table.read().join(fragmented, same or F.lit(True)).select(*table.columns, "_slots")
+    tasks = max(most, int(table.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def shape(staged: DataFrame) -> DataFrame:
-        data = [c for c in table.columns if c not in parts]
-        spread = staged.join(slots, parts).withColumn(
-            "_slot", F.pmod(F.hash(*data), F.col("_slots"))
-        )
-        return spread.repartition(*parts, "_slot").drop("_slot", "_slots")
+        slot = F.pmod(F.hash(*[c for c in table.columns if c not in parts]), F.col("_slots"))
+        return staged.repartitionById(tasks, F.pmod(F.hash(*parts) + slot, F.lit(tasks)).cast("int"))
 
     _staged_rewrite(table, rows, shape)
     return n
@@ -122,10 +127,15 @@ def list_files(table: ParquetTable) -> DataFrame:
     """Every file under the table's location, hidden and temporary ones included, listed by
     executors one top-level folder per task: path, size_bytes, leftover, modified_at (UTC)."""
     spark = table.spark
-    root = _local(table.location)
-    tops = [os.path.join(root, e) for e in os.listdir(root)] if os.path.isdir(root) else []
-    folders = spark.createDataFrame([(p,) for p in tops], "path string")
-    n = max(1, min(len(tops), spark.sparkContext.defaultParallelism * 4))
+    root = mounted(table.location)
+
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            names = iter(os.listdir(root) if os.path.isdir(root) else [])
+            while some := [os.path.join(root, name) for name in islice(names, 10_000)]:
+                yield pa.RecordBatch.from_pydict({"path": some})
+
+    folders = spark.range(1, numPartitions=1).mapInArrow(top, "path string")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os as _os
@@ -144,7 +154,7 @@ def list_files(table: ParquetTable) -> DataFrame:
                     out["leftover"].append(is_leftover(root, p))
             yield pa.RecordBatch.from_pydict(out, schema=LISTED_ARROW)
 
-    listed = folders.repartition(n).mapInArrow(walk, LISTED)
+    listed = folders.repartition("path").mapInArrow(walk, LISTED)
     return listed.select("path", "size_bytes", "leftover", ntz_from_micros(F.col("mtime_us")).alias("modified_at"))
 
 

@@ -27,7 +27,7 @@ WIDTH_COLUMN = "*"
 
 
 def _pos(source: str) -> str:
-    return "_pos_" + "".join(ch if ch.isalnum() else "_" for ch in source)
+    return "_pos_" + source.encode().hex()  # distinct for every header, without regard to case
 
 
 def parse_files(files: DataFrame, contract: Contract, content: str = "content") -> DataFrame:

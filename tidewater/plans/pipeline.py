@@ -24,12 +24,15 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
 
 from tidewater.functions.times import utc_now_column
 from tidewater.operators import ledger as lg
@@ -40,27 +43,28 @@ from tidewater.sources.tables import ParquetTable, replace_files
 
 LEDGER_SCHEMA = StructType(
     [
-        StructField("file_name", StringType(), False, {"description": "Base name of a landed file."}),
-        StructField("pipeline_name", StringType(), False, {"description": "Pipeline that loaded it."}),
+        StructField("file_name", StringType(), False, {"description": "Name of a landed file whose rows the tables hold."}),
+        StructField("pipeline_name", StringType(), False, {"description": "Pipeline whose run loaded the file."}),
         StructField(
             "file_version",
             TimestampNTZType(),
             False,
-            {"description": "Version of original file extract, as a datetime in UTC."},
+            {"description": "Modification time (UTC) of the landed copy that was loaded."},
         ),
         StructField(
             "processed_at",
             TimestampNTZType(),
             False,
-            {"description": "When the file was processed from bronze to silver, in UTC."},
+            {"description": "Time (UTC) at which the load of the file was recorded."},
         ),
     ]
 )
-LEDGER_DESCRIPTION = "Table with list of processed files."
-LEDGER_NAME = "meta_processed_files"
+LEDGER_DESCRIPTION = "The last version loaded of every file, by which later runs know what is new."
+LEDGER_NAME = "loaded_files"
 KEYS = ["pipeline_name", "file_name"]
 
 Transform = Callable[[DataFrame], Sequence[DataFrame]]
+FileReader = Callable[[str, bytes], Sequence[Iterable[dict]]]
 
 log = logging.getLogger(__name__)
 
@@ -130,8 +134,7 @@ class Lake:
         )
 
     def listing(self, pipeline: str | None = None) -> DataFrame:
-        found = bronze.listing(self.spark, self.bronze_root)
-        return found if pipeline is None else found.where(F.col("pipeline_name") == pipeline)
+        return bronze.listing(self.spark, self.bronze_root, pipeline)
 
 
 def default_transform(contract: Contract) -> Transform:
@@ -145,6 +148,9 @@ class Pipeline:
 
     The name scopes the pipeline's bronze folder and ledger rows. `transform` turns the records of
     the valid files into one frame per output contract, each keeping the lineage column.
+    For other formats than CSV, `read_file` gets each file's name and bytes on an executor and returns
+    the rows of every output as dictionaries; an exception rejects that file alone. What either hook
+    returns is checked against the output's contract before any table is written.
     `extract` fetches the source's current files as (pipeline_name, file_name, content).
     """
 
@@ -152,6 +158,7 @@ class Pipeline:
     contract: Contract = CUSTOMER
     outputs: tuple[Contract, ...] = (CUSTOMER,)
     transform: Transform | None = None
+    read_file: FileReader | None = None
     extract: Callable[[SparkSession], DataFrame] | None = None
 
     def frames(self, recs: DataFrame) -> list[DataFrame]:
@@ -182,7 +189,8 @@ class RejectedFiles(Exception):
     def __init__(self, reports: list[LoadReport]):
         self.reports = reports
         names = [f"{r.pipeline}/{n} ({why})" for r in reports for n, why in r.rejected]
-        super().__init__("files rejected: " + ", ".join(names))
+        more = f" and {len(names) - 20} more" if len(names) > 20 else ""
+        super().__init__("files rejected: " + ", ".join(names[:20]) + more)
 
 
 def init_tables(lake: Lake, pipeline: Pipeline) -> None:
@@ -199,7 +207,10 @@ def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> Da
     for a valid file with no records), each carrying the file's verdict.
     """
     files = bronze.read_objects(pending)
-    judged = parsing.with_checks(parsing.parse_files(files.drop("error"), pipeline.contract), pipeline.contract)
+    judged = parsing.with_checks(parsing.parse_files(files, pipeline.contract), pipeline.contract)
+    judged = judged.withColumns(
+        {"valid": F.col("valid") & F.col("error").isNull(), "reason": F.coalesce(unreadable(), "reason")}
+    )
     positions = [c for c in judged.columns if c.startswith("_pos_")]
     staged = judged.select(
         *KEYS,
@@ -214,6 +225,63 @@ def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> Da
     return lake.spark.read.parquet(folder)
 
 
+def unreadable() -> Column:
+    """The reason for a landed copy that can't be read, with the error; null for a sound one."""
+    return F.concat(F.lit("unreadable: "), F.col("error"))
+
+
+def stage_with_reader(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> DataFrame:
+    """Give each pending file to the pipeline's `read_file` once and write the answers to `folder`.
+
+    One row per file: its verdict, and an array of rows for every output.
+    """
+    read_file, count = pipeline.read_file, len(pipeline.outputs)
+    rows = [ArrayType(StructType([StructField(c.name, c.spark_type) for c in o.columns])) for o in pipeline.outputs]
+    kinds = [to_arrow_type(kind) for kind in rows]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, file in enumerate(batch.select(["file_name", "content", "reason"]).to_pylist()):
+                reason, found = file["reason"], [None] * count
+                if reason is None:
+                    try:
+                        answers = [list(rows) for rows in read_file(file["file_name"], file["content"])]
+                        found = [pa.array([rows], kind) for rows, kind in zip(answers, kinds, strict=True)]
+                    except Exception as error:  # whatever a reader raises concerns this file alone
+                        reason = f"unparsable: {type(error).__name__}: {error}"[:500]
+                found = [pa.array([None], kind) if x is None or reason else x for x, kind in zip(found, kinds, strict=True)]
+                about = batch.slice(k, 1).select([*KEYS, "file_version"])
+                names = [*KEYS, "file_version", "reason", *(f"output_{n}" for n in range(count))]
+                yield pa.RecordBatch.from_arrays([*about.columns, pa.array([reason], pa.string()), *found], names)
+
+    files = bronze.read_objects(pending).select(*KEYS, "file_version", "content", unreadable().alias("reason"))
+    schema = StructType([*files.drop("content").schema.fields, *(StructField(f"output_{n}", kind) for n, kind in enumerate(rows))])
+    files.mapInArrow(read, schema).withColumn("valid", F.col("reason").isNull()).write.parquet(folder)
+    return lake.spark.read.parquet(folder)
+
+
+def check_outputs(
+    lake: Lake, pipeline: Pipeline, frames: list[DataFrame], verdicts: DataFrame, folder: str
+) -> tuple[list[DataFrame], DataFrame]:
+    """Hold the output frames of a hook against their contracts: the rows of sound files, and all verdicts.
+
+    Every frame is written to `folder` once, so the hook runs once and the tables get what was checked.
+    """
+    spark, held = lake.spark, []
+    for k, frame in enumerate(frames):
+        frame.write.parquet(os.path.join(folder, f"output-{k}"))
+        held.append(spark.read.parquet(os.path.join(folder, f"output-{k}")))
+    broken = reduce(DataFrame.unionByName, [c.broken_files(f) for c, f in zip(pipeline.outputs, held, strict=True)])
+    broken = broken.groupBy(LINEAGE_COLUMN).agg(F.min("reason").alias("broken"))
+    judged = verdicts.join(broken, LINEAGE_COLUMN, "left").withColumns(
+        {"valid": F.col("valid") & F.col("broken").isNull(), "reason": F.coalesce("reason", "broken")}
+    )
+    judged.drop("broken").write.parquet(os.path.join(folder, "judged"))
+    verdicts = spark.read.parquet(os.path.join(folder, "judged"))
+    sound = verdicts.where("valid").select(LINEAGE_COLUMN)
+    return [frame.join(sound, LINEAGE_COLUMN, "left_semi") for frame in held], verdicts
+
+
 def in_partitions(rows: DataFrame, partitions: DataFrame, parts: list[str], how: str = "left_semi") -> DataFrame:
     """Rows whose partition is listed (or isn't, with left_anti); the null partition counts as one."""
     listed = partitions.select(*[F.col(c).alias(f"_part_{k}") for k, c in enumerate(parts)])
@@ -303,11 +371,19 @@ def incremental_load(
         return report
 
     with _step("stage"):
-        staged = stage(lake, pipeline, pending, os.path.join(folder, "staged"))
-        staged.groupBy(*KEYS, "file_version", "valid", "reason").agg(F.count("tokens").alias("records")).write.parquet(
+        read = stage if pipeline.read_file is None else stage_with_reader
+        staged = read(lake, pipeline, pending, os.path.join(folder, "staged"))
+        if pipeline.read_file is None:
+            frames = pipeline.frames(staged.where(F.col("valid") & F.col("tokens").isNotNull()))
+        else:
+            rows = [staged.where("valid").select(LINEAGE_COLUMN, F.inline(f"output_{k}")) for k in range(len(pipeline.outputs))]
+            frames = [c.select_declared(f) for c, f in zip(pipeline.outputs, rows, strict=True)]
+        staged.groupBy(*KEYS, "file_version", "valid", "reason").agg(F.count("*").alias("staged_rows")).write.parquet(
             os.path.join(folder, "verdicts")
         )
         verdicts = spark.read.parquet(os.path.join(folder, "verdicts"))
+        if pipeline.transform or pipeline.read_file:  # rows of the default transform were checked as delivered
+            frames, verdicts = check_outputs(lake, pipeline, frames, verdicts, folder)
         report.verdicts = verdicts
         report.rejected = sorted(
             (r["file_name"], r["reason"])
@@ -317,8 +393,7 @@ def incremental_load(
         report.loaded = loaded.count()
 
     if report.loaded:
-        recs = staged.where(F.col("valid") & F.col("tokens").isNotNull())
-        for contract, frame in zip(pipeline.outputs, pipeline.frames(recs)):
+        for contract, frame in zip(pipeline.outputs, frames, strict=True):
             table = lake.table(contract)
             with _step(f"write {contract.name}"):
                 report.cleared_partitions += replace_files(table, frame, loaded.select("file_name"))

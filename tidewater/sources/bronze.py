@@ -1,7 +1,7 @@
 """The bronze store: raw files landed gzipped under `<root>/<pipeline>/<object name>`.
 
 Object names are escaped as `f-<name>.gz`, with every byte outside `A-Za-z0-9._-` written as
-`~XX`. Every landed file is then visible to Spark's own file listing (no leading '.' or '_', no
+`~XX`. The beginning of a long name becomes folders, whose names start with `+`. Every landed file is then visible to Spark's own file listing (no leading '.' or '_', no
 ':'), and the logical name is recovered exactly. Landing and reading run inside Spark tasks, one
 file per row, so no payload passes through the driver.
 
@@ -13,6 +13,7 @@ time when one is given.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tidewater.functions.times import micros_of, ntz_from_instant
+from tidewater.io import mounted
 
 # Contents handed back to Spark are cut into Arrow batches of about this many bytes, so a task
 # holds a bounded slice of its files at a time whatever the number of files it reads.
@@ -29,6 +31,8 @@ OUTPUT_BATCH_BYTES = 64 << 20
 SAFE = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._-")
 PREFIX = "f-"
 SUFFIX = ".gz"
+LONGEST = 200
+"""Characters of an escaped name in one path component; file systems allow 255."""
 
 LANDING_SCHEMA = StructType(
     [
@@ -54,16 +58,14 @@ def escape(name: str) -> str:
 
 
 def object_name(file_name: str) -> str:
-    """The bronze object name of a file name."""
-    return PREFIX + escape(file_name) + SUFFIX
+    """The bronze object name of a file name, below its pipeline's folder."""
+    name = escape(file_name)
+    parts = [name[k : k + LONGEST] for k in range(0, len(name), LONGEST)] or [""]
+    return "/".join([*("+" + part for part in parts[:-1]), PREFIX + parts[-1] + SUFFIX])
 
 
 def folder_of(root: str, pipeline: str) -> str:
-    return os.path.join(_local(root), escape(pipeline))
-
-
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    return os.path.join(mounted(root), escape(pipeline))
 
 
 def unescape_column(escaped: Column) -> Column:
@@ -79,7 +81,7 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
     renamed over the object, so a reader never sees a partial file. When modified_at is given the
     object's modification time is set to it. Returns counts per status ('written', 'unchanged').
     """
-    root_path = _local(root)
+    root_path = mounted(root)
     has_mtime = "modified_at" in files.columns
     cols = ["pipeline_name", "file_name", "content"] + (["modified_at"] if has_mtime else [])
     rows = files.select(*cols)
@@ -91,24 +93,21 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
         import os as _os
         import uuid
 
-        def esc(name: str) -> str:
-            return "".join(chr(b) if b in SAFE else f"~{b:02X}" for b in name.encode("utf-8"))
-
         for batch in batches:
             out = {k: [] for k in ("pipeline_name", "file_name", "object_path", "status", "n_bytes")}
             d = batch.to_pydict()
             for i, pipeline in enumerate(d["pipeline_name"]):
                 name = d["file_name"][i]
                 data = d["content"][i] or b""
-                folder = _os.path.join(root_path, esc(pipeline))
-                path = _os.path.join(folder, PREFIX + esc(name) + SUFFIX)
+                path = _os.path.join(folder_of(root_path, pipeline), object_name(name))
+                folder = _os.path.dirname(path)
                 status = "written"
                 if not force and _os.path.exists(path):
                     try:
                         with open(path, "rb") as fh:
                             if gzip.decompress(fh.read()) == data:
                                 status = "unchanged"
-                    except (OSError, EOFError):
+                    except (OSError, EOFError, zlib.error):
                         status = "written"
                 if status == "written":
                     _os.makedirs(folder, exist_ok=True)
@@ -143,10 +142,10 @@ LANDING_SCHEMA_ARROW = pa.schema(
 )
 
 
-def listing(spark: SparkSession, root: str) -> DataFrame:
-    """The landed objects under the root: pipeline_name, file_name, object_path, size_bytes,
+def listing(spark: SparkSession, root: str, pipeline: str | None = None) -> DataFrame:
+    """The landed objects under the root, or in one pipeline's folder alone: pipeline_name, file_name, object_path, size_bytes,
     modified_at (UTC, zone-less) and is_dir (always false), without reading any content."""
-    local = _local(root)
+    local = mounted(root) if pipeline is None else folder_of(root, pipeline)
     schema = "path string, modificationTime timestamp, length bigint"
     if not os.path.isdir(local) or not any(os.scandir(local)):
         return spark.createDataFrame([], schema).select(*_listing_columns())
@@ -161,10 +160,10 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _listing_columns() -> list[Column]:
-    parts = F.split(F.col("path"), "/")
-    folder = F.element_at(parts, -2)
-    base = F.element_at(parts, -1)
-    escaped_name = F.regexp_extract(base, "^" + PREFIX + "(.*)" + SUFFIX.replace(".", "\\.") + "$", 1)
+    form = rf"/([^/+][^/]*)/((?:\+[^/]*/)*){PREFIX}([^/]*)\{SUFFIX}$"  # pipeline, beginning and end of the name
+    folder = F.regexp_extract("path", form, 1)
+    beginning = F.regexp_replace(F.regexp_extract("path", form, 2), "[+/]", "")
+    escaped_name = F.concat(beginning, F.regexp_extract("path", form, 3))
     return [
         unescape_column(folder).alias("pipeline_name"),
         unescape_column(escaped_name).alias("file_name"),
@@ -177,10 +176,10 @@ def _listing_columns() -> list[Column]:
 
 def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Gunzip the objects named by `object_path` on executors, keeping the other columns: adds
-    content (null on error) and error. Rows are spread over tasks by path first, since one gzip
-    file is one unit of work; contents are never shuffled."""
+    content (null on error) and error. Rows are spread over as many tasks as shuffles use (or
+    `parallelism`) by path first, since one gzip file is one unit of work; contents are never shuffled."""
     spark = objects.sparkSession
-    n = parallelism or max(spark.sparkContext.defaultParallelism * 2, 1)
+    n = parallelism or max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = objects.repartition(n, "object_path")
     schema = StructType(list(objects.schema.fields) + list(CONTENT_SCHEMA.fields[1:]))
 
@@ -202,7 +201,7 @@ def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFram
                 try:
                     with open(path, "rb") as fh:
                         data, err = gzip.decompress(fh.read()), None
-                except (OSError, EOFError) as exc:
+                except (OSError, EOFError, zlib.error) as exc:
                     data, err = None, f"{type(exc).__name__}: {exc}"
                 datas.append(data)
                 errors.append(err)

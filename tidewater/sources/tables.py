@@ -11,14 +11,17 @@ insertInto). Partition columns are declared with their types, so a partition val
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.io import mounted
+
 
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -51,19 +54,53 @@ class ParquetTable:
 
     def stored(self) -> bool:
         """Whether the location already holds a table (any file or partition folder)."""
-        path = self.location[len("file:") :] if self.location.startswith("file:") else self.location
+        path = mounted(self.location)
         return os.path.isdir(path) and any(os.scandir(path))
 
     def create(self, exists_ok: bool = True) -> "ParquetTable":
         """Create the table if absent; with exists_ok=False an existing table is an error.
 
         Existing files at the location are never touched: the table is registered over them and
-        its partitions recovered.
+        its partitions recovered, those that another session added too. A table stored with other
+        columns or types is refused.
         """
         exists = self.registered() or self.stored()
         if exists and not exists_ok:
             raise FileExistsError(f"table already exists at {self.location}")
-        return self.open()
+        self.match_schema()
+        known = self.registered()
+        self.open()
+        if known and self.partition_by and self.stored():
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        return self
+
+    @property
+    def schema_file(self) -> str:
+        """Where the columns' types, nullability and metadata are kept: beside the table's folder."""
+        folder, name = os.path.split(mounted(self.location).rstrip("/"))
+        return os.path.join(folder, "_schemas", f"{name}.json")
+
+    def stored_schema(self) -> StructType | None:
+        """The schema the table was created with."""
+        if not os.path.exists(self.schema_file):
+            return None
+        with open(self.schema_file, encoding="utf-8") as held:
+            return StructType.fromJson(json.load(held))
+
+    def match_schema(self) -> None:
+        """Keep the schema of a new table; refuse to open a stored one under another schema."""
+        stored = self.stored_schema()
+        if stored is None:
+            os.makedirs(os.path.dirname(self.schema_file), exist_ok=True)
+            unfinished = f"{self.schema_file}.{uuid.uuid4().hex}"
+            with open(unfinished, "w", encoding="utf-8") as new:
+                json.dump(self.schema.jsonValue(), new)
+            os.replace(unfinished, self.schema_file)
+            return
+        old, new = ({(f.name, f.dataType.simpleString(), f.nullable) for f in s.fields} for s in (stored, self.schema))
+        if old != new:
+            told = [", ".join(f"{n} {t}{'' if null else ' not null'}" for n, t, null in sorted(x)) for x in (old - new, new - old)]
+            raise ValueError(f"{self.location} is stored with other columns: stored ({told[0]}), declared ({told[1]})")
 
     def open(self) -> "ParquetTable":
         """Register the location in this session's catalog and recover its partitions."""
@@ -117,18 +154,16 @@ class ParquetTable:
         )
         self.refresh()
 
-    def partition_count(self) -> int:
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}").count() if self.partition_by else 1
-
 
 def replace_files(table: ParquetTable, rows: DataFrame, names: DataFrame, column: str = "file_name") -> int:
     """Replace the rows of every name in `names` by the given rows, idempotently.
 
-    Partitions that receive rows are rewritten in one dynamic overwrite; names with no rows are
-    cleared one by one. Returns the number of partitions cleared.
+    Partitions that receive rows are rewritten in one dynamic overwrite; stored partitions
+    of names with no rows are cleared one by one. Returns the number of partitions cleared.
     """
     table.replace_partitions(rows)
-    emptied = names.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti").collect()
+    emptied = names.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti")
+    emptied = table.read().select(column).distinct().join(emptied, column, "left_semi").collect()
     for row in emptied:
         table.clear_partition(**{column: row[column]})
     return len(emptied)
@@ -139,7 +174,3 @@ def seed(table: ParquetTable, rows: DataFrame) -> ParquetTable:
     table.create(exists_ok=True)
     table.replace_partitions(rows)
     return table
-
-
-def table_columns_of(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

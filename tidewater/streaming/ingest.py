@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.times import micros_of, truncate_to_millis, utc_now_column
 from tidewater.operators import ledger as lg
 from tidewater.operators import parsing
+from tidewater.operators.deliveries import current_deliveries, with_ids
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze
 from tidewater.sources.tables import replace_files
@@ -52,17 +53,12 @@ def apply_batch(
     ).write.parquet(os.path.join(folder, "judged"))
     judged = spark.read.parquet(os.path.join(folder, "judged"))
 
-    last_arrival = mine.join(
-        mine.groupBy(*NAME_KEYS).agg(F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")),
-        "file_id",
-        "left_semi",
-    )
-    bronze.land(last_arrival.select(*NAME_KEYS, "content", "modified_at"), lake.bronze_root)
+    bronze.land(current_deliveries(mine).select(*NAME_KEYS, "content", "modified_at"), lake.bronze_root)
 
     valid = judged.where("valid")
     rank = F.struct("file_version", (-micros_of(F.col("received_at"))).alias("r"), (-F.col("file_id")).alias("i"))
     winners = valid.groupBy(*NAME_KEYS).agg(F.max(rank)["i"].alias("_neg_id"))
-    best = valid.join(winners.select((-F.col("_neg_id")).alias("file_id")), "file_id", "left_semi")
+    best = with_ids(valid, winners.select((-F.col("_neg_id")).alias("file_id")))
     chosen = lg.pending(best, lake.ledger().read(), pipeline.name).drop("previous_version")
     chosen.write.parquet(os.path.join(folder, "chosen"))
     chosen = spark.read.parquet(os.path.join(folder, "chosen"))
