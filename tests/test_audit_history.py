@@ -6,7 +6,7 @@ import brute
 import pytest
 from compare import assert_same_bag, spark_rows
 
-from tidewater.jobs import history
+from tidewater.jobs import history, lake_runs
 
 PIPELINE = "CrmCustomerPipeline"
 
@@ -72,3 +72,16 @@ def test_table_audit(spark, folder):
             counts = (None, None, None)
         expected.append((name, about[1], about[2], held.total(), *counts))
     assert_same_bag(spark_rows(history.table_audit(spark, folder)), expected)
+
+
+def test_widened_contract_reload(spark, folder):
+    chosen = {}
+    for (pipeline, name), d in sorted(brute.current(brute.table(folder, "source_files")).items()):
+        if brute.reason(d["content"]) is None:
+            chosen[name] = d
+    expected = []
+    for name, d in chosen.items():
+        header, *rows = brute.records(d["content"])
+        more = [[r[header.index(c)] if c in header else None for c in ("Email", "Country", "Segment")] for r in rows]
+        expected += [(*row[:4], *extra, name) for row, extra in zip(brute.typed_rows(d["content"], name), more, strict=True)]
+    assert_same_bag(spark_rows(lake_runs.widened_contract_reload(spark, folder)), expected)

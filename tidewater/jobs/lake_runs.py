@@ -8,7 +8,9 @@ location), runs the operation and returns the resulting table, read back from st
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from tidewater.jobs.intake import judged_files
 from tidewater.operators import deliveries as dl
 from tidewater.operators import ledger as lg
 from tidewater.operators import maintenance, parsing
-from tidewater.operators.contract import CUSTOMER, Contract, Declared
+from tidewater.operators.contract import CUSTOMER, CUSTOMER_WITH_CONTACTS, Contract, Declared
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze, folders
 from tidewater.sources.tables import replace_files, seed
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PIPELINE = "CrmCustomerPipeline"
 DEFAULT_PARTITION = "customers_delta.csv"
 DEFAULT_MERGE_TIME = dt.datetime(2025, 6, 24)
@@ -219,6 +223,42 @@ def source_directory(spark: SparkSession, folder: str) -> DataFrame:
     return folders.file_digests(folders.read_folders(spark, root))
 
 
+def repair_bronze(lake: pl.Lake, files: DataFrame) -> DataFrame:
+    """Land again the files whose landed copy is missing, unreadable or different: names, finding, size and digest.
+
+    The findings are written down first, so a run that is stopped between the two steps can be repeated.
+    """
+    folder = os.path.join(lake.run_folder(), "faults")
+    bronze.faults(files, lake.bronze_root).write.parquet(folder)
+    found = lake.spark.read.parquet(folder)
+    pl.land(lake, files.join(F.broadcast(found) if found.count() < 100_000 else found, NAME_KEYS, "left_semi"))
+    repaired = lake.listing().join(found, NAME_KEYS).select(*NAME_KEYS, "object_path", "finding")
+    digests = folders.file_digests(bronze.read_objects(repaired))
+    return found.join(digests, NAME_KEYS)
+
+
+def widened_contract_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table rebuilt from all landed files after its contract gained columns.
+
+    A stored table keeps its schema, so the new rows go to a table of their own and the old one stays
+    readable. Of files that share a name, the one of the last pipeline by name counts.
+    """
+    lake = new_lake(spark, "widened")
+    old = seed(lake.table(CUSTOMER), read_table(spark, folder, "silver_customers"))
+    try:
+        replace(lake.table(CUSTOMER_WITH_CONTACTS), location=old.location).create()
+    except ValueError as differences:
+        log.info("a new table is built: %s", differences)
+    pl.land(lake, current_files(spark, folder))
+    names = pl.pipelines_in(lake, names_only=True)
+    wide = CUSTOMER_WITH_CONTACTS
+    try:
+        pl.load_all(lake, [pl.Pipeline(n, contract=wide, outputs=(wide,)) for n in names], force=True)
+    except pl.RejectedFiles as rejected:
+        log.warning("%s", rejected)
+    return lake.table(wide).reopen().read()
+
+
 def _landed(spark: SparkSession, folder: str, label: str) -> pl.Lake:
     lake = new_lake(spark, label)
     pl.land(lake, current_files(spark, folder))

@@ -40,6 +40,7 @@ class Declared:
     dtype: str = "string"
     description: str = ""
     nullable: bool = False
+    optional: bool = False  # files may lack the header; the column is null then
     min_length: int | None = None
     max_length: int | None = None
     metadata: dict = field(default_factory=dict)
@@ -150,6 +151,10 @@ class Contract:
         return df.select(*keep)
 
 
+def _optional(name: str, source: str) -> Declared:
+    return Declared(name, source, description=f"{source} as delivered, if the file has it.", nullable=True, optional=True)
+
+
 # The customer contract: a customer file must deliver these four headers; the id must be exactly
 # 15 characters long; the subscription date must be a real date.
 CUSTOMER = Contract(
@@ -174,3 +179,10 @@ CUSTOMER = Contract(
         ),
     ),
 )
+
+# The customer contract with the columns that some sources add. Its rows need a table of their own.
+CUSTOMER_WITH_CONTACTS = Contract(
+    name="customers_with_contacts",
+    description=CUSTOMER.description,
+    columns=(*CUSTOMER.columns, _optional("email", "Email"), _optional("country", "Country"), _optional("segment", "Segment")),
+)

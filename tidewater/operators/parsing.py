@@ -113,7 +113,7 @@ def with_checks(parsed: DataFrame, contract: Contract) -> DataFrame:
     """
     header_width = F.size("header")
     missing = F.filter(
-        F.array(*[F.lit(s) for s in contract.sources]),
+        F.array(*[F.lit(c.source) for c in contract.columns if not c.optional]),
         lambda s: ~F.coalesce(F.array_contains(F.col("header"), s), F.lit(False)),
     )
 

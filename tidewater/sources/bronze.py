@@ -12,6 +12,7 @@ time when one is given.
 
 from __future__ import annotations
 
+import gzip
 import os
 import zlib
 from collections.abc import Iterator
@@ -73,6 +74,33 @@ def unescape_column(escaped: Column) -> Column:
     return F.url_decode(F.regexp_replace(escaped, "~", "%"))
 
 
+def fault(path: str, content: bytes) -> str | None:
+    """What is wrong with the landed copy of a file: 'missing', 'unreadable' or 'different'; null if nothing is."""
+    try:
+        with open(path, "rb") as held:
+            stored = held.read()
+        found = gzip.decompress(stored)
+    except FileNotFoundError:
+        return "missing"
+    except (OSError, EOFError, zlib.error):
+        return "unreadable"
+    return "unreadable" if not stored else None if found == content else "different"
+
+
+def faults(files: DataFrame, root: str) -> DataFrame:
+    """Files (pipeline_name, file_name, content) whose landed copy isn't sound: their names and the finding."""
+    root_path = mounted(root)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            found = [fault(os.path.join(folder_of(root_path, r["pipeline_name"]), object_name(r["file_name"])), r["content"] or b"") for r in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.string())], ["pipeline_name", "file_name", "finding"])
+
+    rows = files.select("pipeline_name", "file_name", "content")
+    return rows.mapInArrow(compare, "pipeline_name string, file_name string, finding string").where("finding is not null")
+
+
 def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
     """Write each (pipeline_name, file_name, content[, modified_at]) row as a gzip object.
 
@@ -89,7 +117,6 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
         rows = rows.withColumn("modified_at", micros_of(F.col("modified_at")))
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import gzip
         import os as _os
         import uuid
 
@@ -101,14 +128,7 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
                 data = d["content"][i] or b""
                 path = _os.path.join(folder_of(root_path, pipeline), object_name(name))
                 folder = _os.path.dirname(path)
-                status = "written"
-                if not force and _os.path.exists(path):
-                    try:
-                        with open(path, "rb") as fh:
-                            if gzip.decompress(fh.read()) == data:
-                                status = "unchanged"
-                    except (OSError, EOFError, zlib.error):
-                        status = "written"
+                status = "written" if force or fault(path, data) else "unchanged"
                 if status == "written":
                     _os.makedirs(folder, exist_ok=True)
                     tmp = _os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
@@ -186,8 +206,6 @@ def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFram
     limit = OUTPUT_BATCH_BYTES
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import gzip
-
         def emit(batch, start, datas, errors):
             part = batch.slice(start, len(datas))
             return part.append_column("content", pa.array(datas, pa.binary())).append_column(
