@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows, odd ones included, against plain versions."""
 
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -120,18 +121,39 @@ def test_toxicity_generalises_to_unseen_misspellings():
     assert scores[0] < 0.5 < scores[1] and 0 <= scores[2] < 0.5
 
 
-def test_language_model_adds_up_and_learns(spark):
-    known = np.arange(3, dtype=np.uint64)
-    counts, total = np.array([50, 30, 20]), 104
-    bits = language_model.BITS
-    model = language_model.build_automaton(known, counts, total, [{0 << bits | 1: 25, 1 << bits | 0: 10}, {(0 << bits | 1) << bits | 0: 8}])
-    rest = 1 - sum((counts + 1) / total)
-    for before in ([], [0], [1], [0, 1]):
-        start = model.walk(before)
-        seen = sum(10 ** (model.walk([*before, w]) - start) for w in range(3))
-        assert seen + rest * 10 ** (model.walk([*before, -1]) - start) == pytest.approx(1)
-    texts = [*ODD, *[prose(40)] * 20, prose(40)]
-    teaches = F.col("doc_id") < len(texts) - 1
-    rows = {r.doc_id: r for r in language_model.score_texts(table(spark, texts), teaches).collect()}
+def plain_model(texts, order=3, least=2, discount=0.5):
+    """A backoff model held in one dictionary: the probability of a word after other words."""
+    seen = Counter()
+    for words in texts:
+        seen.update(tuple(words[k : k + size]) for size in range(1, order + 1) for k in range(len(words) - size + 1))
+    total, distinct = sum(n for g, n in seen.items() if len(g) == 1), sum(len(g) == 1 for g in seen)
+    followers = defaultdict(list)
+    for g, n in seen.items():
+        if len(g) > 1 and n >= least:
+            followers[g[:-1]].append(g[-1])
+
+    def probability(context, word):
+        if not context:
+            return (seen[word,] + 1) / (total + distinct + 1)
+        if word in followers[context]:
+            return (seen[*context, word] - discount) / seen[context]
+        left = 1 - sum((seen[*context, w] - discount) / seen[context] for w in followers[context])
+        return left / (1 - sum(probability(context[1:], w) for w in followers[context])) * probability(context[1:], word)
+
+    return probability, {g[0] for g in seen if len(g) == 1}
+
+
+def test_language_model_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)  # many blocks and parts
+    rare = prose(41, 12)  # stands in two of many texts
+    texts = [*ODD, *[prose(40)] * 20, *[prose(k, 300) for k in range(50, 80)], rare, f"{prose(42)} {rare}", f"unseen {prose(40)} {rare} words"]
+    words = [[*(t or "").lower().split(), None] for t in texts]
+    probability, known = plain_model(words[:-1])
+    for context in ((), (words[-1][1],), tuple(words[-1][1:3]), tuple(rare.split()[:2])):
+        assert sum(probability(context, w) for w in [*known, "unseen"]) == pytest.approx(1)
+    rows = {r.doc_id: r for r in language_model.score_texts(table(spark, texts), F.col("doc_id") < len(texts) - 1).collect()}
     assert len(rows) == len(texts) and rows[0].n_tokens == 1
     assert rows[len(texts) - 1].score > rows[len(texts) - 1].base_score
+    for doc, text in enumerate(words):
+        score = sum(np.log10(probability(tuple(text[max(0, k - 2) : k]), w)) for k, w in enumerate(text))
+        assert rows[doc].score == pytest.approx(score) and rows[doc].n_tokens == len(text)

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.repeats import saved
-from tidewater.llm.words import Words, text_slices
+from tidewater.llm.words import Words, mix, text_slices
 
 END = np.uint64(0x5BD1E995)
 """Stands for the end of a text among the word hashes."""
 
-BITS = 20
-"""Frequent words are numbered below 2**20, so that three of them fit in one whole number."""
+BLOCK_BYTES = 8_000_000
+"""Texts are taken in blocks of about this size; a task holds one block and the counts of its n-grams."""
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,202 +26,212 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words.hash, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _added(held: tuple[np.ndarray, np.ndarray], keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums by key of two lists of counts."""
-    keys, place = np.unique(np.concatenate((held[0], keys)), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate((held[1], counts)), len(keys)).astype(np.int64)
+def ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each token, one array for each length; each token's place in its text; text sizes.
 
+    An n-gram of k words ends only at tokens whose place is k - 1 or more; elsewhere its hash means nothing.
+    """
+    words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, _, data, offsets in text_slices(texts):
+        found, bounds = tokens(data, offsets)
+        words.append(found)
+        sizes.append(np.diff(bounds))
+    word, size = np.concatenate(words), np.concatenate(sizes)
+    keys = [word]
+    for _ in range(1, order):
+        keys.append(np.concatenate((word[:1], mix(keys[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + word[1:]))))
+    return keys, np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size), size
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word stands in the texts that teach, and the blocks of texts that hold it: word, n, blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            blocks, teaches = np.asarray(batch[0]), batch[1].to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in text_slices(batch[2]):
-                words, bounds = tokens(data, offsets)
-                size = np.diff(bounds)
-                of, taught = np.repeat(blocks[first:end], size), np.repeat(teaches[first:end], size)
-                for block in np.unique(blocks[first:end]).tolist():
-                    here = of == block
-                    held = found.get(block, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-                    found[block] = _added(held, words[here], taught[here].astype(np.int64))
-        for block, (words, counts) in found.items():
-            for k in range(0, len(words), 100_000):
-                some = slice(k, k + 100_000)
-                columns = (np.full(len(words[some]), block), words[some].view("i8"), counts[some])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "word", "n"])
-
-    counted = docs.select("block", "teaches", "text").mapInArrow(count, "block bigint, word bigint, n bigint")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"))
-
-
-def numbered(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each word's place in a sorted list of hashes, or -1."""
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[at] == words, at, -1) if len(known) else np.full(len(words), -1)
-
-
-def frequent_ngrams(docs: DataFrame, known: np.ndarray, shorter: np.ndarray | None, size: int, least: int) -> dict[int, int]:
-    """Counts of the n-grams of known words seen `least` times; `shorter` has the frequent ones with a word less."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones: sorted or small values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(columns: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(c.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel() for c in columns]
+
+
+_PLACE = [("part", pa.int64()), ("block", pa.int64()), ("size", pa.int32())]
+ASKED, TOLD = pa.schema([*_PLACE, *((c, pa.binary()) for c in ("keys", "one", "two"))]), pa.schema([*_PLACE, ("told", pa.binary())])
+ASKED_SQL, TOLD_SQL = "part bigint, block bigint, size int, keys binary, one binary, two binary", "part bigint, block bigint, size int, told binary"
+"""Blocks ask about sorted keys. They are told one value for each, in the same order, so that no key travels back."""
+
+
+def as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+
+def asking(parts: int, block: int, size: int, keys: np.ndarray, *values: np.ndarray) -> list[tuple]:
+    """Sorted keys of a block and their two values, cut into a row for each part of the key space."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    some = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+    return [(k, block, size, packed(keys[s]), *(packed(v[s]) for v in values)) for k, s in some]
+
+
+def told(table: pa.Table, size: int, kind: type) -> np.ndarray:
+    """What a block was told about its sorted keys of one size."""
+    rows = table.filter(pc.equal(table["size"], size)).sort_by("part")
+    return np.concatenate([np.zeros(0, kind), *unpacked(rows["told"], kind)])
+
+
+def count_block(texts: pa.Table, order: int, parts: int) -> pa.Table:
+    """How often the teaching texts of a block hold each of its n-grams; those of other texts are listed with 0."""
+    keys, place, size = ngrams(texts["text"], order)
+    taught = np.repeat(texts["teaches"].to_numpy(), size)
+    rows = []
+    for k, key in enumerate(keys):
+        found, at = np.unique(key[place >= k], return_inverse=True)
+        n = np.bincount(at, taught[place >= k], len(found)).astype(np.int64)
+        rows += asking(parts, texts["block"][0].as_py(), k + 1, found, n, n[:0])
+    return as_table(rows, ASKED)
+
+
+def _gathered(table: pa.Table) -> tuple[pa.Table, list[int], np.ndarray, np.ndarray]:
+    """The rows in a fixed order, how many keys each has, where each distinct key is first, and each key's number."""
+    table = table.sort_by([("size", "ascending"), ("block", "ascending")])
+    keys = unpacked(table["keys"], np.uint64)
+    return table, [len(k) for k in keys], *np.unique(np.concatenate(keys), return_index=True, return_inverse=True)[1:]
+
+
+def _answers(table: pa.Table, lengths: list[int], values: np.ndarray) -> pa.Table:
+    parts = np.split(values, np.cumsum(lengths)[:-1])
+    return table.select(["part", "block", "size"]).append_column("told", pa.array([packed(v) for v in parts], pa.binary()))
+
+
+def add_counts(table: pa.Table, least: int) -> pa.Table:
+    """Twice the corpus count of each n-gram, or 0 for rarer ones; one of the blocks that hold it is told one more, and reports it."""
+    table, lengths, first, at = _gathered(table)
+    n = np.bincount(at, np.concatenate(unpacked(table["one"], np.int64)), len(first)).astype(np.int64)
+    n[n < (1 if table["size"][0].as_py() == 1 else least)] = 0
+    answers = 2 * n[at]
+    answers[first] += n > 0
+    return _answers(table, lengths, answers)
+
+
+def counted(table: pa.Table, keys: list[np.ndarray], place: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length, the corpus count of the n-gram that ends at each token, and the tokens whose n-gram the block reports."""
+    counts, reported = [], []
+    for k, key in enumerate(keys):
+        held = np.flatnonzero(place >= k)
+        _, first, at = np.unique(key[held], return_index=True, return_inverse=True)
+        answers = told(table, k + 1, np.int64)
+        counts.append(np.zeros(len(key), np.int64))
+        counts[-1][held] = answers[at] >> 1
+        reported.append(held[first[answers & 1 == 1]])
+    return counts, reported
+
+
+def before(values: np.ndarray) -> np.ndarray:
+    """Each token's predecessor's value."""
+    return np.concatenate((values[:1], values[:-1]))
+
+
+def probabilities(counts: list[np.ndarray], divisor: int, discount: float) -> list[np.ndarray]:
+    """Each token's probability after 0, 1, 2... words before it; 0 where that n-gram has no count."""
+    longer = [np.where(n > 0, (n - discount) / np.maximum(before(shorter), 1), 0) for shorter, n in zip(counts, counts[1:], strict=False)]
+    return [(counts[0] + 1) / divisor, *longer]
+
+
+def asked_contexts(keys: list[np.ndarray], place: np.ndarray, counts: list[np.ndarray], reported: list[np.ndarray], k: int) -> np.ndarray:
+    """Contexts of k words whose weight the block needs, or of which it reports a follower."""
+    needed = (place >= k) & (before(counts[k - 1]) > 0) & (counts[k] == 0)
+    needed[reported[k]] = True
+    return np.unique(before(keys[k - 1])[needed])
+
+
+def context_shares(texts: pa.Table, table: pa.Table, order: int, parts: int, divisor: int, discount: float) -> pa.Table:
+    """For each context the probabilities of the followers that the block reports, and what they have after one word less."""
+    keys, place, _ = ngrams(texts["text"], order)
+    counts, reported = counted(table, keys, place)
+    prob = probabilities(counts, divisor, discount)
+    rows = []
+    for k in range(1, order):
+        asked, once = asked_contexts(keys, place, counts, reported, k), reported[k]
+        at = np.searchsorted(asked, keys[k - 1][once - 1])
+        sums = [np.bincount(at, p[once], len(asked)).astype(float) for p in (prob[k], prob[k - 1])]
+        rows += asking(parts, texts["block"][0].as_py(), -k, asked, *sums)
+    return as_table(rows, ASKED)
+
+
+def add_weights(table: pa.Table) -> pa.Table:
+    """Log10 backoff weights of contexts; each makes its context's probabilities add up to one."""
+    table, lengths, first, at = _gathered(table)
+    seen, shorter = (np.bincount(at, np.concatenate(unpacked(table[c], np.float64)), len(first)) for c in ("one", "two"))
+    return _answers(table, lengths, np.log10(np.maximum(1 - seen, 1e-9) / np.maximum(1 - shorter, 1e-9))[at])
+
+
+def token_scores(table: pa.Table, keys: list[np.ndarray], place: np.ndarray, counts: list, reported: list, prob: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of each token after the longest n-gram that has a count, with the weights of the longer contexts."""
+    total, left = np.zeros(len(place)), np.arange(len(place))
+    for k in reversed(range(1, len(keys))):
+        found = counts[k][left] > 0
+        total[left[found]] += np.log10(prob[k][left[found]])
+        left = left[~found]
+        weighed = left[(place[left] >= k) & (counts[k - 1][left - 1] > 0)]
+        at = np.searchsorted(asked_contexts(keys, place, counts, reported, k), keys[k - 1][weighed - 1])
+        total[weighed] += told(table, -k, np.float64)[at]
+    total[left] += np.log10(prob[0][left])
+    return total
+
+
+def word_totals(counts: DataFrame) -> tuple[int, int]:
+    """How many tokens teach, and how many distinct ones."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch[0]):
-                words, bounds = tokens(data, offsets)
-                word = numbered(words, known)
-                keys, whole = np.zeros(max(len(word) - size + 1, 0), np.int64), np.ones(max(len(word) - size + 1, 0), bool)
-                for k in range(size):
-                    part = word[k : k + len(keys)]
-                    keys = (keys << BITS) | np.maximum(part, 0)
-                    whole &= part >= 0
-                ends = bounds[1:-1]
-                for k in range(1, size):  # an n-gram doesn't reach into the next text
-                    over = ends - k
-                    whole[over[(over >= 0) & (over < len(whole))]] = False
-                keys = keys[whole]
-                if shorter is not None:
-                    keys = keys[np.isin(keys >> BITS, shorter) & np.isin(keys & ((1 << BITS * (size - 1)) - 1), shorter)]
-                found = _added(found, keys, np.ones(len(keys), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["ngram", "n"])
-
-    counted = docs.where("teaches").select("text").mapInArrow(count, "ngram bigint, n bigint")
-    rows = counted.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
-    return {row["ngram"]: row["n"] for row in rows}
-
-
-@dataclass
-class Automaton:
-    """States are word sequences seen so far. An arc reads a word; without one, the failure arc forgets a word.
-
-    arcs: (state and word) to (log10 probability, next state); fail and weight: each state's failure arc
-    and its backoff weight. State 0 knows nothing and has an arc for every known word.
-    """
+            for n in unpacked(batch["told"], np.int64):
+                n = n[n & 1 == 1] >> 1
+                yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([len(n)])], ["total", "words"])
 
-    known: np.ndarray
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int]
-    weight: list[float]
-
-    def walk(self, words: list[int]) -> float:
-        """Log10 probability of the known words of one text, read from left to right; -1 is any other word.
-
-        An unknown word costs the backoff weights on the way to state 0; its own probability is not added.
-        """
-        total, state = 0.0, 0
-        arcs, fail, weight = self.arcs, self.fail, self.weight
-        for word in words:
-            if word < 0:
-                while state:
-                    total += weight[state]
-                    state = fail[state]
-                continue
-            arc = arcs.get((state << BITS) | word)
-            while arc is None:
-                total += weight[state]
-                state = fail[state]
-                arc = arcs.get((state << BITS) | word)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def build_automaton(known: np.ndarray, counts: np.ndarray, total: int, orders: list[dict[int, int]], discount: float = 0.5) -> Automaton:
-    """Absolute discounting; each state's backoff weight makes its probabilities add up to one.
-
-    counts: of the known words; total: what their probabilities are divided by; orders: n-gram counts, two
-    words first.
-    """
-    prob = {(word,): (n + 1) / total for word, n in enumerate(counts.tolist())}
-    count = {(word,): n for word, n in enumerate(counts.tolist())}
-    states: dict[tuple, int] = {(): 0}
-    for size, ngrams in enumerate(orders, 2):
-        spelt = {tuple(key >> BITS * k & (1 << BITS) - 1 for k in reversed(range(size))): n for key, n in ngrams.items()}
-        count |= spelt
-        for ngram, n in spelt.items():
-            prob[ngram] = (n - discount) / count[ngram[:-1]]
-            states.setdefault(ngram[:-1], len(states))
-
-    def longest(ngram: tuple) -> tuple:
-        while ngram not in states:
-            ngram = ngram[1:]
-        return ngram
-
-    followers: dict[tuple, list[int]] = {}
-    for ngram in prob:
-        followers.setdefault(ngram[:-1], []).append(ngram[-1])
-    fail, weight, backoff = [0] * len(states), [0.0] * len(states), {}
-
-    def probability(state: tuple, word: int) -> float:
-        if (*state, word) in prob:
-            return prob[*state, word]
-        return backoff[state] * probability(longest(state[1:]), word)
-
-    for state in sorted(states, key=len):
-        if state:
-            lower = longest(state[1:])
-            left = 1 - sum(prob[*state, word] for word in followers[state])
-            unseen = 1 - sum(probability(lower, word) for word in followers[state])
-            backoff[state] = max(left, 1e-9) / max(unseen, 1e-9)
-            fail[states[state]], weight[states[state]] = states[lower], float(np.log10(backoff[state]))
-    arcs = {(states[g[:-1]] << BITS) | g[-1]: (float(np.log10(p)), states[longest(g)]) for g, p in prob.items()}
-    return Automaton(known, arcs, fail, weight)
+    sums = counts.where("size = 1").select("told").mapInArrow(add, "total bigint, words bigint")
+    return tuple(sums.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
 
 
 def score_texts(
-    docs: DataFrame, teaches: Column, *, order: int = 3, frequency: float = 5e-5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, teaches: Column, *, order: int = 3, least: int = 2, discount: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Score every whole text under unigram counts and under a backoff model, both learned from the rows that teach.
 
-    Every word's count covers all teaching texts. Words and n-grams (up to `order` words) that make up at
-    least the share `frequency` of all tokens, and occur four times, become arcs of an automaton; there are
-    at most 1 / `frequency` of each length, whatever the corpus, so each task can hold it. All other words
-    keep their own counts, which grow with the corpus: each block of texts gets the counts of its own words.
+    Every word has a probability, and every n-gram of up to `order` words that occurs `least` times, in
+    a corpus of any size. Absolute discounting leaves a share for other followers, which the
+    backoff weight of the context deals out by the model with one word less. The model is never in one
+    place: n-grams are counted in parts of their hashes, and each block of texts gets the counts and backoff
+    weights of its own n-grams.
 
     Returns per row: id, teaches, n_tokens (words and one end), n_known (tokens that teaching texts hold),
     train_tokens, base_score (log10, counts plus one) and score (log10, the backoff model). Null texts
     count as empty. A row teaches unless the condition is false; repeated rows teach again.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    parts = 1 + (docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0) // BLOCK_BYTES
     rows = docs.select(
-        F.pmod(F.xxhash64(id_column, F.length(text_column)), F.lit(blocks)).alias("block"), F.coalesce(teaches, F.lit(True)).alias("teaches"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(id_column).alias("id"),
+        F.pmod(F.xxhash64(id_column, F.length(text_column)), F.lit(parts)).alias("block"), F.coalesce(teaches, F.lit(True)).alias("teaches"),
+        text.alias("text"), F.col(id_column).alias("id"),
     )
-    counts = saved(word_counts(rows.repartition(blocks, "block")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    divisor, least = total + distinct + 1, max(4, int(np.ceil(total * frequency)))
-    frequent = counts.where(F.col("n") >= least).select("word", "n").toPandas()
-    words = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    known, of_known = np.sort(words), frequent["n"].to_numpy(dtype=np.int64)[np.argsort(words)]
-    orders: list[dict[int, int]] = []
-    for size in range(2, order + 1):
-        shorter = np.array(sorted(orders[-1]), dtype=np.int64) if orders else None
-        orders.append(frequent_ngrams(rows, known, shorter, size, least))
-    model = build_automaton(known, of_known, divisor, orders)
+    listed = rows.groupBy("block").applyInArrow(lambda texts: count_block(texts, order, parts), ASKED_SQL)
+    counts = saved(listed.groupBy("part", "size").applyInArrow(lambda table: add_counts(table, least), TOLD_SQL))
+    total, distinct = word_totals(counts)
+    divisor = total + distinct + 1
+
+    def share(texts: pa.Table, table: pa.Table) -> pa.Table:
+        return context_shares(texts, table, order, parts, divisor, discount)
+
+    shares = rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(share, ASKED_SQL)
+    weights = shares.groupBy("part", "size").applyInArrow(add_weights, TOLD_SQL)
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        words = table["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, counts = words[order], table["n"].to_numpy()[order]
-        parts = []
-        for _, _, data, offsets in text_slices(texts["text"].combine_chunks()):
-            found, bounds = tokens(data, offsets)
-            n = counts[np.searchsorted(words, found)]
-            single = np.log10((n + 1) / divisor)
-            number = numbered(found, model.known)
-            rare = np.where(number < 0, single, 0)
-            numbers = number.tolist()
-            walked = [model.walk(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            first = bounds[:-1]
-            parts.append((np.diff(bounds), np.add.reduceat(n > 0, first, dtype=np.int64), np.add.reduceat(single, first), np.add.reduceat(rare, first) + walked))
-        sizes, seen, base, scores = (np.concatenate(c) for c in zip(*parts, strict=True)) if parts else [np.zeros(0)] * 4
-        columns = [texts["id"], texts["teaches"], pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()), pa.array(np.full(len(sizes), total), pa.int64()), pa.array(base), pa.array(scores)]
+        keys, place, size = ngrams(texts["text"], order)
+        n, reported = counted(table, keys, place)
+        prob = probabilities(n, divisor, discount)
+        first = np.cumsum(size) - size
+        sums = [np.add.reduceat(x, first) for x in ((n[0] > 0).astype(np.int64), np.log10(prob[0]), token_scores(table, keys, place, n, reported, prob))]
+        columns = [texts["id"], texts["teaches"], pa.array(size), pa.array(sums[0]), pa.array(np.full(len(size), total)), *map(pa.array, sums[1:])]
         return pa.table(columns, names=[id_column, "teaches", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    tables = counts.select(F.explode("blocks").alias("block"), "word", "n")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(tables.groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(counts.unionByName(weights).groupBy("block")).applyInArrow(
         score, f"`{id_column}` {kind}, teaches boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
