@@ -88,6 +88,30 @@ def test_repeated_lines_and_sentences_keep_one_copy(spark):
         assert prose(22) in found[6] and found[7] == texts[7] and (found[0] or "") == ""
 
 
+def plain_line_cuts(texts, least_words=12):
+    """Texts without every line that lies in a long enough run of lines with an earlier copy."""
+    first, out = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[a:b]) >= least_words and first.setdefault(tuple(lines[a:b]), (doc, a)) != (doc, a):
+                    gone.update(range(a, b))
+        out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    return out
+
+
+def test_runs_of_short_lines_go_though_their_lines_stand_elsewhere(spark):
+    lines = [" ".join(prose(k, 4).split()) for k in range(200, 206)]
+    alone = "\n".join(f"{line}\n{prose(210 + k, 9)}" for k, line in enumerate(lines))  # each line, never the run
+    run = "\n\n".join(lines)
+    drawn = np.random.default_rng(9).choice(["", "one", "two words", "now three words", "and here are four"], (12, 30))
+    texts = [f"\n{alone}", f"{prose(220)}\n{run}\nend", f"start\n{run}\n{prose(221)}", *map("\n".join, drawn.tolist())]
+    found = {r.doc_id: r.text for r in repeats.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found[2] == f"start\n{prose(221)}"
+    assert [found[k] for k in range(len(texts))] == plain_line_cuts(texts)
+
+
 def test_leaks_are_found_despite_changed_words(spark):
     item = prose(30, 30).split()
     changed = [w if k % 8 != 5 else "other" for k, w in enumerate(item)]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import Words, text_slices
+from tidewater.llm.words import Words, sequence_hashes, text_slices
 from tidewater.plans.pipeline import checkpoint_root
 
 _STOP = np.zeros(256, dtype=bool)
@@ -38,6 +38,36 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]
     return words, np.concatenate(([0], np.flatnonzero(ends) + 1))
 
 
+def covering_runs(total: np.ndarray, bounds: np.ndarray, several: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest long enough run of units from each unit on, and the one up to each unit: text, first unit, end.
+
+    A long enough run that two texts share is covered by those of these runs that lie within it, so both
+    texts list the same ones, whatever stands around it. total: words before each unit; bounds: of the
+    texts among the units.
+    """
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    unit = np.arange(len(doc))
+    end = np.maximum(unit + several, np.searchsorted(total, total[:-1] + least_words))
+    start = np.minimum(unit + 1 - several, np.searchsorted(total, total[1:] - least_words, side="right") - 1)
+    whole = end <= bounds[doc + 1]
+    other = (start >= bounds[doc]) & (end[np.maximum(start, 0)] != unit + 1)
+    return tuple(np.concatenate(c) for c in ((doc[whole], doc[other]), (unit[whole], start[other]), (end[whole], unit[other] + 1)))
+
+
+def stands_above(doc: np.ndarray, a: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Whether the same run begins further up in the same text."""
+    order, again = np.lexsort((a, runs, doc)), np.zeros(len(a), dtype=bool)
+    again[order[1:]] = (runs[order[1:]] == runs[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
+    return again
+
+
+def later_copies(runs: DataFrame) -> DataFrame:
+    """For each id the runs that aren't the first copy (the smallest id, and there the first place): id, cuts."""
+    kept = runs.groupBy("run").agg(F.min("id").alias("kept"), F.count("*").alias("copies"))
+    again = runs.join(kept.where("copies > 1"), "run").where("again or id != kept")
+    return again.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("cuts"))
+
+
 def sentence_runs(docs: DataFrame, several: int, least_words: int) -> DataFrame:
     """For each sentence the shortest run of sentences from there that is long enough.
 
@@ -55,9 +85,8 @@ def sentence_runs(docs: DataFrame, several: int, least_words: int) -> DataFrame:
                 whole = (last <= len(doc)) & (end <= words.bounds[doc + 1])
                 a, b, doc = begin[:-1][whole], end[whole], doc[whole]
                 base = words.bounds[doc]
-                runs, again = words.spans(a, b), np.zeros(len(a), dtype=bool)
-                order = np.lexsort((a, runs, doc))
-                again[order[1:]] = (runs[order[1:]] == runs[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
+                runs = words.spans(a, b)
+                again = stands_above(doc, a, runs)
                 columns = (ids[first + doc], (a - base).astype("i4"), (b - base).astype("i4"), runs.view("i8"), again)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "a", "b", "run", "again"])
 
@@ -79,10 +108,7 @@ def remove_repeated_sentences(
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     runs = sentence_runs(rows, several, least_words)
-    kept = runs.groupBy("run").agg(F.min("id").alias("kept"), F.count("*").alias("copies"))
-    again = runs.join(kept.where("copies > 1"), "run").where("again or id != kept")
-    cuts = again.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("cuts"))
-    joined = rows.join(cuts, "id", "left").select("id", "text", F.col("cuts.a").alias("a"), F.col("cuts.b").alias("b"))
+    joined = rows.join(later_copies(runs), "id", "left").select("id", "text", F.col("cuts.a").alias("a"), F.col("cuts.b").alias("b"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,43 +134,15 @@ def remove_repeated_sentences(
     return joined.mapInArrow(cut, f"`{id_column}` bigint, text string, removed bigint")
 
 
-def fingerprints(hashes: list[int], words: list[int], least_words: int) -> list[int]:
-    """Positions of the smallest line hash of every window, the last one of equals.
-
-    A window is the shortest run of lines from a line on with `least_words` words, so that a long line is
-    a window of its own. Any run of lines that holds a window therefore holds a fingerprint.
-    """
-    found, end, held = set(), 0, 0
-    for start in range(len(hashes)):
-        while held < least_words and end < len(hashes):
-            held += words[end]
-            end += 1
-        if held < least_words:
-            break
-        found.add(min(range(start, end), key=lambda k: (hashes[k], -k)))
-        held -= words[start]
-    return sorted(found)
-
-
-def common_run(later: list[int], at: int, first: list[int], there: int) -> tuple[int, int]:
-    """The longest run of equal lines around a matching pair of lines: its first line and its end in the later text."""
-    start, end = 0, 1
-    while at + start > 0 and there + start > 0 and later[at + start - 1] == first[there + start - 1]:
-        start -= 1
-    while at + end < len(later) and there + end < len(first) and later[at + end] == first[there + end]:
-        end += 1
-    return at + start, at + end
-
-
 def remove_repeated_lines(
     docs: DataFrame, *, least_words: int = 12, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Documents without later copies of runs of lines that hold `least_words` words or more together.
 
-    Lines are compared without the white space around them. Each text is reduced to fingerprints, the
-    smallest line hashes of sliding windows; each fingerprint is joined with its first copy (the smallest
-    id, and there the first line), the match is extended both ways, and long enough runs are cut from the
-    later text. Of every line at least one copy stays.
+    Lines are compared without the white space around them. The shortest long enough runs from and up to
+    every line are hashed; of each, the copy with the smallest id, and there the first, stays, and the lines
+    of all others go. So a line goes if any long enough run around it has an earlier copy, and of every line
+    at least one copy stays.
 
     All columns stay, and `removed` (lines taken out) is added. Null texts stay null, and rows without an id
     stay whole; rows that share an id count as one document. Ids must be whole numbers.
@@ -152,42 +150,31 @@ def remove_repeated_lines(
     text = F.col(text_column).cast("string")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()))
         for batch in batches:
-            rows = []
-            for text in batch[1]:
-                lines = text.as_py().split("\n")
-                words = [len(line.split()) for line in lines]
-                hashes = [xxhash.xxh3_64_intdigest(line.strip()) - (1 << 63) for line in lines]
-                rows.append((hashes, words, fingerprints(hashes, words, least_words)))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch[0], *columns], ["id", "lines", "words", "prints"])
+            ids = np.asarray(batch[0])
+            for first, end, _, _ in text_slices(batch[1]):
+                texts = [text.as_py().split("\n") for text in batch[1][first:end]]
+                lines = [line.strip() for text in texts for line in text]
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+                total = np.cumsum([0, *(len(line.split()) for line in lines)])
+                bounds = np.cumsum([0, *map(len, texts)])
+                doc, a, b = covering_runs(total, bounds, 1, least_words)
+                runs = sequence_hashes(hashes, a, b)
+                columns = (ids[first + doc], (a - bounds[doc]).astype("i4"), (b - bounds[doc]).astype("i4"), runs.view("i8"), stands_above(doc, a, runs))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "a", "b", "run", "again"])
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text")).dropna()
-    held = saved(rows.mapInArrow(read, "id bigint, lines array<bigint>, words array<int>, prints array<int>").where(F.size("prints") > 0))
-    prints = held.select("id", F.explode("prints").alias("at"), F.get("lines", F.col("at")).alias("line"))
-    first = prints.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    pairs = prints.join(first, "line").where(F.struct("id", "at") != F.col("first"))
-    pairs = pairs.groupBy("id", F.col("first.id").alias("there")).agg(F.collect_list(F.struct("at", F.col("first.at").alias("to"))).alias("pairs"))
-    by_id = held.groupBy("id").agg(F.min(F.struct("lines", "words")).alias("text"))  # one text for each id
-    beside = pairs.join(by_id, "id").select("id", "there", "pairs", F.col("text.lines").alias("lines"), F.col("text.words").alias("words"))
-    beside = beside.join(by_id.select(F.col("id").alias("there"), F.col("text.lines").alias("first")), "there")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = []
-            for pairs, lines, words, first in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                out: set[int] = set()
-                for pair in pairs:
-                    if pair["at"] not in out:
-                        start, end = common_run(lines, pair["at"], first, pair["to"])
-                        if sum(words[start:end]) >= least_words:
-                            out.update(range(start, end))
-                gone.append(sorted(out))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
-
-    runs = beside.select("id", "pairs", "lines", "words", "first").mapInArrow(extend, "id bigint, gone array<int>")
-    gone = runs.groupBy(F.col("id").alias("_cut_id")).agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_cut"))
+            for a, b in zip(*batch.columns[1:], strict=True):
+                a, b = a.values.to_numpy(), b.values.to_numpy()
+                marks = np.bincount(a, minlength=b.max() + 1) - np.bincount(b, minlength=b.max() + 1)
+                gone.append(np.flatnonzero(np.cumsum(marks)).astype("i4"))
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(gone, pa.list_(pa.int32()))], ["_cut_id", "_cut"])
+
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text")).dropna()
+    cuts = later_copies(rows.mapInArrow(read, "id bigint, a int, b int, run bigint, again boolean"))
+    gone = cuts.select("id", "cuts.a", "cuts.b").mapInArrow(merge, "_cut_id bigint, _cut array<int>")
     joined = docs.join(gone, F.col(id_column).cast("bigint") == F.col("_cut_id"), "left")
     return joined.withColumns({text_column: without(text, F.col("_cut")), "removed": F.coalesce(F.size("_cut"), F.lit(0))}).drop("_cut_id", "_cut")
 

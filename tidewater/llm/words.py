@@ -66,6 +66,14 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of runs within a list of hashes, given by their first places and the places after their last."""
+    powers, inverses = _tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[end] - sums[first]) * inverses[first] + (end - first).astype(np.uint64))
+
+
 class Words:
     """The words of a slice of texts: byte spans, hashes, and which words belong to which text."""
 
@@ -111,7 +119,4 @@ class Words:
 
     def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of word sequences, given by their first words and the words after their last."""
-        powers, inverses = _tables(len(self.hash) + 1)
-        sums = np.zeros(len(self.hash) + 1, dtype=np.uint64)
-        np.cumsum(self.hash * powers[: len(self.hash)], out=sums[1:])
-        return mix((sums[end] - sums[first]) * inverses[first] + (end - first).astype(np.uint64))
+        return sequence_hashes(self.hash, first, end)
