@@ -112,6 +112,19 @@ def test_runs_of_short_lines_go_though_their_lines_stand_elsewhere(spark):
     assert [found[k] for k in range(len(texts))] == plain_line_cuts(texts)
 
 
+def test_long_sentences_and_ends_of_passages_go(spark):
+    def plain(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    long, passage = f"{plain(300, 40)}.", f"{prose(301, 30)} {plain(302, 5)}."
+    texts = [f"{prose(k)} {shared} {prose(k + 50)}" for k, shared in enumerate((long, long, passage, passage), 310)]
+    texts += [plain(303, 50), plain(303, 50), "same " * 40, "same " * 40, f"{plain(304, 9)} {plain(305, 90)}", f"{plain(306, 4)} {plain(305, 90)}"]
+    found = {r.doc_id: r.text for r in repeats.remove_repeated_sentences(table(spark, texts)).collect()}
+    assert [found[k] for k in (0, 2, 4, 8)] == [texts[k] for k in (0, 2, 4, 8)]
+    assert found[1] == f"{prose(311)} {prose(361)}" and found[3] == f"{prose(313)} {prose(363)}"
+    assert found[5] == found[7] == "" and len(found[9].split()) < 30
+
+
 def test_leaks_are_found_despite_changed_words(spark):
     item = prose(30, 30).split()
     changed = [w if k % 8 != 5 else "other" for k, w in enumerate(item)]

@@ -23,10 +23,12 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+def sentences(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[Words, np.ndarray]:
     """The words of a slice of texts, and the first word of each sentence, closed by the number of words.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark, and at a line's end.
+    One of `longest` words or more is cut before words with the smallest hash around, so that copies with
+    other beginnings are cut alike; parts that are still so long are cut evenly from their start.
     """
     words = Words(data, offsets)
     if not len(words.start):
@@ -35,7 +37,18 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]
     breaks = np.flatnonzero(data == 10)
     ends[:-1] |= np.searchsorted(breaks, words.end[:-1]) < np.searchsorted(breaks, words.start[1:])
     ends[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
-    return words, np.concatenate(([0], np.flatnonzero(ends) + 1))
+    begin = np.concatenate(([0], np.flatnonzero(ends) + 1))
+    size = np.repeat(np.diff(begin), np.diff(begin))
+    place = np.arange(len(ends)) - np.repeat(begin[:-1], np.diff(begin))
+    smallest = size >= longest
+    for k in range(1, longest // 4 + 1):  # words outside the sentence make no difference
+        smallest[k:] &= (words.hash[k:] < words.hash[:-k]) | (place[k:] < k)
+        smallest[:-k] &= (words.hash[:-k] <= words.hash[k:]) | (place[:-k] + k >= size[:-k])
+    begin = np.union1d(begin, np.flatnonzero(smallest))
+    size = np.repeat(np.diff(begin), np.diff(begin))
+    place = np.arange(len(ends)) - np.repeat(begin[:-1], np.diff(begin))
+    begin = np.union1d(begin, np.flatnonzero((size >= longest) & (place % max(longest // 2, 1) == 0)))
+    return words, begin
 
 
 def covering_runs(total: np.ndarray, bounds: np.ndarray, several: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,7 +82,7 @@ def later_copies(runs: DataFrame) -> DataFrame:
 
 
 def sentence_runs(docs: DataFrame, several: int, least_words: int) -> DataFrame:
-    """For each sentence the shortest run of sentences from there that is long enough.
+    """The shortest long enough runs of sentences from and up to each sentence.
 
     Returns id, words a to b, the run's hash, and whether the run stands further up in the same text.
     """
@@ -78,16 +91,11 @@ def sentence_runs(docs: DataFrame, several: int, least_words: int) -> DataFrame:
         for batch in batches:
             ids = np.asarray(batch[0])
             for first, _, data, offsets in text_slices(batch[1]):
-                words, begin = sentences(data, offsets)
-                doc = np.searchsorted(words.bounds, begin[:-1], side="right") - 1
-                last = np.maximum(np.arange(len(doc)) + several, np.searchsorted(begin, begin[:-1] + least_words))
-                end = begin[np.minimum(last, len(doc))]
-                whole = (last <= len(doc)) & (end <= words.bounds[doc + 1])
-                a, b, doc = begin[:-1][whole], end[whole], doc[whole]
-                base = words.bounds[doc]
+                words, begin = sentences(data, offsets, least_words)
+                doc, a, b = covering_runs(begin, np.searchsorted(begin[:-1], words.bounds), several, least_words)
+                a, b, base = begin[a], begin[b], words.bounds[doc]
                 runs = words.spans(a, b)
-                again = stands_above(doc, a, runs)
-                columns = (ids[first + doc], (a - base).astype("i4"), (b - base).astype("i4"), runs.view("i8"), again)
+                columns = (ids[first + doc], (a - base).astype("i4"), (b - base).astype("i4"), runs.view("i8"), stands_above(doc, a, runs))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "a", "b", "run", "again"])
 
     return docs.where(F.col("id").isNotNull()).mapInArrow(read, "id bigint, a int, b int, run bigint, again boolean")
@@ -98,9 +106,10 @@ def remove_repeated_sentences(
 ) -> DataFrame:
     """Texts without the sentences that any non-first copy of a run of sentences covers.
 
-    From every sentence, the shortest run of at least `several` sentences and `least_words` words is
-    hashed (case and white space make no difference). Of each run, the copy with the smallest id, and there
-    the first, stays; sentences in other copies go, with the white space behind them.
+    The shortest runs of at least `several` sentences and `least_words` words from and up to every sentence
+    are hashed (case and white space make no difference). Of each run, the copy with the smallest id, and
+    there the first, stays; sentences in other copies go, with the white space behind them. A sentence of
+    `least_words` or more counts as several: it is cut into parts, which can go by themselves.
 
     Returns id, text, and `removed` (the number of words taken out) for every row. Null texts become
     empty. Rows without an id stay whole. Rows that share an id count as one document. Other columns are
