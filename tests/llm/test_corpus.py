@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -145,6 +146,17 @@ def test_known_secrets_and_licences(spark):
     assert by_id[len(ODD)][0] == "MIT" and by_id[len(ODD) + 1] == (None, ["MIT"]) and by_id[0] == (None, [])
 
 
+def test_long_licences_are_known_as_whole_texts(spark):
+    folder = Path(licences.__file__).with_name("licence_texts")
+    names = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+    whole = [(folder / f"{name}.txt").read_text() for name in names]
+    filled = whole[0].replace("[yyyy] [name of copyright owner]", "2021 Some One")
+    terms = whole[4][: whole[4].index("How to Apply These Terms")]
+    texts = [*(text.replace("\n", " \n ").upper() for text in whole), filled, terms, whole[0][:5000]]
+    found = {r.doc_id: r.licence for r in licences.find_licences(table(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == [*names, "Apache-2.0", "GPL-3.0-only", None]
+
+
 def test_toxicity_generalises_to_unseen_misspellings():
     rng = np.random.default_rng(4)
     toxic = (np.arange(400) % 2).astype(np.int64)

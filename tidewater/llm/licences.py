@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,22 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The texts in the folder `licence_texts`, whose files bear SPDX identifiers, in the forms in which they are passed on.
+
+    These are the whole text, the same with the year filled in, and the terms without the advice behind them.
+    """
+    found = []
+    for file in sorted(resources.files("tidewater.llm").joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+        forms = (text, re.sub(r"\[yyyy\]|<year>|19yy", "2000", text), terms[0] if terms else text)
+        found += [(file.name.removesuffix(".txt"), form) for form in dict.fromkeys(forms)]
+    return found
+
+
 #: Public licence texts and notices by their SPDX identifiers.
 KNOWN_LICENCES = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -67,6 +85,7 @@ governing permissions and limitations under the License."""),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    *long_texts(),
 )
 
 #: Spellings that mean the same, as in the SPDX matching guidelines.
