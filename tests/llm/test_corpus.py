@@ -126,6 +126,15 @@ def test_long_sentences_and_ends_of_passages_go(spark):
     assert found[5] == found[7] == "" and len(found[9].split()) < 30
 
 
+@pytest.mark.parametrize("every", [3, 4, 5])
+def test_leaks_are_found_with_every_few_words_changed(spark, every):
+    item = prose(33, 40).split()
+    changed = [w if k % every else "other" for k, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [prose(34), " ".join(changed)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+
+
 def test_leaks_are_found_despite_changed_words(spark):
     item = prose(30, 30).split()
     changed = [w if k % 8 != 5 else "other" for k, w in enumerate(item)]

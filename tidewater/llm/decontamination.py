@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Word positions that count in a window; the others may differ. Each mask misses other positions.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 2, 5, 7, 8))
+MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 2, 5, 7, 8), (0, 1, 2, 4, 5, 6))
 SPAN = 9
 SEEDS_AT_ONCE = 2_000_000
 """Benchmark seeds that are broadcast together (tens of megabytes); a larger benchmark takes several passes."""
@@ -37,7 +37,7 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds a passage.
 
-    Windows of nine words match when the words under one of three masks do. Matches that lay the
+    Windows of nine words match when the words under one of four masks do. Matches that lay the
     document beside the item in the same way are put together; it holds a passage if `enough` words
     agree within them, or `share` of a shorter item. Returns the ids, `at` (the document's word where the item begins or would
     begin), `matching` (words that agree) and `item_words`: one row per pair, at its best position.
