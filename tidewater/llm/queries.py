@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import credentials, decontamination, language_model, licences, neighbours, packing, repeats, similarity, toxicity
+from tidewater.llm import (
+    alignment,
+    bpe,
+    credentials,
+    decontamination,
+    language_model,
+    licences,
+    neighbours,
+    packing,
+    repeats,
+    similarity,
+    toxicity,
+)
+from tidewater.plans.pipeline import scratch_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +100,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similarity.similar_documents(table(spark, folder, "documents"), size=3, share=0.9)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: the number of its tokens, and digests of its ids and decoded text."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("tokens"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("tokens", vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common these links are in the corpus."""
+    names = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = alignment.align_texts(table(spark, folder, "documents"), *names)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    written = scratch_folder(spark, "aligned")
+    found.withColumn("groups_sha256", digest).drop("groups").write.parquet(written)
+    return alignment.count_links(spark.read.parquet(written), alignment.cuts_of(*names).second.get_piece_size())
