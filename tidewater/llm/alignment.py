@@ -16,6 +16,9 @@ from tidewater.llm.packing import WORD_PATTERN
 from tidewater.llm.words import text_slices
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+SLICE_BYTES, BLOCK_SLICES = 250_000, 16
+"""Texts are aligned in slices of about this size; so many slices of a task form a block."""
+
 ALIGNED = f"doc_id bigint, block bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, groups string, links binary"
 
 
@@ -41,13 +44,13 @@ class TwoCuts:
         self.many = max(len(self.width_a), len(self.width_b))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.many)]
 
-    def cut(self, text: str) -> tuple[list[int], list[int]]:
+    def cut(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Both cuts' ids for a blank and the text; none where the text is empty or the pieces aren't its bytes."""
         b = self.second.encode(text) if text else []
         spaced = f" {text}"
         if not text or b"".join(map(self.bytes_b.__getitem__, b)) != spaced.encode():
-            return [], []
-        return self.first.encode_ordinary(spaced), b
+            return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.uint32)
+        return self.first.encode_to_numpy(spaced, disallowed_special=()), np.array(b, dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -83,8 +86,7 @@ def align_slice(cuts: TwoCuts, texts: list[str | None]) -> list[np.ndarray | lis
     """Columns n_a, n_b, n_groups, n_links, groups and links for some texts, worked out side by side."""
     both = [cuts.cut(t or "") for t in texts]
     sizes = np.array([(len(a), len(b)) for a, b in both]).reshape(-1, 2)
-    ids_a = np.fromiter((i for a, _ in both for i in a), dtype=np.int64, count=sizes[:, 0].sum())
-    ids_b = np.fromiter((i for _, b in both for i in b), dtype=np.int64, count=sizes[:, 1].sum())
+    ids_a, ids_b = (np.concatenate([pair[k] for pair in both]).astype(np.int64) for k in (0, 1))
     ends_a, ends_b = np.cumsum(cuts.width_a[ids_a]), np.cumsum(cuts.width_b[ids_b])
     a, b = len(ids_a), len(ids_b)
     text_a, text_b = (np.repeat(np.arange(len(texts)), sizes[:, k]) for k in (0, 1))
@@ -99,7 +101,8 @@ def align_slice(cuts: TwoCuts, texts: list[str | None]) -> list[np.ndarray | lis
     strings = [cuts.written[k] for k in written.tolist()]
     groups = ["".join(strings[s:e])[:-1] for s, e in zip(bounds, bounds[1:])]
 
-    ends = np.union1d(ends_a, ends_b)  # each stretch between two ends is one overlap
+    # each stretch between two ends is one overlap; only a group's last token of B ends where one of A does
+    ends = np.sort(np.concatenate((ends_a, ends_b[~last_b])), kind="stable")
     at_a = np.searchsorted(ends_a, ends)
     pair = ids_a[at_a] * len(cuts.width_b) + ids_b[np.searchsorted(ends_b, ends)]
     text = text_a[at_a]
@@ -127,17 +130,18 @@ def align_texts(
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts, block = cuts_of(vocabulary, pieces), TaskContext.get().partitionId() << 32
+        cuts, done = cuts_of(vocabulary, pieces), 0
         kinds = [*[pa.int64()] * 4, pa.string(), pa.binary()]
         for batch in batches:
-            for first, end, _, _ in text_slices(batch[1]):
+            for first, end, _, _ in text_slices(batch[1], SLICE_BYTES):
                 found = align_slice(cuts, batch[1].slice(first, end - first).to_pylist())
                 columns = [pa.array(c, k) for c, k in zip(found, kinds, strict=True)]
+                block = (TaskContext.get().partitionId() << 32) + done // BLOCK_SLICES
                 blocks = pa.array(np.full(end - first, block))
                 yield pa.RecordBatch.from_arrays(
                     [batch[0].slice(first, end - first), blocks, *columns], ["doc_id", "block", *COUNTS, "groups", "links"]
                 )
-                block += 1
+                done += 1
 
     rows = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"))
     return rows.mapInArrow(align, ALIGNED)
