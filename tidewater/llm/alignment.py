@@ -19,7 +19,7 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 SLICE_BYTES, BLOCK_SLICES = 250_000, 16
 """Texts are aligned in slices of about this size; so many slices of a task form a block."""
 
-ALIGNED = f"doc_id bigint, block bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, groups string, links binary"
+ALIGNED = f"doc_id bigint, block bigint, {', '.join(f'{c} bigint' for c in COUNTS)}, groups string, links binary, times binary"
 
 
 class TwoCuts:
@@ -83,7 +83,7 @@ def group_numbers(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
 
 
 def align_slice(cuts: TwoCuts, texts: list[str | None]) -> list[np.ndarray | list]:
-    """Columns n_a, n_b, n_groups, n_links, groups and links for some texts, worked out side by side."""
+    """The columns of `align_texts` from n_a on, for some texts side by side."""
     both = [cuts.cut(t or "") for t in texts]
     sizes = np.array([(len(a), len(b)) for a, b in both]).reshape(-1, 2)
     ids_a, ids_b = (np.concatenate([pair[k] for pair in both]).astype(np.int64) for k in (0, 1))
@@ -107,11 +107,13 @@ def align_slice(cuts: TwoCuts, texts: list[str | None]) -> list[np.ndarray | lis
     pair = ids_a[at_a] * len(cuts.width_b) + ids_b[np.searchsorted(ends_b, ends)]
     text = text_a[at_a]
     pair = pair[np.lexsort((pair, text))].astype("<u8")
+    new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (text[1:] != text[:-1]))[: len(pair)])
+    times = np.diff(new, append=len(pair)).astype("<u4")
+    bounds = np.searchsorted(text[new], np.arange(len(texts) + 1)).tolist()
+    links, times = ([x[s:e].tobytes() for s, e in zip(bounds, bounds[1:])] for x in (pair[new], times))
     n_links = np.bincount(text, minlength=len(texts))
-    bounds = np.concatenate(([0], np.cumsum(n_links))).tolist()
-    links = [pair[s:e].tobytes() for s, e in zip(bounds, bounds[1:])]
     n_groups = np.bincount(text_b[last_b], minlength=len(texts))
-    return [sizes[:, 0], sizes[:, 1], n_groups, n_links, groups, links]
+    return [sizes[:, 0], sizes[:, 1], n_groups, n_links, groups, links, times]
 
 
 def align_texts(
@@ -122,8 +124,8 @@ def align_texts(
     Cut A is that of the byte-level BPE vocabulary `vocabulary` over a blank and the text; cut B that of the
     sentencepiece model `pieces`, which adds the blank itself. Special tokens inside texts are plain text. Offsets at
     which both cuts end part the tokens into groups: `groups` lists them as `a1,a2|b1;a3|b2,b3`. Tokens that overlap
-    are linked: `links` holds a sorted 64-bit number for each such pair, and `block` tells which texts were aligned
-    together, for `count_links`.
+    are linked. For `count_links`, `links` holds a sorted 64-bit number for each different pair of linked ids, `times` a
+    32-bit one for how often the text has it, and `block` tells which texts were aligned together.
 
     Null and empty texts, and those whose characters the pieces don't give back exactly, have no tokens. Repeated rows
     are aligned each. Other columns are ignored. Both paths must exist on every machine.
@@ -131,7 +133,7 @@ def align_texts(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts, done = cuts_of(vocabulary, pieces), 0
-        kinds = [*[pa.int64()] * 4, pa.string(), pa.binary()]
+        kinds = [*[pa.int64()] * 4, pa.string(), pa.binary(), pa.binary()]
         for batch in batches:
             for first, end, _, _ in text_slices(batch[1], SLICE_BYTES):
                 found = align_slice(cuts, batch[1].slice(first, end - first).to_pylist())
@@ -139,7 +141,8 @@ def align_texts(
                 block = (TaskContext.get().partitionId() << 32) + done // BLOCK_SLICES
                 blocks = pa.array(np.full(end - first, block))
                 yield pa.RecordBatch.from_arrays(
-                    [batch[0].slice(first, end - first), blocks, *columns], ["doc_id", "block", *COUNTS, "groups", "links"]
+                    [batch[0].slice(first, end - first), blocks, *columns],
+                    ["doc_id", "block", *COUNTS, "groups", "links", "times"],
                 )
                 done += 1
 
@@ -147,28 +150,20 @@ def align_texts(
     return rows.mapInArrow(align, ALIGNED)
 
 
-def joined_links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows in one array, and the row of each."""
-    held = table.column("links").to_pylist()
-    rows = np.repeat(np.arange(len(held)), [len(x) // 8 for x in held])
-    return np.frombuffer(b"".join(held), dtype="<u8").astype(np.int64), rows
-
-
 def pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block its different pairs, each with the number of texts that hold it."""
     for batch in batches:
         blocks = np.asarray(batch.column("block"))
         for block in np.unique(blocks):
-            pair, row = joined_links(batch.filter(pa.array(blocks == block)))
-            new = np.append(True, (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))[: len(pair)]
-            pair, texts = np.unique(pair[new], return_counts=True)
+            held = batch.column("links").filter(pa.array(blocks == block)).to_pylist()
+            pair, texts = np.unique(np.frombuffer(b"".join(held), dtype="<u8").astype(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(pair), block)), pa.array(pair), pa.array(texts)], ["block", "pair", "texts"]
             )
 
 
 def count_links(aligned: DataFrame, second_size: int) -> DataFrame:
-    """Add to aligned texts how common their links are in all of them; `links` and `block` go.
+    """Add to aligned texts how common their links are in all of them; `links`, `times` and `block` go.
 
     A pair's count is the number of rows that hold it. `count_sum` adds up the counts of a row's links, and `n_best`
     tells how many of its links have the highest count that their A token reaches with any B token. `second_size` is
@@ -182,16 +177,18 @@ def count_links(aligned: DataFrame, second_size: int) -> DataFrame:
     counts = asked.groupBy("pair").agg(F.sum("texts").alias("count"))
     counts = counts.withColumn("best", F.col("count") == F.max("count").over(per_token))
     told = asked.select("block", "pair").join(counts, "pair")
-    kept = [f for f in aligned.schema.fields if f.name not in ("links", "block")]
+    kept = [f for f in aligned.schema.fields if f.name not in ("links", "times", "block")]
 
     def weigh(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known.column("pair").to_numpy())
         pairs, count, best = (known.column(c).to_numpy()[order] for c in ("pair", "count", "best"))
-        link, row = joined_links(texts)
-        at = np.searchsorted(pairs, link)
-        n_best = np.bincount(row[best[at].astype(bool)], minlength=len(texts))
-        sums = np.zeros(len(texts), dtype=np.int64)
-        np.add.at(sums, row, count[at])
+        held = texts.column("links").to_pylist()
+        row = np.repeat(np.arange(len(held)), [len(x) // 8 for x in held])
+        at = np.searchsorted(pairs, np.frombuffer(b"".join(held), dtype="<u8").astype(np.int64))
+        times = np.frombuffer(b"".join(texts.column("times").to_pylist()), dtype="<u4").astype(np.int64)
+        n_best, sums = np.zeros((2, len(texts)), dtype=np.int64)
+        np.add.at(n_best, row, times * best[at])
+        np.add.at(sums, row, times * count[at])
         out = texts.select([f.name for f in kept])
         return out.append_column("n_best", pa.array(n_best)).append_column("count_sum", pa.array(sums))
 
