@@ -20,7 +20,7 @@ from tidewater.io import read_table
 from tidewater.jobs.intake import judged_files
 from tidewater.operators import deliveries as dl
 from tidewater.operators import ledger as lg
-from tidewater.operators import maintenance, parsing
+from tidewater.operators import erasure, maintenance, parsing
 from tidewater.operators.contract import CUSTOMER, CUSTOMER_WITH_CONTACTS, Contract, Declared
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze, folders
@@ -237,6 +237,21 @@ def repair_bronze(lake: pl.Lake, files: DataFrame) -> DataFrame:
     return found.join(digests, NAME_KEYS)
 
 
+def erase_customers(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """Erase customers from all landed files and the customer table: what was cut from each landed file.
+
+    By default those 100 ids go that have the most rows in the table.
+    """
+    lake = new_lake(spark, "erase")
+    customers = read_table(spark, folder, "silver_customers")
+    seed(lake.table(CUSTOMER), customers)
+    pl.land(lake, current_files(spark, folder))
+    if ids is None:
+        most = customers.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(100)
+        ids = [row["customer_id"] for row in most.collect()]
+    return erasure.erase_customers(lake, ids)
+
+
 def widened_contract_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table rebuilt from all landed files after its contract gained columns.
 

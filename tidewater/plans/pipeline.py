@@ -328,23 +328,40 @@ def merge_upsert(
     else:
         touched, kept = None, target
     merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
-    order = parts + (cluster_by or [])
-    if order:
-        merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+    rewrite_partitions(table, merged, touched, parts + (cluster_by or []))
+    return source.count()
+
+
+def rewrite_partitions(table: ParquetTable, rows: DataFrame, touched: DataFrame | None, order: list[str]) -> None:
+    """Let the touched partitions (of an unpartitioned table: all of it) hold `rows` and nothing else.
+
+    `rows` may come from the table itself: they are written down first, and this copy outlives a broken swap.
+    """
+    spark, parts = table.spark, list(table.partition_by)
+    folder = scratch_folder(spark, "rewrite")
+    rows.write.parquet(os.path.join(folder, "rows"))
+    staged = spark.read.parquet(os.path.join(folder, "rows"))
+    emptied = None
     if parts:
-        folder = scratch_folder(table.spark, "merge")
-        merged.write.parquet(os.path.join(folder, "rows"))
         touched.write.parquet(os.path.join(folder, "touched"))
-        staged = table.spark.read.parquet(os.path.join(folder, "rows"))
-        touched = table.spark.read.parquet(os.path.join(folder, "touched"))
+        touched = spark.read.parquet(os.path.join(folder, "touched"))
         emptied = in_partitions(touched, staged.select(*parts).distinct(), parts, "left_anti").collect()
-        table.replace_partitions(staged)
-        for row in emptied:
-            table.clear_partition(**{c: row[c] for c in parts})
-        shutil.rmtree(folder, ignore_errors=True)
-    else:
-        table.replace_partitions(merged)
-    return source.count()
+    table.replace_partitions(staged.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged)
+    if emptied:
+        table.clear_partitions(emptied)
+    shutil.rmtree(folder, ignore_errors=True)
+
+
+def delete_rows(table: ParquetTable, condition: Column) -> None:
+    """Delete the rows for which the condition is true; only partitions that hold such rows are rewritten."""
+    parts = list(table.partition_by)
+    stored, touched = table.read(), None
+    if parts:
+        touched = stored.where(condition).select(*parts).distinct()
+        if touched.isEmpty():
+            return
+        stored = in_partitions(stored, touched, parts)
+    rewrite_partitions(table, stored.where(~F.coalesce(condition, F.lit(False))), touched, parts)
 
 
 def incremental_load(

@@ -10,14 +10,20 @@ insertInto). Partition columns are declared with their types, so a partition val
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import json
 import os
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.io import mounted
@@ -143,30 +149,48 @@ class ParquetTable:
         rows.select(*self.columns).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
-    def clear_partition(self, **values: str) -> None:
-        """Remove all rows of one partition (a partition that became empty)."""
-        spec = ", ".join(f"`{k}` = :{k}" for k in values)
-        types = {f.name: f.dataType.simpleString() for f in self.schema.fields}
-        data = ", ".join(f"CAST(NULL AS {types[c]}) AS `{c}`" for c in self.columns if c not in values)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {data} WHERE false",
-            args=values,
-        )
-        self.refresh()
+    def clear_partitions(self, emptied: list[Row]) -> int:
+        """Remove all rows of some partitions, given by their values, in one job whatever their number.
+
+        Dynamic overwrite leaves partitions that receive no rows as they are, so their files are deleted. Returns how
+        many partitions had any.
+        """
+        paths = []
+        for start in range(0, len(emptied), 500):
+            some = emptied[start : start + 500]
+            if len(self.partition_by) == 1:
+                column = F.col(self.partition_by[0])
+                values = [row[0] for row in some]
+                listed = column.isin([v for v in values if v is not None])
+                listed = listed | column.isNull() if None in values else listed
+            else:
+                same = [[F.col(c).eqNullSafe(F.lit(row[c])) for c in self.partition_by] for row in some]
+                listed = reduce(Column.__or__, [reduce(Column.__and__, each) for each in same])
+            paths += [mounted(unquote(path)) for path in self.read().where(listed).inputFiles()]
+
+        def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path in batch.column(0).to_pylist():
+                    with contextlib.suppress(FileNotFoundError):  # an earlier attempt has deleted it
+                        os.remove(path)
+                yield batch
+
+        if paths:
+            files = self.spark.createDataFrame([(path,) for path in paths], "path string")
+            files.mapInArrow(delete, "path string").count()
+            self.refresh()
+        return len({os.path.dirname(path) for path in paths})
 
 
 def replace_files(table: ParquetTable, rows: DataFrame, names: DataFrame, column: str = "file_name") -> int:
     """Replace the rows of every name in `names` by the given rows, idempotently.
 
-    Partitions that receive rows are rewritten in one dynamic overwrite; stored partitions
-    of names with no rows are cleared one by one. Returns the number of partitions cleared.
+    Partitions that receive rows are rewritten in one dynamic overwrite; stored partitions of names without rows are
+    cleared together. Only these names' partitions are looked at. Returns the number of partitions cleared.
     """
     table.replace_partitions(rows)
-    emptied = names.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti")
-    emptied = table.read().select(column).distinct().join(emptied, column, "left_semi").collect()
-    for row in emptied:
-        table.clear_partition(**{column: row[column]})
-    return len(emptied)
+    emptied = names.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti").collect()
+    return table.clear_partitions(emptied) if emptied else 0
 
 
 def seed(table: ParquetTable, rows: DataFrame) -> ParquetTable:
