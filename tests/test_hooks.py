@@ -1,6 +1,7 @@
 """Hooks of a pipeline: files of other formats, and outputs that break their contract."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,17 @@ def test_a_bare_carriage_return_is_part_of_a_value(spark):
     row = spark.createDataFrame([(text,)], "text string").select(csv_text.records_of(F.col("text")).alias("r"))
     row = row.select(F.transform("r", lambda x: F.transform(csv_text.tokens_of(x), csv_text.field_value)).alias("r")).first()
     assert row.r == [["a\rb", "c"], ["d\r\n", "e\rf"], ["g", "h\r"]]
+
+
+def test_text_outputs_are_converted_and_bad_values_reject_their_file(spark):
+    def as_text(records):
+        rows = typed_rows(records, CUSTOMER).withColumn("subscription_date", F.col("subscription_date").cast("string"))
+        spoilt = F.when(F.col("file_name") == "b.csv", F.lit("2024-02-30")).otherwise(F.col("subscription_date"))
+        return [rows.withColumn("subscription_date", spoilt).withColumn("note", F.lit("not declared"))]
+
+    files = spark.createDataFrame([("P", "a.csv", customers("a" * 15)), ("P", "b.csv", customers("b" * 15))], FILES)
+    lake = lake_runs.new_lake(spark, "converted")
+    report = pl.run(lake, pl.Pipeline("P", transform=as_text), files, raise_on_invalid=False)
+    assert report.rejected == [("b.csv", "bad_date in subscription_date")]
+    assert [(r.file_name, str(r.subscription_date)) for r in lake.table(CUSTOMER).reopen().read().collect()] == [("a.csv", "2024-01-02")]
+    assert not [n for run in os.scandir(pl.checkpoint_root(spark) + "/tidewater") if "run-" in run.name for n in os.listdir(run) if n.startswith("output-")]

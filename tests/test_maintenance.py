@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.jobs import lake_runs
 from tidewater.operators import maintenance
 from tidewater.operators.contract import CUSTOMER
-from tidewater.plans.pipeline import merge_upsert
+from tidewater.plans.pipeline import delete_rows, merge_upsert
 from tidewater.sources.tables import ParquetTable
 
 ROWS = [
@@ -149,3 +149,27 @@ def test_a_stored_table_keeps_its_schema_and_shows_new_partitions(spark, tmp_pat
     wider = spark.createDataFrame([], "n long, more string, file_name string").schema
     with pytest.raises(ValueError, match="more string"):
         ParquetTable(spark, table.location, wider, ("file_name",)).create()
+
+
+@pytest.mark.parametrize("parts", [(), ("a",), ("a", "b")])
+def test_merge_delete_and_compact_work_on_any_layout(spark, tmp_path, parts):
+    fields = "k int, v string, a string, b int"
+    schema = spark.createDataFrame([], fields).schema
+    table = ParquetTable(spark, str(tmp_path / "t"), schema, parts).create()
+    rows = {k: (k, f"v{k}", None if k % 7 == 0 else f"a'{k % 3}", k % 2) for k in range(40)}
+    table.replace_partitions(spark.createDataFrame(list(rows.values()), schema).repartition(4))
+    changed = {k: (k, "new", "moved", 5) for k in range(35, 45)}
+    assert merge_upsert(table, spark.createDataFrame(list(changed.values()), schema), ["k"]) == 10
+    rows |= changed
+
+    def stored():
+        return {r.k: (r.k, r.v, r.a, r.b) for r in table.reopen().read().collect()}
+
+    assert stored() == rows
+    delete_rows(table, F.col("a").isNull() | (F.col("k") > 42))
+    rows = {k: r for k, r in rows.items() if r[2] is not None and k <= 42}
+    assert stored() == rows
+    table.replace_partitions(spark.createDataFrame(list(rows.values()), schema).repartition(3))
+    assert maintenance.compact(table) > 0
+    assert stored() == rows
+    assert maintenance.maintain(table) == (0, 0)

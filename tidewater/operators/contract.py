@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, _parse_datatype_string
 
 LINEAGE_COLUMN = "file_name"
+UNCONVERTED = "_unconverted"
+"""Column with the reason why a hook's row can't take its declared types."""
+AS_TEXT = "_text_"
+"""Prefix of a second column that holds a column's values as text."""
 LINEAGE_DESCRIPTION = "Name of the source file that delivered the row."
 
 # Rule names, in the order in which a file is judged: the first one that fails is its reason.
@@ -127,7 +131,8 @@ class Contract:
 
     def broken_files(self, rows: DataFrame) -> DataFrame:
         """Files whose rows break a rule of a declared column: file_name and reason, the first rule by name."""
-        broken = F.coalesce(*[c.broken_rule(F.col(c.name)) for c in self.columns])
+        rules = [c.broken_rule(F.col(c.name)) for c in self.columns]
+        broken = F.coalesce(*([F.col(UNCONVERTED)] if UNCONVERTED in rows.columns else []), *rules)
         return rows.select(LINEAGE_COLUMN, broken.alias("reason")).where("reason is not null").groupBy(LINEAGE_COLUMN).agg(F.min("reason").alias("reason"))
 
     def column(self, name: str) -> Declared:
@@ -140,15 +145,32 @@ class Contract:
         return {c.source: c.name for c in self.columns}
 
     def select_declared(self, df: DataFrame) -> DataFrame:
-        """Keep the declared columns and the lineage column, in table order; drop the rest."""
+        """Keep the declared columns and the lineage column, in table order; drop the rest.
+
+        Columns of other types, such as text, are converted to the declared ones. If there are any, a column
+        `_unconverted` names the rule and the column of a row's first value that doesn't convert.
+        """
         missing = [n for n in self.names if n not in df.columns]
         if missing:
             raise ValueError(f"frame lacks declared columns {missing}")
-        other = [c.name for c in self.columns if df.schema[c.name].dataType != c.spark_type]
-        if other:
-            raise TypeError(f"columns {other} don't have the types that {self.name} declares")
-        keep = self.names + ([LINEAGE_COLUMN] if LINEAGE_COLUMN in df.columns else [])
-        return df.select(*keep)
+        values, faults = [], []
+        for c in self.columns:
+            given = [F.col(c.name), *([F.col(AS_TEXT + c.name)] if AS_TEXT + c.name in df.columns else [])]
+            if df.schema[c.name].dataType == c.spark_type and len(given) == 1:
+                values.append(given[0])
+                continue
+            value = F.coalesce(*[self.typed(c, x, df) for x in given]).alias(c.name)
+            values.append(value)
+            fault = F.lit(f"{c.coerce_rule() or BAD_VALUE} in {c.name}")
+            faults.append(F.when(F.coalesce(*[x.cast("string") for x in given]).isNotNull() & value.isNull(), fault))
+        lineage = [LINEAGE_COLUMN] if LINEAGE_COLUMN in df.columns else []
+        return df.select(*values, *lineage, *([F.coalesce(*faults).alias(UNCONVERTED)] if faults else []))
+
+    @staticmethod
+    def typed(column: Declared, value: Column, df: DataFrame) -> Column:
+        """A value of any type as the column's type, null if it doesn't convert."""
+        is_text = isinstance(df.select(value).schema[0].dataType, StringType)
+        return column.coerce(value) if is_text else value.try_cast(column.spark_type)
 
 
 def _optional(name: str, source: str) -> Declared:

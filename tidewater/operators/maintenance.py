@@ -9,6 +9,7 @@ folder's name, starts with `_` or `.`; only such leftovers, older than the reten
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 import re
@@ -24,6 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tidewater.functions.times import ntz_from_micros, ntz_literal, utc_now
 from tidewater.io import mounted
+from tidewater.plans.pipeline import scratch_folder
 from tidewater.sources.tables import ParquetTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -47,14 +49,42 @@ def file_stats(table: ParquetTable) -> DataFrame:
     return files.select(*[value(c) for c in table.partition_by], "path", F.col("size_bytes").alias("size"))
 
 
+def move_files(moves: DataFrame) -> None:
+    """Rename files (source, target) in tasks; one that an earlier attempt has moved is passed over."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, target in zip(*(column.to_pylist() for column in batch.columns)):
+                if os.path.exists(source):
+                    os.makedirs(os.path.dirname(target), exist_ok=True)
+                    os.replace(source, target)
+            yield batch
+
+    moves.mapInArrow(move, moves.schema).count()
+
+
 def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape) -> None:
-    spark = table.spark
-    staging = os.path.join(os.path.dirname(table.location.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
+    """Rewrite partitions from a staged copy of their rows.
+
+    An overwrite deletes whole folders. Leftovers in them may belong to a write that isn't over, and only vacuum decides
+    on them, so they stand beside the table in the meantime.
+    """
+    spark, beside = table.spark, os.path.dirname(table.location.rstrip("/"))
+    staging, aside = (os.path.join(beside, f"_{label}-{uuid.uuid4().hex}") for label in ("staging", "aside"))
     rows.write.parquet(staging)
+    root = mounted(table.location).rstrip("/")
+    inside = F.substring("path", F.lit(len(root) + 1), F.length("path"))
+    left = list_files(table).where(F.col("leftover") & (~inside.rlike("^/[_.]") if table.partition_by else F.lit(True)))
+    left.select(F.col("path").alias("source"), F.concat(F.lit(f"{mounted(aside)}/files"), inside).alias("target")).write.parquet(f"{aside}/list")
+    moves = spark.read.parquet(f"{aside}/list")
+    move_files(moves)
     try:
         table.replace_partitions(shape(spark.read.parquet(staging)))
     except Exception as error:
         raise RuntimeError(f"rewriting {table.location} failed; its rows are kept in {staging}") from error
+    finally:
+        move_files(moves.select(F.col("target").alias("source"), F.col("source").alias("target")))
+        shutil.rmtree(mounted(aside), ignore_errors=True)
     shutil.rmtree(mounted(staging), ignore_errors=True)
 
 
@@ -81,7 +111,8 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     def shape(staged: DataFrame) -> DataFrame:
         slot = F.pmod(F.hash(*[c for c in table.columns if c not in parts]), F.col("_slots"))
-        return staged.repartitionById(tasks, F.pmod(F.hash(*parts) + slot, F.lit(tasks)).cast("int"))
+        start = F.hash(*parts) if parts else F.lit(0)  # the first task writes a file even without rows
+        return staged.repartitionById(tasks, F.pmod(start + slot, F.lit(tasks)).cast("int"))
 
     _staged_rewrite(table, rows, shape)
     return n
@@ -109,8 +140,6 @@ LISTED = StructType(
 LISTED_ARROW = pa.schema(
     [("path", pa.string()), ("size_bytes", pa.int64()), ("mtime_us", pa.int64()), ("leftover", pa.bool_())]
 )
-DELETED = StructType([StructField("path", StringType()), StructField("deleted", BooleanType())])
-DELETED_ARROW = pa.schema([("path", pa.string()), ("deleted", pa.bool_())])
 
 
 def is_leftover(root: str, path: str) -> bool:
@@ -163,43 +192,41 @@ def vacuum(
     retention_hours: float = 168.0,
     dry_run: bool = True,
     now: dt.datetime | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Leftover files older than the retention period; deleted unless `dry_run`.
 
-    A file that readers of the table see is never one of them. Returns the candidates (path, size_bytes, modified_at), written down before any
-    deletion so that the files reported are exactly the files removed.
+    A file that readers of the table see is never one of them. Returns the candidates (path, size_bytes, modified_at),
+    written to `folder` (by default a new one for working files) before any deletion, so that the files reported are
+    exactly the files removed.
     """
-    spark = table.spark
-    now = now or utc_now()
-    cutoff = now - dt.timedelta(hours=retention_hours)
+    cutoff = (now or utc_now()) - dt.timedelta(hours=retention_hours)
     candidates = list_files(table).where(F.col("leftover") & (F.col("modified_at") < ntz_literal(cutoff))).drop("leftover")
-    folder = os.path.join(os.path.dirname(table.location.rstrip("/")), f"_vacuum-{uuid.uuid4().hex}")
+    folder = folder or scratch_folder(table.spark, "vacuum")
     candidates.write.parquet(folder)
-    chosen = spark.read.parquet(folder)
+    chosen = table.spark.read.parquet(folder)
     if not dry_run:
 
         def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import os as _os
-
             for batch in batches:
-                paths = batch.column(0).to_pylist()
-                done = []
-                for p in paths:
-                    try:
-                        _os.remove(p)
-                        done.append(True)
-                    except FileNotFoundError:
-                        done.append(False)
-                yield pa.RecordBatch.from_pydict({"path": paths, "deleted": done}, schema=DELETED_ARROW)
-
-        chosen.select("path").mapInArrow(delete, DELETED).count()
+                for path in batch.column(0).to_pylist():
+                    with contextlib.suppress(FileNotFoundError):  # an earlier attempt has deleted it
+                        os.remove(path)
+                yield batch
+
+        chosen.select("path").mapInArrow(delete, "path string").count()
     return chosen
 
 
-def maintain(table: ParquetTable, retention_hours: float = 168.0) -> None:
-    """Vacuum, then compact: the maintenance a pipeline run applies before loading."""
-    vacuum(table, retention_hours=retention_hours, dry_run=False)
-    compact(table)
+def maintain(table: ParquetTable, retention_hours: float = 168.0, now: dt.datetime | None = None) -> tuple[int, int]:
+    """Vacuum, then compact: the maintenance a pipeline run applies before loading.
+
+    Returns the numbers of files deleted and of partitions rewritten; a second run finds nothing to do.
+    """
+    folder = scratch_folder(table.spark, "vacuum")
+    deleted = vacuum(table, retention_hours, dry_run=False, now=now, folder=folder).count()
+    shutil.rmtree(mounted(folder), ignore_errors=True)
+    return deleted, compact(table)
 
 
 def partition_layout(table: ParquetTable) -> DataFrame:

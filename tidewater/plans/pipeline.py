@@ -37,7 +37,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 from tidewater.functions.times import utc_now_column
 from tidewater.operators import ledger as lg
 from tidewater.operators import parsing
-from tidewater.operators.contract import CUSTOMER, LINEAGE_COLUMN, Contract
+from tidewater.operators.contract import AS_TEXT, CUSTOMER, LINEAGE_COLUMN, UNCONVERTED, Contract
+from tidewater.io import mounted
 from tidewater.sources import bronze
 from tidewater.sources.tables import ParquetTable, replace_files
 
@@ -150,8 +151,11 @@ class Pipeline:
     the valid files into one frame per output contract, each keeping the lineage column.
     For other formats than CSV, `read_file` gets each file's name and bytes on an executor and returns
     the rows of every output as dictionaries; an exception rejects that file alone. What either hook
-    returns is checked against the output's contract before any table is written.
+    returns is converted to the output's declared types (text too) and checked against its contract
+    before any table is written; a value that doesn't convert rejects its file alone.
     `extract` fetches the source's current files as (pipeline_name, file_name, content).
+    CSV files whose landed copy exceeds `large_file_bytes` are read and judged piece by piece, so a file may be far
+    larger than a task's memory; `read_file` gets every file whole.
     """
 
     name: str
@@ -160,6 +164,7 @@ class Pipeline:
     transform: Transform | None = None
     read_file: FileReader | None = None
     extract: Callable[[SparkSession], DataFrame] | None = None
+    large_file_bytes: int = 32 << 20
 
     def frames(self, recs: DataFrame) -> list[DataFrame]:
         fn = self.transform or default_transform(self.contract)
@@ -200,29 +205,54 @@ def init_tables(lake: Lake, pipeline: Pipeline) -> None:
         lake.table(c).create(exists_ok=True)
 
 
-def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> DataFrame:
-    """Read, parse and judge the pending files once; write verdicts and valid records to `folder`.
-
-    One row per record of a valid file, and one row without a record for every other file (and
-    for a valid file with no records), each carrying the file's verdict.
-    """
-    files = bronze.read_objects(pending)
-    judged = parsing.with_checks(parsing.parse_files(files, pipeline.contract), pipeline.contract)
+def judged_records(files: DataFrame, contract: Contract, *others: str) -> DataFrame:
+    """The records of files (or pieces of files) that are read: one row for each one of a valid file, one for any other."""
+    judged = parsing.with_checks(parsing.parse_files(files, contract), contract)
     judged = judged.withColumns(
         {"valid": F.col("valid") & F.col("error").isNull(), "reason": F.coalesce(unreadable(), "reason")}
     )
     positions = [c for c in judged.columns if c.startswith("_pos_")]
-    staged = judged.select(
+    return judged.select(
         *KEYS,
         "file_version",
         "valid",
         "reason",
         "header",
         *positions,
+        *others,
         F.posexplode_outer(F.when(F.col("valid"), F.col("rows"))).alias("_pos", "tokens"),
     ).withColumn("record_no", (F.col("_pos") + 1).cast("bigint")).drop("_pos")
-    staged.write.mode("overwrite").parquet(folder)
-    return lake.spark.read.parquet(folder)
+
+
+def stage(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> DataFrame:
+    """Read, parse and judge the pending files once; write verdicts and valid records to `folder`.
+
+    One row per record of a valid file, and one row without a record for every other file (and
+    for a valid file with no records), each carrying the file's verdict.
+    """
+    large = F.col("size_bytes") > pipeline.large_file_bytes
+    judged_records(bronze.read_objects(pending.where(~large)), pipeline.contract).write.parquet(f"{folder}/whole")
+    staged = lake.spark.read.parquet(f"{folder}/whole")
+    if pending.where(large).isEmpty():
+        return staged
+    return staged.unionByName(stage_in_pieces(pipeline, pending.where(large), f"{folder}/pieces"))
+
+
+def stage_in_pieces(pipeline: Pipeline, pending: DataFrame, folder: str) -> DataFrame:
+    """The same rows as `stage` gives, for files that don't fit in a task's memory.
+
+    One task unpacks a file and hands on pieces of whole records, each under the file's header. All tasks share the
+    pieces, judging each as a file of its own. The file's reason is the first one by order of the rules in any piece.
+    """
+    tasks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = bronze.read_pieces(pending).repartition(tasks, "object_path", "records_before")
+    judged_records(pieces, pipeline.contract, "records_before").write.parquet(folder)
+    rows = pending.sparkSession.read.parquet(folder)
+    order = F.array_position(F.array(*map(F.lit, parsing.RULE_ORDER)), F.col("reason"))  # 0: the file can't be read
+    first = F.min(F.when(F.col("reason").isNotNull(), F.struct(order, "reason")))
+    verdicts = rows.groupBy(*KEYS).agg(first["reason"].alias("reason"))
+    joined = rows.drop("valid", "reason").join(verdicts, KEYS).withColumn("valid", F.col("reason").isNull())
+    return joined.withColumn("record_no", F.col("records_before") + F.col("record_no")).drop("records_before")
 
 
 def unreadable() -> Column:
@@ -236,16 +266,26 @@ def stage_with_reader(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder
     One row per file: its verdict, and an array of rows for every output.
     """
     read_file, count = pipeline.read_file, len(pipeline.outputs)
-    rows = [ArrayType(StructType([StructField(c.name, c.spark_type) for c in o.columns])) for o in pipeline.outputs]
+    rows, spare = [], []  # a typed column has a second one, for values that the reader gives as text
+    for output in pipeline.outputs:
+        typed = [c.name for c in output.columns if c.dtype != "string"]
+        fields = [StructField(c.name, c.spark_type) for c in output.columns]
+        rows.append(ArrayType(StructType([*fields, *(StructField(AS_TEXT + name, StringType()) for name in typed)])))
+        spare.append(typed)
     kinds = [to_arrow_type(kind) for kind in rows]
 
+    def divided(row: dict, typed: list[str]) -> dict:
+        text = {name: row[name] for name in typed if isinstance(row.get(name), str)}
+        return row | dict.fromkeys(text) | {AS_TEXT + name: value for name, value in text.items()} if text else row
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, file in enumerate(batch.select(["file_name", "content", "reason"]).to_pylist()):
                 reason, found = file["reason"], [None] * count
                 if reason is None:
                     try:
-                        answers = [list(rows) for rows in read_file(file["file_name"], file["content"])]
+                        given = read_file(file["file_name"], file["content"])
+                        answers = [[divided(row, typed) for row in rows] for rows, typed in zip(given, spare, strict=True)]
                         found = [pa.array([rows], kind) for rows, kind in zip(answers, kinds, strict=True)]
                     except Exception as error:  # whatever a reader raises concerns this file alone
                         reason = f"unparsable: {type(error).__name__}: {error}"[:500]
@@ -279,7 +319,7 @@ def check_outputs(
     judged.drop("broken").write.parquet(os.path.join(folder, "judged"))
     verdicts = spark.read.parquet(os.path.join(folder, "judged"))
     sound = verdicts.where("valid").select(LINEAGE_COLUMN)
-    return [frame.join(sound, LINEAGE_COLUMN, "left_semi") for frame in held], verdicts
+    return [frame.drop(UNCONVERTED).join(sound, LINEAGE_COLUMN, "left_semi") for frame in held], verdicts
 
 
 def in_partitions(rows: DataFrame, partitions: DataFrame, parts: list[str], how: str = "left_semi") -> DataFrame:
@@ -381,7 +421,7 @@ def incremental_load(
     with _step("pending list"):
         files = lg.regular_files(lake.listing(pipeline.name))
         candidates = files if force else lg.pending(files, lake.ledger().read(), pipeline.name)
-        candidates.select(*KEYS, "object_path", "file_version").write.parquet(os.path.join(folder, "pending"))
+        candidates.select(*KEYS, "object_path", "file_version", "size_bytes").write.parquet(os.path.join(folder, "pending"))
         pending = spark.read.parquet(os.path.join(folder, "pending"))
         report.pending = pending.count()
     if report.pending == 0:
@@ -426,6 +466,9 @@ def incremental_load(
                 lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"], keys_unique=True
             )
 
+    for name in os.listdir(mounted(folder)):  # a finished load keeps its verdicts, but no copy of its rows
+        if name == "staged" or name.startswith("output-"):
+            shutil.rmtree(os.path.join(mounted(folder), name), ignore_errors=True)
     if report.rejected and raise_on_invalid:
         raise RejectedFiles([report])
     return report

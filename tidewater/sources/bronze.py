@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import gzip
 import os
+import shutil
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -22,12 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from tidewater.functions import csv_bytes
 from tidewater.functions.times import micros_of, ntz_from_instant
 from tidewater.io import mounted
 
 # Contents handed back to Spark are cut into Arrow batches of about this many bytes, so a task
 # holds a bounded slice of its files at a time whatever the number of files it reads.
 OUTPUT_BATCH_BYTES = 64 << 20
+# Files too large to hold are unpacked in pieces of about this many bytes.
+PIECE_BYTES = 4 << 20
 
 SAFE = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._-")
 PREFIX = "f-"
@@ -118,7 +123,6 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os as _os
-        import uuid
 
         for batch in batches:
             out = {k: [] for k in ("pipeline_name", "file_name", "object_path", "status", "n_bytes")}
@@ -231,3 +235,78 @@ def read_objects(objects: DataFrame, parallelism: int | None = None) -> DataFram
                 yield emit(batch, start, datas, errors)
 
     return spread.mapInArrow(read_batches, schema)
+
+
+def read_pieces(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Landed CSV files in pieces of whole records, each under the file's header, keeping the other columns.
+
+    Adds content, error and records_before (data records in earlier pieces). A file is unpacked by one task that holds
+    about one piece at a time. A file that can't be unpacked, or whose quote isn't closed, ends with a piece that has
+    an error instead of content. An empty file is one empty piece.
+    """
+    schema = StructType([*objects.schema.fields, *CONTENT_SCHEMA.fields[1:], StructField("records_before", LongType())])
+    tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pieces_of(path: str) -> Iterator[tuple[bytes | None, str | None, int]]:
+        header, before = None, 0
+        try:
+            with gzip.open(path, "rb") as held:
+                for piece in csv_bytes.whole_records(iter(lambda: held.read(piece_bytes), b"")):
+                    many = sum(1 for _ in csv_bytes.records(piece))
+                    if header is None:
+                        header = next(csv_bytes.records(piece))
+                        yield piece, None, before
+                        before = many - 1
+                    else:
+                        yield header + piece, None, before
+                        before += many
+            if header is None:
+                yield b"", None, 0
+        except (OSError, EOFError, zlib.error, ValueError) as error:
+            yield None, f"{type(error).__name__}: {error}", before
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, path in enumerate(batch.column("object_path").to_pylist()):
+                for content, error, before in pieces_of(path):
+                    added = [pa.array([content], pa.binary()), pa.array([error], pa.string()), pa.array([before], pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns, *added], schema.names)
+
+    return objects.repartition(tasks, "object_path").mapInArrow(read, schema)
+
+
+def land_paths(files: DataFrame, root: str) -> None:
+    """Land files given by their path at the source (pipeline_name, file_name, source_path), block by block.
+
+    For files of any size. A copy with the same bytes is left alone; the landed file takes the source's modification time.
+    """
+    root_path = mounted(root)
+
+    def same(source: str, landed: str) -> bool:
+        try:
+            with open(source, "rb") as new, gzip.open(landed, "rb") as old:
+                while block := new.read(PIECE_BYTES):
+                    if old.read(len(block)) != block:
+                        return False
+                return not old.read(1)
+        except (OSError, EOFError, zlib.error):  # missing or damaged
+            return False
+
+    def land_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pipeline, name, source in zip(*(column.to_pylist() for column in batch.columns)):
+                path = os.path.join(folder_of(root_path, pipeline), object_name(name))
+                if same(source, path):
+                    continue
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                unfinished = os.path.join(os.path.dirname(path), f".tmp-{uuid.uuid4().hex}")
+                with open(source, "rb") as held, open(unfinished, "wb") as new:
+                    with gzip.GzipFile("", "wb", compresslevel=6, fileobj=new, mtime=0) as packed:
+                        shutil.copyfileobj(held, packed, PIECE_BYTES)
+                stamp = os.stat(source).st_mtime_ns
+                os.utime(unfinished, ns=(stamp, stamp))
+                os.replace(unfinished, path)
+            yield batch
+
+    rows = files.select("pipeline_name", "file_name", "source_path")
+    rows.repartition("source_path").mapInArrow(land_each, rows.schema).count()
