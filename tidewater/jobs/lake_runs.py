@@ -24,7 +24,7 @@ from tidewater.operators import erasure, maintenance, parsing
 from tidewater.operators.contract import CUSTOMER, CUSTOMER_WITH_CONTACTS, Contract, Declared
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze, folders
-from tidewater.sources.tables import replace_files, seed
+from tidewater.sources.tables import ParquetTable, replace_files, seed
 
 log = logging.getLogger(__name__)
 
@@ -237,6 +237,15 @@ def repair_bronze(lake: pl.Lake, files: DataFrame) -> DataFrame:
     return found.join(digests, NAME_KEYS)
 
 
+def multi_column_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """lineitem clustered by order and part alike: how many files a filter on one value of either column reads."""
+    rows = read_table(spark, folder, "lineitem")
+    table = seed(ParquetTable(spark, pl.scratch_folder(spark, "clustered"), rows.schema, ()), rows)
+    maintenance.cluster(table, ["l_orderkey", "l_partkey"], files=100)
+    found = [maintenance.files_read(table, c).select(F.lit(c).alias("column_name"), "*") for c in ("l_orderkey", "l_partkey")]
+    return found[0].union(found[1])
+
+
 def erase_customers(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
     """Erase customers from all landed files and the customer table: what was cut from each landed file.
 

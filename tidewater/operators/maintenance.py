@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import math
 import os
 import re
 import shutil
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tidewater.functions.times import ntz_from_micros, ntz_literal, utc_now
 from tidewater.io import mounted
@@ -118,15 +120,82 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     return n
 
 
-def cluster(table: ParquetTable, by: list[str]) -> None:
-    """Rewrite the table sorted by `by` within each partition, in files of disjoint key ranges."""
+def cluster(table: ParquetTable, by: list[str], files: int | None = None) -> None:
+    """Rewrite the table clustered by `by` within each partition, so that filters skip most files.
+
+    By one column the files have disjoint ranges. By several, rows are ordered along a space-filling curve, which keeps
+    every column's range within a file narrow: a filter on any one of them skips files. `files` sets how many files an
+    unpartitioned table gets; by default the number follows from its size.
+    """
     parts = list(table.partition_by)
-    order = parts + by
+    if files is None and not parts:
+        size = file_stats(table).agg(F.sum("size")).first()[0] or 0
+        files = max(1, math.ceil(size / TARGET_FILE_BYTES))
+    rows = table.read()
+    key = [F.col(c) for c in by]
+    if len(by) > 1:
+        bits = max(4, math.ceil(math.log2(64 * (files or 64)) / len(by)))
+        key = [curve_position(rank_columns(rows, by, bits), bits)]
+    order = [*map(F.col, parts), *key]
 
     def shape(staged: DataFrame) -> DataFrame:
-        return staged.repartitionByRange(*order).sortWithinPartitions(*order)
+        spread = staged.repartitionByRange(files, *order) if files else staged.repartitionByRange(*order)
+        return spread.sortWithinPartitions(*order)
+
+    _staged_rewrite(table, rows, shape)
+
+
+def sortable_number(rows: DataFrame, column: str) -> Column:
+    """A number that orders a column's values; of texts it takes the first seven bytes."""
+    kind = rows.schema[column].dataType
+    if isinstance(kind, StringType):
+        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
+    if isinstance(kind, DateType):
+        return F.unix_date(column).cast("double")
+    return F.col(column).cast("timestamp" if isinstance(kind, TimestampNTZType) else kind).cast("double")
+
 
-    _staged_rewrite(table, table.read(), shape)
+def values_up_to(value: Column, bounds: list[float], inclusive: bool = True) -> Column:
+    """How many of the ascending bounds are at most (or below) the value, by binary search; 0 for null."""
+    held = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<double>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))] or [F.lit(0)])
+
+    def advance(found: Column, step: Column) -> Column:
+        bound = F.get(held, found + step - 1)
+        return found + F.when(bound <= value if inclusive else bound < value, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def rank_columns(rows: DataFrame, columns: list[str], bits: int) -> list[Column]:
+    """Each column's approximate rank in as many steps as the bits can count, from one pass over the rows."""
+    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
+    numbers = [sortable_number(rows, c) for c in columns]
+    cuts = rows.agg(*[F.percentile_approx(n, shares, max(10_000, 4 << bits)).alias(f"_{k}") for k, n in enumerate(numbers)]).first()
+    return [values_up_to(n, sorted(found or [])) for n, found in zip(numbers, cuts)]
+
+
+def curve_position(ranks: list[Column], bits: int) -> Column:
+    """The ranks' bits interleaved, highest first: near positions are near in every column."""
+    many = len(ranks)
+    single = [
+        F.shiftleft(F.shiftright(rank.cast("bigint"), bit).bitwiseAND(F.lit(1)), bit * many + k)
+        for k, rank in enumerate(ranks)
+        for bit in range(bits)
+    ]
+    return reduce(Column.__add__, single)
+
+
+def files_read(table: ParquetTable, column: str) -> DataFrame:
+    """For each value of a column: its rows, the table's data files, and those whose range of values holds it."""
+    rows = table.read()
+    number = F.col(column).cast("double")
+    ranges = rows.groupBy(F.col("_metadata.file_path")).agg(F.min(number).alias("low"), F.max(number).alias("high")).collect()
+    lows, highs = (sorted(r[c] for r in ranges if r[c] is not None) for c in ("low", "high"))
+    found = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    value = F.col("value").cast("double")
+    read = values_up_to(value, lows) - values_up_to(value, highs, inclusive=False)
+    return found.select("value", "rows", F.lit(len(ranges)).cast("bigint").alias("files"), read.cast("bigint").alias("files_read"))
 
 
 LISTED = StructType(
