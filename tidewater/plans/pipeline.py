@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,6 +157,8 @@ class Pipeline:
     `extract` fetches the source's current files as (pipeline_name, file_name, content).
     CSV files whose landed copy exceeds `large_file_bytes` are read and judged piece by piece, so a file may be far
     larger than a task's memory; `read_file` gets every file whole.
+    `write` gets the lake and each output's rows with their file's version, in place of replacing the
+    file's rows in the output's table; it must give the same result when it is repeated.
     """
 
     name: str
@@ -165,6 +168,7 @@ class Pipeline:
     read_file: FileReader | None = None
     extract: Callable[[SparkSession], DataFrame] | None = None
     large_file_bytes: int = 32 << 20
+    write: Callable[[Lake, DataFrame], None] | None = None
 
     def frames(self, recs: DataFrame) -> list[DataFrame]:
         fn = self.transform or default_transform(self.contract)
@@ -201,7 +205,7 @@ class RejectedFiles(Exception):
 def init_tables(lake: Lake, pipeline: Pipeline) -> None:
     """Create the ledger and the pipeline's tables if absent (existing data is kept)."""
     lake.ledger().create(exists_ok=True)
-    for c in pipeline.outputs:
+    for c in pipeline.outputs if pipeline.write is None else ():
         lake.table(c).create(exists_ok=True)
 
 
@@ -342,7 +346,8 @@ def merge_upsert(
 
     Only partitions that receive source rows or hold a matched row are rewritten, so a match
     whose partition value changes leaves its old partition without the row (a partition left
-    empty is cleared). Returns the number of source rows.
+    empty is cleared). Of a table without partitions only the files that hold a matched row are
+    rewritten. Returns the number of source rows.
     """
     if not keys_unique and source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError(f"merge source repeats a key of {keys}")
@@ -361,17 +366,37 @@ def merge_upsert(
         table.replace_partitions(merged.repartitionByRange(*order).sortWithinPartitions(*order))
         shutil.rmtree(folder, ignore_errors=True)
         return source.count()
-    if parts:
-        moved_from = target.join(source.select(*keys), keys, "left_semi").select(*parts)
-        touched = source.select(*parts).unionByName(moved_from).distinct()
-        kept = in_partitions(target, touched, parts)
-    else:
-        touched, kept = None, target
+    if not parts:
+        return merge_into_files(table, source, keys)
+    moved_from = target.join(source.select(*keys), keys, "left_semi").select(*parts)
+    touched = source.select(*parts).unionByName(moved_from).distinct()
+    kept = in_partitions(target, touched, parts)
     merged = kept.join(source.select(*keys), keys, "left_anti").unionByName(source)
     rewrite_partitions(table, merged, touched, parts + (cluster_by or []))
     return source.count()
 
 
+def merge_into_files(table: ParquetTable, source: DataFrame, keys: list[str]) -> int:
+    """Merge into a table without partitions: files that hold a matched row give way to new ones.
+
+    The new rows are written down first; this copy outlives a broken swap.
+    """
+    spark, folder = table.spark, scratch_folder(table.spark, "merge")
+    source.write.parquet(f"{folder}/source")
+    source = spark.read.parquet(f"{folder}/source")
+    named = table.read().select(*keys, F.col("_metadata.file_path").alias("path"))
+    touched = [r["path"] for r in named.join(source.select(*keys), keys, "left_semi").select("path").distinct().collect()]
+    merged = source
+    if touched:
+        held = spark.read.schema(table.schema).parquet(*map(unquote, touched)).select(*table.columns)
+        merged = held.join(source.select(*keys), keys, "left_anti").unionByName(source)
+    merged.write.parquet(f"{folder}/rows")
+    table.swap_files([mounted(unquote(path)) for path in touched], spark.read.parquet(f"{folder}/rows"))
+    count = source.count()
+    shutil.rmtree(mounted(folder), ignore_errors=True)
+    return count
+
+
 def rewrite_partitions(table: ParquetTable, rows: DataFrame, touched: DataFrame | None, order: list[str]) -> None:
     """Let the touched partitions (of an unpartitioned table: all of it) hold `rows` and nothing else.
 
@@ -451,8 +476,11 @@ def incremental_load(
 
     if report.loaded:
         for contract, frame in zip(pipeline.outputs, frames, strict=True):
-            table = lake.table(contract)
             with _step(f"write {contract.name}"):
+                if pipeline.write is not None:
+                    pipeline.write(lake, frame.join(loaded.select("file_name", "file_version"), "file_name"))
+                    continue
+                table = lake.table(contract)
                 report.cleared_partitions += replace_files(table, frame, loaded.select("file_name"))
         # The pending list holds each file name of the pipeline once, so every loaded file is one
         # partition.

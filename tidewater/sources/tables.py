@@ -149,6 +149,27 @@ class ParquetTable:
         rows.select(*self.columns).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
+    def delete_files(self, paths: list[str]) -> None:
+        """Delete data files of the table, in tasks."""
+
+        def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path in batch.column(0).to_pylist():
+                    with contextlib.suppress(FileNotFoundError):  # an earlier attempt has deleted it
+                        os.remove(path)
+                yield batch
+
+        if paths:
+            files = self.spark.createDataFrame([(path,) for path in paths], "path string")
+            files.mapInArrow(delete, "path string").count()
+            self.refresh()
+
+    def swap_files(self, old: list[str], rows: DataFrame) -> None:
+        """Let `rows`, which are stored elsewhere, take the place of some data files."""
+        self.delete_files(old)
+        rows.select(*self.columns).write.insertInto(self.name)
+        self.refresh()
+
     def clear_partitions(self, emptied: list[Row]) -> int:
         """Remove all rows of some partitions, given by their values, in one job whatever their number.
 
@@ -168,17 +189,7 @@ class ParquetTable:
                 listed = reduce(Column.__or__, [reduce(Column.__and__, each) for each in same])
             paths += [mounted(unquote(path)) for path in self.read().where(listed).inputFiles()]
 
-        def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for path in batch.column(0).to_pylist():
-                    with contextlib.suppress(FileNotFoundError):  # an earlier attempt has deleted it
-                        os.remove(path)
-                yield batch
-
-        if paths:
-            files = self.spark.createDataFrame([(path,) for path in paths], "path string")
-            files.mapInArrow(delete, "path string").count()
-            self.refresh()
+        self.delete_files(paths)
         return len({os.path.dirname(path) for path in paths})
 
 
