@@ -22,10 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without later copies of runs of lines; those of which nothing is left go."""
-    cut = repeats.remove_repeated_lines(docs)
-    left = cut.where((F.col("removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Documents without later copies of runs of lines; those of which only white space is left go.
+
+    A document that loses lines gets a new `n_chars`; all others, null texts included, stay as they are.
+    """
+    cut = repeats.remove_repeated_lines(docs, removed_column="_removed")
+    whole = F.col("_removed") == 0
+    left = cut.where(whole | F.col("text").rlike(r"[^\x09-\x0D\x20]"))
+    n_chars = F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
+    return left.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,21 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_keys(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Add `_key`, which tells texts apart: the id, or where rows with several texts may share one, a hash of both.
+
+    Such hashes are 2**62 or more, so these rows' copies give way to those of others. Rows without an id have no key.
+    """
+    number = F.col(id_column).cast("bigint")
+    shared = docs.where(number.isNotNull()).groupBy(number.alias("_shared")).count().where("count > 1").select("_shared")
+    many = shared.count()  # reads ids alone, and spares the texts a join where all differ
+    if not many:
+        return docs.withColumn("_key", number)
+    marked = docs.join(F.broadcast(shared) if many <= 1_000_000 else shared, number == F.col("_shared"), "left")
+    own = F.xxhash64(number, F.col(text_column).cast("string")).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return marked.withColumn("_key", F.when(F.col("_shared").isNull(), number).otherwise(own)).drop("_shared")
+
+
 def sentences(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[Words, np.ndarray]:
     """The words of a slice of texts, and the first word of each sentence, closed by the number of words.
 
@@ -112,12 +127,13 @@ def remove_repeated_sentences(
     `least_words` or more counts as several: it is cut into parts, which can go by themselves.
 
     Returns id, text, and `removed` (the number of words taken out) for every row. Null texts become
-    empty. Rows without an id stay whole. Rows that share an id count as one document. Other columns are
-    ignored. Ids must be whole numbers.
+    empty. Rows without an id stay whole. Of rows that share an id, those with equal texts count as one
+    document and the others as documents of their own. Other columns are ignored. Ids must be whole numbers.
     """
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    runs = sentence_runs(rows, several, least_words)
-    joined = rows.join(later_copies(runs), "id", "left").select("id", "text", F.col("cuts.a").alias("a"), F.col("cuts.b").alias("b"))
+    narrow = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    rows = with_keys(narrow, "id", "text")
+    cuts = later_copies(sentence_runs(rows.select(F.col("_key").alias("id"), "text"), several, least_words))
+    joined = rows.join(cuts.withColumnRenamed("id", "_key"), "_key", "left").select("id", "text", F.col("cuts.a").alias("a"), F.col("cuts.b").alias("b"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +160,7 @@ def remove_repeated_sentences(
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, least_words: int = 12, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, *, least_words: int = 12, id_column: str = "doc_id", text_column: str = "text", removed_column: str = "removed"
 ) -> DataFrame:
     """Documents without later copies of runs of lines that hold `least_words` words or more together.
 
@@ -153,8 +169,9 @@ def remove_repeated_lines(
     of all others go. So a line goes if any long enough run around it has an earlier copy, and of every line
     at least one copy stays.
 
-    All columns stay, and `removed` (lines taken out) is added. Null texts stay null, and rows without an id
-    stay whole; rows that share an id count as one document. Ids must be whole numbers.
+    All columns stay, and `removed_column` (lines taken out) is added or replaced. Null texts stay null, and rows
+    without an id stay whole. Of rows that share an id, those with equal texts count as one document and the others
+    as documents of their own. Ids must be whole numbers.
     """
     text = F.col(text_column).cast("string")
 
@@ -181,11 +198,13 @@ def remove_repeated_lines(
                 gone.append(np.flatnonzero(np.cumsum(marks)).astype("i4"))
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(gone, pa.list_(pa.int32()))], ["_cut_id", "_cut"])
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text")).dropna()
+    keyed = with_keys(docs, id_column, text_column)
+    rows = keyed.select(F.col("_key").alias("id"), text.alias("text")).dropna()
     cuts = later_copies(rows.mapInArrow(read, "id bigint, a int, b int, run bigint, again boolean"))
     gone = cuts.select("id", "cuts.a", "cuts.b").mapInArrow(merge, "_cut_id bigint, _cut array<int>")
-    joined = docs.join(gone, F.col(id_column).cast("bigint") == F.col("_cut_id"), "left")
-    return joined.withColumns({text_column: without(text, F.col("_cut")), "removed": F.coalesce(F.size("_cut"), F.lit(0))}).drop("_cut_id", "_cut")
+    joined = keyed.join(gone, F.col("_key") == F.col("_cut_id"), "left")
+    changed = {text_column: without(text, F.col("_cut")), removed_column: F.coalesce(F.size("_cut"), F.lit(0))}
+    return joined.withColumns(changed).drop("_cut_id", "_cut", "_key")
 
 
 def without(text: Column, lines: Column) -> Column:

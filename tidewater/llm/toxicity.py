@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -198,6 +199,20 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, counts: dict[int, int],
     return docs.join(F.broadcast(some), "id").select("id", "text", "toxic")  # twice per_class narrow rows
 
 
+def fit(taught: DataFrame, share: float) -> Model:
+    """Train on a sample (id, text, toxic) within one task; only the model comes to the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["id"], row["toxic"], row["text"] or "") for batch in batches for row in batch.to_pylist())
+        model = train([text for *_, text in rows], np.array([toxic for _, toxic, _ in rows], dtype=np.int64), share)
+        held = [[model.weight.tobytes()], [float(model.slope)], [float(model.shift)], [float(model.empty)]]
+        yield pa.RecordBatch.from_pydict(dict(zip(("weight", "slope", "shift", "empty"), held, strict=True)))
+
+    found = taught.repartition(1).mapInArrow(learn, "weight binary, slope double, shift double, empty double").collect()
+    weight, *others = found[0]
+    return Model(np.frombuffer(weight), *others)
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, *, per_class: int = 1500, id_column: str = "doc_id", text_column: str = "text",
     score_column: str = "score",
@@ -205,7 +220,7 @@ def score_toxicity(
     """Documents with a score from 0 to 1, learned from labelled ones (`labels`: id and toxic, 0 or 1).
 
     The model sees whole texts and nothing else. It is fitted on a sample of about `per_class` documents
-    of each label on the driver, then applied in one pass without a shuffle. Rows with a null label don't
+    of each label in one task, then applied in one pass without a shuffle. Rows with a null label don't
     teach. A null text counts as empty, and texts without words share one low score. All rows and
     columns stay; a column named like the score is replaced.
     """
@@ -214,9 +229,9 @@ def score_toxicity(
         F.col("toxic").isin(0, 1) & F.col("id").isNotNull()
     )
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    taught = sample_labelled(rows, known, counts, per_class).toPandas().sort_values("id")
+    taught = sample_labelled(rows, known, counts, per_class)
     share = min(max(counts.get(1, 0) / max(sum(counts.values()), 1), 0.01), 0.99)
-    model = train(taught["text"].fillna("").tolist(), taught["toxic"].to_numpy(dtype=np.int64), share)
+    model = fit(taught, share)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
