@@ -177,6 +177,9 @@ def _optional(name: str, source: str) -> Declared:
     return Declared(name, source, description=f"{source} as delivered, if the file has it.", nullable=True, optional=True)
 
 
+PERSONAL = {"personal": True}
+"""Metadata of columns that tell who somebody is."""
+
 # The customer contract: a customer file must deliver these four headers; the id must be exactly
 # 15 characters long; the subscription date must be a real date.
 CUSTOMER = Contract(
@@ -190,9 +193,14 @@ CUSTOMER = Contract(
             "Id of 15 characters; several files, or rows of one file, may hold the same one.",
             min_length=15,
             max_length=15,
+            metadata=PERSONAL,
+        ),
+        Declared(
+            "first_name", "First Name", "string", "First name as delivered, neither trimmed nor changed in case.", metadata=PERSONAL
+        ),
+        Declared(
+            "last_name", "Last Name", "string", "Last name as delivered, neither trimmed nor changed in case.", metadata=PERSONAL
         ),
-        Declared("first_name", "First Name", "string", "First name as delivered, neither trimmed nor changed in case."),
-        Declared("last_name", "Last Name", "string", "Last name as delivered, neither trimmed nor changed in case."),
         Declared(
             "subscription_date",
             "Subscription Date",

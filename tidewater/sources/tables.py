@@ -86,6 +86,18 @@ class ParquetTable:
         folder, name = os.path.split(mounted(self.location).rstrip("/"))
         return os.path.join(folder, "_schemas", f"{name}.json")
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, location: str) -> "ParquetTable":
+        """Open a table of which only the location is known, under the columns and metadata it was created with."""
+        found = cls(spark, location, StructType(), ())
+        if not os.path.exists(found.schema_file):
+            raise FileNotFoundError(f"no table was created at {location}")
+        with open(found.schema_file, encoding="utf-8") as held:
+            about = json.load(held)
+        found.schema = StructType.fromJson(about)
+        found.partition_by, found.description = tuple(about.get("partition_by", ())), about.get("description", "")
+        return found.reopen()
+
     def stored_schema(self) -> StructType | None:
         """The schema the table was created with."""
         if not os.path.exists(self.schema_file):
@@ -100,7 +112,8 @@ class ParquetTable:
             os.makedirs(os.path.dirname(self.schema_file), exist_ok=True)
             unfinished = f"{self.schema_file}.{uuid.uuid4().hex}"
             with open(unfinished, "w", encoding="utf-8") as new:
-                json.dump(self.schema.jsonValue(), new)
+                about = {"partition_by": list(self.partition_by), "description": self.description}
+                json.dump(self.schema.jsonValue() | about, new)
             os.replace(unfinished, self.schema_file)
             return
         old, new = ({(f.name, f.dataType.simpleString(), f.nullable) for f in s.fields} for s in (stored, self.schema))
