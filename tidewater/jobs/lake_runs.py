@@ -21,7 +21,7 @@ from tidewater.jobs.intake import judged_files
 from tidewater.operators import deliveries as dl
 from tidewater.operators import ledger as lg
 from tidewater.operators import erasure, maintenance, parsing
-from tidewater.operators.contract import CUSTOMER, CUSTOMER_WITH_CONTACTS, Contract, Declared
+from tidewater.operators.contract import CUSTOMER, CUSTOMER_WITH_CONTACTS, Contract
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze, folders
 from tidewater.sources.tables import ParquetTable, replace_files, seed
@@ -312,23 +312,8 @@ def custom_extract(spark: SparkSession, folder: str, pipeline: str | None = None
     return files
 
 
-NAMES = Contract(
-    "names",
-    "Customer names.",
-    (
-        Declared("customer_id", "Customer Id", "string", "Customer id, provided by source."),
-        Declared("first_name", "First Name", "string", "Customer first name."),
-        Declared("last_name", "Last Name", "string", "Customer last name."),
-    ),
-)
-DATES = Contract(
-    "dates",
-    "Customer subscription dates.",
-    (
-        Declared("customer_id", "Customer Id", "string", "Customer id, provided by source."),
-        Declared("subscription_date", "Subscription Date", "date", "Date of subscription."),
-    ),
-)
+NAMES = Contract("names", "Customer names.", tuple(map(CUSTOMER.column, ("customer_id", "first_name", "last_name"))))
+DATES = Contract("dates", "Customer subscription dates.", tuple(map(CUSTOMER.column, ("customer_id", "subscription_date"))))
 
 
 def names_and_dates_tables(recs: DataFrame) -> list[DataFrame]:
