@@ -1,7 +1,7 @@
 """The corpus operators on small made-up rows, odd ones included, against plain versions."""
 
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -179,24 +179,17 @@ def test_toxicity_generalises_to_unseen_misspellings():
     assert scores[0] < 0.5 < scores[1] and 0 <= scores[2] < 0.5
 
 
-def plain_model(texts, order=3, least=2, discount=0.5):
+def plain_model(texts, order=3, strength=32.0):
     """A backoff model held in one dictionary: the probability of a word after other words."""
     seen = Counter()
     for words in texts:
         seen.update(tuple(words[k : k + size]) for size in range(1, order + 1) for k in range(len(words) - size + 1))
     total, distinct = sum(n for g, n in seen.items() if len(g) == 1), sum(len(g) == 1 for g in seen)
-    followers = defaultdict(list)
-    for g, n in seen.items():
-        if len(g) > 1 and n >= least:
-            followers[g[:-1]].append(g[-1])
 
     def probability(context, word):
         if not context:
             return (seen[word,] + 1) / (total + distinct + 1)
-        if word in followers[context]:
-            return (seen[*context, word] - discount) / seen[context]
-        left = 1 - sum((seen[*context, w] - discount) / seen[context] for w in followers[context])
-        return left / (1 - sum(probability(context[1:], w) for w in followers[context])) * probability(context[1:], word)
+        return (seen[*context, word] + strength * probability(context[1:], word)) / (seen[context] + strength)
 
     return probability, {g[0] for g in seen if len(g) == 1}
 

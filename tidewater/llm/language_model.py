@@ -1,4 +1,4 @@
-"""Log-probabilities of texts under a backoff n-gram model that is learned from the corpus itself."""
+"""Log-probabilities of texts under a backoff automaton whose n-grams are counted in the corpus itself."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,221 +18,230 @@ END = np.uint64(0x5BD1E995)
 """Stands for the end of a text among the word hashes."""
 
 BLOCK_BYTES = 8_000_000
-"""Texts are taken in blocks of about this size; a task holds one block and the counts of its n-grams."""
+"""Texts are taken in blocks of up to this size (or one longer text); a task holds one block and the counts of its n-grams."""
 
+STRETCH = 64
+"""Texts are walked in stretches of so many tokens, all of a block side by side."""
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a slice of texts, each text closed by the end token, and the texts' bounds."""
-    words = Words(data, offsets)
-    return np.insert(words.hash, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
+def coded(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-def ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each token, one array for each length; each token's place in its text; text sizes.
-
-    An n-gram of k words ends only at tokens whose place is k - 1 or more; elsewhere its hash means nothing.
-    """
-    words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for _, _, data, offsets in text_slices(texts):
-        found, bounds = tokens(data, offsets)
-        words.append(found)
-        sizes.append(np.diff(bounds))
-    word, size = np.concatenate(words), np.concatenate(sizes)
-    keys = [word]
-    for _ in range(1, order):
-        keys.append(np.concatenate((word[:1], mix(keys[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + word[1:]))))
-    return keys, np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size), size
-
-
-def packed(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones: sorted or small values compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(columns: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.ascontiguousarray(np.frombuffer(c.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel() for c in columns]
-
-
-_PLACE = [("part", pa.int64()), ("block", pa.int64()), ("size", pa.int32())]
-ASKED, TOLD = pa.schema([*_PLACE, *((c, pa.binary()) for c in ("keys", "one", "two"))]), pa.schema([*_PLACE, ("told", pa.binary())])
-ASKED_SQL, TOLD_SQL = "part bigint, block bigint, size int, keys binary, one binary, two binary", "part bigint, block bigint, size int, told binary"
-"""Blocks ask about sorted keys. They are told one value for each, in the same order, so that no key travels back."""
-
-
-def as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
-
-
-def asking(parts: int, block: int, size: int, keys: np.ndarray, *values: np.ndarray) -> list[tuple]:
-    """Sorted keys of a block and their two values, cut into a row for each part of the key space."""
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    some = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-    return [(k, block, size, packed(keys[s]), *(packed(v[s]) for v in values)) for k, s in some]
-
-
-def told(table: pa.Table, size: int, kind: type) -> np.ndarray:
-    """What a block was told about its sorted keys of one size."""
-    rows = table.filter(pc.equal(table["size"], size)).sort_by("part")
-    return np.concatenate([np.zeros(0, kind), *unpacked(rows["told"], kind)])
-
-
-def count_block(texts: pa.Table, order: int, parts: int) -> pa.Table:
-    """How often the teaching texts of a block hold each of its n-grams; those of other texts are listed with 0."""
-    keys, place, size = ngrams(texts["text"], order)
-    taught = np.repeat(texts["teaches"].to_numpy(), size)
-    rows = []
-    for k, key in enumerate(keys):
-        found, at = np.unique(key[place >= k], return_inverse=True)
-        n = np.bincount(at, taught[place >= k], len(found)).astype(np.int64)
-        rows += asking(parts, texts["block"][0].as_py(), k + 1, found, n, n[:0])
-    return as_table(rows, ASKED)
-
-
-def _gathered(table: pa.Table) -> tuple[pa.Table, list[int], np.ndarray, np.ndarray]:
-    """The rows in a fixed order, how many keys each has, where each distinct key is first, and each key's number."""
-    table = table.sort_by([("size", "ascending"), ("block", "ascending")])
-    keys = unpacked(table["keys"], np.uint64)
-    return table, [len(k) for k in keys], *np.unique(np.concatenate(keys), return_index=True, return_inverse=True)[1:]
 
+def decoded(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
 
-def _answers(table: pa.Table, lengths: list[int], values: np.ndarray) -> pa.Table:
-    parts = np.split(values, np.cumsum(lengths)[:-1])
-    return table.select(["part", "block", "size"]).append_column("told", pa.array([packed(v) for v in parts], pa.binary()))
 
+def coded_steps(values: np.ndarray) -> bytes:
+    """Sorted numbers as their distances, which are small and compress well."""
+    return coded(np.diff(values, prepend=values.dtype.type(0)))
 
-def add_counts(table: pa.Table, least: int) -> pa.Table:
-    """Twice the corpus count of each n-gram, or 0 for rarer ones; one of the blocks that hold it is told one more, and reports it."""
-    table, lengths, first, at = _gathered(table)
-    n = np.bincount(at, np.concatenate(unpacked(table["one"], np.int64)), len(first)).astype(np.int64)
-    n[n < (1 if table["size"][0].as_py() == 1 else least)] = 0
-    answers = 2 * n[at]
-    answers[first] += n > 0
-    return _answers(table, lengths, answers)
 
+def decoded_steps(data: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(decoded(data, np.uint64), dtype=np.uint64)
 
-def counted(table: pa.Table, keys: list[np.ndarray], place: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each length, the corpus count of the n-gram that ends at each token, and the tokens whose n-gram the block reports."""
-    counts, reported = [], []
-    for k, key in enumerate(keys):
-        held = np.flatnonzero(place >= k)
-        _, first, at = np.unique(key[held], return_index=True, return_inverse=True)
-        answers = told(table, k + 1, np.int64)
-        counts.append(np.zeros(len(key), np.int64))
-        counts[-1][held] = answers[at] >> 1
-        reported.append(held[first[answers & 1 == 1]])
-    return counts, reported
 
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as a sorted vocabulary of word hashes and each token's number in it; every text is closed by the end token."""
+    for batch in batches:
+        for first, end, _, _ in text_slices(batch["text"], BLOCK_BYTES):
+            part = batch.slice(first, end - first)
+            words, sizes = [], []
+            for _, _, data, offsets in text_slices(part["text"]):
+                found = Words(data, offsets)
+                words.append(np.insert(found.hash, found.bounds[1:], END))
+                sizes.append(np.diff(found.bounds) + 1)
+            vocabulary, at = np.unique(np.concatenate(words), return_inverse=True)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part[c]) for c in ("id", "teaches")]
+            values = (coded(np.concatenate(sizes)), coded_steps(vocabulary), coded(at.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*lists, pa.array([len(at)]), *(pa.array([v], pa.binary()) for v in values)], ["ids", "teaches", "tokens", "sizes", "vocabulary", "words"]
+            )
 
-def before(values: np.ndarray) -> np.ndarray:
-    """Each token's predecessor's value."""
-    return np.concatenate((values[:1], values[:-1]))
 
+class Grams:
+    """The different n-grams of a block, by length.
 
-def probabilities(counts: list[np.ndarray], divisor: int, discount: float) -> list[np.ndarray]:
-    """Each token's probability after 0, 1, 2... words before it; 0 where that n-gram has no count."""
-    longer = [np.where(n > 0, (n - discount) / np.maximum(before(shorter), 1), 0) for shorter, n in zip(counts, counts[1:], strict=False)]
-    return [(counts[0] + 1) / divisor, *longer]
-
-
-def asked_contexts(keys: list[np.ndarray], place: np.ndarray, counts: list[np.ndarray], reported: list[np.ndarray], k: int) -> np.ndarray:
-    """Contexts of k words whose weight the block needs, or of which it reports a follower."""
-    needed = (place >= k) & (before(counts[k - 1]) > 0) & (counts[k] == 0)
-    needed[reported[k]] = True
-    return np.unique(before(keys[k - 1])[needed])
-
+    key: their sorted hashes; at: which of them ends at each token; end: a token at which each ends.
+    An n-gram of k words ends only at tokens whose place in their text is k - 1 or more.
+    """
 
-def context_shares(texts: pa.Table, table: pa.Table, order: int, parts: int, divisor: int, discount: float) -> pa.Table:
-    """For each context the probabilities of the followers that the block reports, and what they have after one word less."""
-    keys, place, _ = ngrams(texts["text"], order)
-    counts, reported = counted(table, keys, place)
-    prob = probabilities(counts, divisor, discount)
+    def __init__(self, block: dict, order: int, bits: int):
+        self.size = decoded(block["sizes"], np.int64)
+        self.word = decoded(block["words"], np.int64)
+        self.place = np.arange(len(self.word)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+        vocabulary = decoded_steps(block["vocabulary"])
+        end = np.zeros(len(vocabulary), np.int64)
+        end[self.word] = np.arange(len(self.word))
+        self.key, self.at, self.end = [vocabulary], [self.word], [end]
+        word = run = vocabulary[self.word]
+        for k in range(1, order):
+            run = np.concatenate((word[:1], mix(run[:-1] * np.uint64(0xD6E8FEB86659FD93) + word[1:])))
+            held = np.flatnonzero(self.place >= k)
+            key, first, at = np.unique(run[held] >> np.uint64(64 - bits), return_index=True, return_inverse=True)
+            self.key.append(key)
+            self.end.append(held[first])
+            self.at.append(np.zeros(len(word), np.int64))
+            self.at[k][held] = at
+
+
+ASKED_SQL = "part bigint, block bigint, size int, keys binary, counts binary"
+TOLD_SQL = "part bigint, block bigint, size int, counts binary, total bigint, words bigint"
+"""Blocks ask about sorted keys. They are told one count for each, in the same order, so that no key travels back."""
+
+
+def ask(block: dict, order: int, bits: int, parts: int) -> pa.RecordBatch:
+    """How often the teaching texts of a block hold each of its n-grams (0: only others do), a row for each range of keys."""
+    grams = Grams(block, order, bits)
+    taught = np.repeat(np.array(block["teaches"].as_py()), grams.size)
     rows = []
-    for k in range(1, order):
-        asked, once = asked_contexts(keys, place, counts, reported, k), reported[k]
-        at = np.searchsorted(asked, keys[k - 1][once - 1])
-        sums = [np.bincount(at, p[once], len(asked)).astype(float) for p in (prob[k], prob[k - 1])]
-        rows += asking(parts, texts["block"][0].as_py(), -k, asked, *sums)
-    return as_table(rows, ASKED)
-
-
-def add_weights(table: pa.Table) -> pa.Table:
-    """Log10 backoff weights of contexts; each makes its context's probabilities add up to one."""
-    table, lengths, first, at = _gathered(table)
-    seen, shorter = (np.bincount(at, np.concatenate(unpacked(table[c], np.float64)), len(first)) for c in ("one", "two"))
-    return _answers(table, lengths, np.log10(np.maximum(1 - seen, 1e-9) / np.maximum(1 - shorter, 1e-9))[at])
-
-
-def token_scores(table: pa.Table, keys: list[np.ndarray], place: np.ndarray, counts: list, reported: list, prob: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each token after the longest n-gram that has a count, with the weights of the longer contexts."""
-    total, left = np.zeros(len(place)), np.arange(len(place))
-    for k in reversed(range(1, len(keys))):
-        found = counts[k][left] > 0
-        total[left[found]] += np.log10(prob[k][left[found]])
-        left = left[~found]
-        weighed = left[(place[left] >= k) & (counts[k - 1][left - 1] > 0)]
-        at = np.searchsorted(asked_contexts(keys, place, counts, reported, k), keys[k - 1][weighed - 1])
-        total[weighed] += told(table, -k, np.float64)[at]
-    total[left] += np.log10(prob[0][left])
-    return total
-
-
-def word_totals(counts: DataFrame) -> tuple[int, int]:
-    """How many tokens teach, and how many distinct ones."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in unpacked(batch["told"], np.int64):
-                n = n[n & 1 == 1] >> 1
-                yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([len(n)])], ["total", "words"])
+    for k, key in enumerate(grams.key):
+        held = grams.place >= k
+        counts = np.bincount(grams.at[k][held], taught[held], len(key)).astype(np.int64)
+        space = 1 << (bits if k else 64)
+        cuts = np.searchsorted(key, np.array([space * p // parts for p in range(1, parts)], np.uint64))
+        for part, (some, n) in enumerate(zip(np.split(key, cuts), np.split(counts, cuts), strict=True)):
+            if len(some):
+                rows.append((part, block["block"].as_py(), k + 1, coded_steps(some), coded(n)))
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["part", "block", "size", "keys", "counts"])
+
+
+def add_counts(table: pa.Table) -> pa.Table:
+    """Corpus counts of n-grams, for each block that asked; with words, one row also has their total and how many differ."""
+    keys = [decoded_steps(k) for k in table["keys"]]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([decoded(n, np.int64) for n in table["counts"]])).astype(np.int64)
+    told = [coded(n) for n in np.split(counts[at], np.cumsum([len(k) for k in keys])[:-1])]
+    sums = np.zeros((2, len(table)), np.int64)
+    if table["size"][0].as_py() == 1:
+        sums[:, 0] = counts.sum(), np.count_nonzero(counts)
+    columns = [table["part"], table["block"], table["size"], pa.array(told, pa.binary()), *map(pa.array, sums)]
+    return pa.table(columns, names=["part", "block", "size", "counts", "total", "words"])
+
+
+class Automaton:
+    """A backoff automaton of the n-grams of a block.
+
+    A state is a known context of up to `order` - 1 words; state 0 is the one without words. An arc leads from a
+    context over a known follower to the longest context that ends there, and carries the follower's log10
+    probability. Where a word has no arc, the failure arc leads to the context without its first word, and
+    carries the share that the longer context leaves to unknown followers.
+    """
 
-    sums = counts.where("size = 1").select("told").mapInArrow(add, "total bigint, words bigint")
-    return tuple(sums.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
+    def __init__(self, grams: Grams, counts: list[np.ndarray], divisor: int, strength: float):
+        self.vocabulary, self.unknown = len(grams.key[0]), -np.log10(divisor)
+        self.order = len(counts)
+        states, fails, weights = [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        arcs, targets, values = [], [], []
+        chance, known_states = (counts[0] + 1) / divisor, 1
+        for k, (count, end) in enumerate(zip(counts, grams.end, strict=True)):
+            known = np.flatnonzero(count)
+            end = end[known]
+            source = shorter = np.zeros(len(known), np.int64)
+            if k:
+                context, suffix = grams.at[k - 1][end - 1], grams.at[k - 1][end]
+                source, shorter = states[k - 1][context], states[k - 1][suffix]
+                longer = np.zeros(len(count))
+                longer[known] = (count[known] + strength * chance[suffix]) / (counts[k - 1][context] + strength)
+                chance = longer
+            target = shorter
+            if k < self.order - 1:
+                target = known_states + np.arange(len(known))
+                known_states += len(known)
+                states.append(np.zeros(len(count), np.int64))
+                states[k][known] = target
+                fails.append(shorter)
+                weights.append(np.log10(strength / (count[known] + strength)))
+            arcs.append(source * self.vocabulary + grams.word[end])
+            targets.append(target)
+            values.append(np.log10(chance[known]))
+        arcs = np.concatenate((*arcs, [np.iinfo(np.int64).max]))  # the last one is never asked for
+        by_arc = np.argsort(arcs)
+        self.arcs, self.targets, self.values = arcs[by_arc], np.concatenate((*targets, [0]))[by_arc], np.concatenate((*values, [0.0]))[by_arc]
+        self.fails, self.weights = np.concatenate(fails), np.concatenate(weights)
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read a word in each of many states: the next states, and the words' log10 probabilities."""
+        state, after, score = state.copy(), np.zeros(len(state), np.int64), np.zeros(len(state))
+        left = np.arange(len(state))
+        while len(left):
+            wanted = state[left] * self.vocabulary + word[left]
+            arc = np.searchsorted(self.arcs, wanted)
+            found = self.arcs[arc] == wanted
+            score[left[found]] += self.values[arc[found]]
+            after[left[found]] = self.targets[arc[found]]
+            left = left[~found]
+            score[left[state[left] == 0]] += self.unknown
+            left = left[state[left] > 0]
+            score[left] += self.weights[state[left]]
+            state[left] = self.fails[state[left]]
+        return after, score
+
+    def walk(self, word: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Each token's log10 probability. Texts are read from left to right, in stretches.
+
+        A stretch starts a few words early, after which its state is that of a walk from the text's start.
+        """
+        begin = np.flatnonzero(place % STRETCH == 0)
+        end = np.append(begin[1:], len(word))
+        at = begin - np.minimum(place[begin], self.order - 1)
+        state, scores = np.zeros(len(at), np.int64), np.zeros(len(word))
+        while len(at):
+            state, score = self.step(state, word[at])
+            own = at >= begin
+            scores[at[own]] = score[own]
+            at = at + 1
+            more = at < end
+            at, begin, end, state = at[more], begin[more], end[more], state[more]
+        return scores
 
 
 def score_texts(
-    docs: DataFrame, teaches: Column, *, order: int = 3, least: int = 2, discount: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, teaches: Column, *, order: int = 3, strength: float = 32.0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Score every whole text under unigram counts and under a backoff model, both learned from the rows that teach.
+    """Score every whole text under unigram counts and under a backoff automaton, both learned from the rows that teach.
 
-    Every word has a probability, and every n-gram of up to `order` words that occurs `least` times, in
-    a corpus of any size. Absolute discounting leaves a share for other followers, which the
-    backoff weight of the context deals out by the model with one word less. The model is never in one
-    place: n-grams are counted in parts of their hashes, and each block of texts gets the counts and backoff
-    weights of its own n-grams.
+    Every n-gram of up to `order` words counts, in a corpus of any size. A word's probability after a context is its
+    count there plus `strength` times its probability after one word less, over the context's count plus `strength`;
+    so the probabilities after each context add up to one. The model is never in one place: n-grams are counted
+    by ranges of their hashes, and each block of texts builds the automaton of its own n-grams. Words are told apart by
+    64-bit hashes, longer n-grams by hashes that confuse about one in a million of them, whatever the corpus' size.
 
     Returns per row: id, teaches, n_tokens (words and one end), n_known (tokens that teaching texts hold),
-    train_tokens, base_score (log10, counts plus one) and score (log10, the backoff model). Null texts
+    train_tokens, base_score (log10, counts plus one) and score (log10, the automaton). Null texts
     count as empty. A row teaches unless the condition is false; repeated rows teach again.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    parts = 1 + (docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0) // BLOCK_BYTES
-    rows = docs.select(
-        F.pmod(F.xxhash64(id_column, F.length(text_column)), F.lit(parts)).alias("block"), F.coalesce(teaches, F.lit(True)).alias("teaches"),
-        text.alias("text"), F.col(id_column).alias("id"),
-    )
-    listed = rows.groupBy("block").applyInArrow(lambda texts: count_block(texts, order, parts), ASKED_SQL)
-    counts = saved(listed.groupBy("part", "size").applyInArrow(lambda table: add_counts(table, least), TOLD_SQL))
-    total, distinct = word_totals(counts)
-    divisor = total + distinct + 1
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(teaches, F.lit(True)).alias("teaches"), F.col(text_column).cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    coded_rows = rows.mapInArrow(text_blocks, f"ids array<{kind}>, teaches array<boolean>, tokens bigint, sizes binary, vocabulary binary, words binary")
+    blocks = saved(coded_rows.withColumn("block", F.monotonically_increasing_id()))
+    tokens = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    bits, parts = min(64, tokens.bit_length() + 21), 1 + tokens * 6 // BLOCK_BYTES
 
-    def share(texts: pa.Table, table: pa.Table) -> pa.Table:
-        return context_shares(texts, table, order, parts, divisor, discount)
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                yield ask({c: batch[c][k] for c in batch.schema.names}, order, bits, parts)
 
-    shares = rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(share, ASKED_SQL)
-    weights = shares.groupBy("part", "size").applyInArrow(add_weights, TOLD_SQL)
+    counts = saved(blocks.mapInArrow(ask_all, ASKED_SQL).groupBy("part", "size").applyInArrow(add_counts, TOLD_SQL))
+    total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    divisor = total + distinct + 1
 
-    def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        keys, place, size = ngrams(texts["text"], order)
-        n, reported = counted(table, keys, place)
-        prob = probabilities(n, divisor, discount)
-        first = np.cumsum(size) - size
-        sums = [np.add.reduceat(x, first) for x in ((n[0] > 0).astype(np.int64), np.log10(prob[0]), token_scores(table, keys, place, n, reported, prob))]
-        columns = [texts["id"], texts["teaches"], pa.array(size), pa.array(sums[0]), pa.array(np.full(len(size), total)), *map(pa.array, sums[1:])]
+    def score(block: pa.Table, table: pa.Table) -> pa.Table:
+        row = {c: block[c][0] for c in block.column_names}
+        grams = Grams(row, order, bits)
+        table = table.sort_by("part")
+        told = [[decoded(n, np.int64) for n in table.filter(pc.equal(table["size"], k + 1))["counts"]] for k in range(order)]
+        told = [np.concatenate([np.zeros(0, np.int64), *n]) for n in told]
+        count = told[0][grams.word]
+        each = ((count > 0).astype(np.int64), np.log10((count + 1) / divisor), Automaton(grams, told, divisor, strength).walk(grams.word, grams.place))
+        known, base, scores = (np.add.reduceat(x, np.cumsum(grams.size) - grams.size) for x in each)
+        columns = [row["ids"].values, row["teaches"].values, *map(pa.array, (grams.size, known, np.full(len(known), total), base, scores))]
         return pa.table(columns, names=[id_column, "teaches", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(counts.unionByName(weights).groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(counts.select("part", "block", "size", "counts").groupBy("block")).applyInArrow(
         score, f"`{id_column}` {kind}, teaches boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
