@@ -43,7 +43,7 @@ def decoded_steps(data: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(decoded(data, np.uint64), dtype=np.uint64)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as a sorted vocabulary of word hashes and each token's number in it; every text is closed by the end token."""
     for batch in batches:
         for first, end, _, _ in text_slices(batch["text"], BLOCK_BYTES):
@@ -53,12 +53,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = Words(data, offsets)
                 words.append(np.insert(found.hash, found.bounds[1:], END))
                 sizes.append(np.diff(found.bounds) + 1)
-            vocabulary, at = np.unique(np.concatenate(words), return_inverse=True)
+            vocabulary, at = np.unique(np.concatenate(words) >> np.uint64(64 - bits), return_inverse=True)
             lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part[c]) for c in ("id", "teaches")]
             values = (coded(np.concatenate(sizes)), coded_steps(vocabulary), coded(at.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [*lists, pa.array([len(at)]), *(pa.array([v], pa.binary()) for v in values)], ["ids", "teaches", "tokens", "sizes", "vocabulary", "words"]
-            )
+            columns = [*lists, *(pa.array([v], pa.binary()) for v in values)]
+            yield pa.RecordBatch.from_arrays(columns, ["ids", "teaches", "sizes", "vocabulary", "words"])
 
 
 class Grams:
@@ -96,12 +95,12 @@ def ask(block: dict, order: int, bits: int, parts: int) -> pa.RecordBatch:
     """How often the teaching texts of a block hold each of its n-grams (0: only others do), a row for each range of keys."""
     grams = Grams(block, order, bits)
     taught = np.repeat(np.array(block["teaches"].as_py()), grams.size)
+    edges = np.array([(p << bits) // parts for p in range(1, parts)], np.uint64)
     rows = []
     for k, key in enumerate(grams.key):
         held = grams.place >= k
         counts = np.bincount(grams.at[k][held], taught[held], len(key)).astype(np.int64)
-        space = 1 << (bits if k else 64)
-        cuts = np.searchsorted(key, np.array([space * p // parts for p in range(1, parts)], np.uint64))
+        cuts = np.searchsorted(key, edges)
         for part, (some, n) in enumerate(zip(np.split(key, cuts), np.split(counts, cuts), strict=True)):
             if len(some):
                 rows.append((part, block["block"].as_py(), k + 1, coded_steps(some), coded(n)))
@@ -127,40 +126,35 @@ class Automaton:
 
     A state is a known context of up to `order` - 1 words; state 0 is the one without words. An arc leads from a
     context over a known follower to the longest context that ends there, and carries the follower's log10
-    probability. Where a word has no arc, the failure arc leads to the context without its first word, and
-    carries the share that the longer context leaves to unknown followers.
+    probability; state 0 has one for every word of the block. Where a word has no arc, the failure arc leads to the
+    context without its first word, and carries the share that the longer context leaves to unknown followers.
     """
 
     def __init__(self, grams: Grams, counts: list[np.ndarray], divisor: int, strength: float):
-        self.vocabulary, self.unknown = len(grams.key[0]), -np.log10(divisor)
-        self.order = len(counts)
-        states, fails, weights = [], [np.zeros(1, np.int64)], [np.zeros(1)]
-        arcs, targets, values = [], [], []
-        chance, known_states = (counts[0] + 1) / divisor, 1
-        for k, (count, end) in enumerate(zip(counts, grams.end, strict=True)):
-            known = np.flatnonzero(count)
-            end = end[known]
-            source = shorter = np.zeros(len(known), np.int64)
-            if k:
-                context, suffix = grams.at[k - 1][end - 1], grams.at[k - 1][end]
-                source, shorter = states[k - 1][context], states[k - 1][suffix]
-                longer = np.zeros(len(count))
-                longer[known] = (count[known] + strength * chance[suffix]) / (counts[k - 1][context] + strength)
-                chance = longer
-            target = shorter
-            if k < self.order - 1:
-                target = known_states + np.arange(len(known))
-                known_states += len(known)
-                states.append(np.zeros(len(count), np.int64))
-                states[k][known] = target
-                fails.append(shorter)
-                weights.append(np.log10(strength / (count[known] + strength)))
-            arcs.append(source * self.vocabulary + grams.word[end])
-            targets.append(target)
-            values.append(np.log10(chance[known]))
-        arcs = np.concatenate((*arcs, [np.iinfo(np.int64).max]))  # the last one is never asked for
-        by_arc = np.argsort(arcs)
-        self.arcs, self.targets, self.values = arcs[by_arc], np.concatenate((*targets, [0]))[by_arc], np.concatenate((*values, [0.0]))[by_arc]
+        self.vocabulary, self.order = len(grams.key[0]), len(counts)
+        chance, listed, suffixes = (counts[0] + 1) / divisor, np.arange(self.vocabulary), np.zeros(np.count_nonzero(counts[0]), np.int64)
+        arcs, targets, values = [listed], [], [np.log10(chance)]
+        followers, fails, weights = [np.array([self.vocabulary])], [np.zeros(1, np.int64)], [np.zeros(1)]
+        states = 1
+        for k in range(1, self.order):
+            contexts, known = np.flatnonzero(counts[k - 1]), np.flatnonzero(counts[k])
+            state = np.zeros(len(counts[k - 1]), np.int64)
+            state[contexts] = states + np.arange(len(contexts))
+            targets.append(state[listed])
+            fails.append(suffixes)
+            weights.append(np.log10(strength / (counts[k - 1][contexts] + strength)))
+            end = grams.end[k][known]
+            context, suffix = grams.at[k - 1][end - 1], grams.at[k - 1][end]
+            longer = np.zeros(len(counts[k]))
+            longer[known] = (counts[k][known] + strength * chance[suffix]) / (counts[k - 1][context] + strength)
+            arcs.append(state[context] * self.vocabulary + grams.word[end])
+            values.append(np.log10(longer[known]))
+            followers.append(np.bincount(state[context] - states, minlength=len(contexts)))
+            states, chance, listed, suffixes = states + len(contexts), longer, known, state[suffix]
+        order = np.argsort(np.concatenate(arcs))
+        self.arcs = np.append(np.concatenate(arcs)[order], -1)  # the last one is never asked for
+        self.targets, self.values = np.concatenate((*targets, suffixes))[order], np.concatenate(values)[order]
+        self.first = np.cumsum(np.concatenate(([0], *followers)))
         self.fails, self.weights = np.concatenate(fails), np.concatenate(weights)
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,14 +162,14 @@ class Automaton:
         state, after, score = state.copy(), np.zeros(len(state), np.int64), np.zeros(len(state))
         left = np.arange(len(state))
         while len(left):
-            wanted = state[left] * self.vocabulary + word[left]
-            arc = np.searchsorted(self.arcs, wanted)
+            wanted, first = state[left] * self.vocabulary + word[left], self.first[state[left]]
+            arc = np.where(state[left] > 0, first, word[left])
+            several = np.flatnonzero((state[left] > 0) & (self.first[state[left] + 1] > first + 1))
+            arc[several] = np.searchsorted(self.arcs[:-1], wanted[several])
             found = self.arcs[arc] == wanted
             score[left[found]] += self.values[arc[found]]
             after[left[found]] = self.targets[arc[found]]
             left = left[~found]
-            score[left[state[left] == 0]] += self.unknown
-            left = left[state[left] > 0]
             score[left] += self.weights[state[left]]
             state[left] = self.fails[state[left]]
         return after, score
@@ -207,8 +201,8 @@ def score_texts(
     Every n-gram of up to `order` words counts, in a corpus of any size. A word's probability after a context is its
     count there plus `strength` times its probability after one word less, over the context's count plus `strength`;
     so the probabilities after each context add up to one. The model is never in one place: n-grams are counted
-    by ranges of their hashes, and each block of texts builds the automaton of its own n-grams. Words are told apart by
-    64-bit hashes, longer n-grams by hashes that confuse about one in a million of them, whatever the corpus' size.
+    by ranges of their hashes, and each block of texts builds the automaton of its own n-grams. Hashes have
+    16 bits more than the corpus' size in bytes, so that about one n-gram in 300,000 is taken for another, in any corpus.
 
     Returns per row: id, teaches, n_tokens (words and one end), n_known (tokens that teaching texts hold),
     train_tokens, base_score (log10, counts plus one) and score (log10, the automaton). Null texts
@@ -216,10 +210,10 @@ def score_texts(
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(teaches, F.lit(True)).alias("teaches"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    coded_rows = rows.mapInArrow(text_blocks, f"ids array<{kind}>, teaches array<boolean>, tokens bigint, sizes binary, vocabulary binary, words binary")
+    size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    bits, parts = min(64, max(40, size.bit_length() + 16)), 1 + size // BLOCK_BYTES
+    coded_rows = rows.mapInArrow(lambda batches: text_blocks(batches, bits), f"ids array<{kind}>, teaches array<boolean>, sizes binary, vocabulary binary, words binary")
     blocks = saved(coded_rows.withColumn("block", F.monotonically_increasing_id()))
-    tokens = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    bits, parts = min(64, tokens.bit_length() + 21), 1 + tokens * 6 // BLOCK_BYTES
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
