@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +209,13 @@ def test_language_model_equals_a_plain_one(spark, monkeypatch):
     for doc, text in enumerate(words):
         score = sum(np.log10(probability(tuple(text[max(0, k - 2) : k]), w)) for k, w in enumerate(text))
         assert rows[doc].score == pytest.approx(score) and rows[doc].n_tokens == len(text)
+
+
+def test_confused_ngrams_leave_the_automaton_whole():
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2], "teaches": [True, False], "text": ["a b c a b d", "x y z a b"]})
+    block = next(language_model.text_blocks(iter([texts]), 40))
+    grams = language_model.Grams({c: block[c][0] for c in block.schema.names}, 3, 40)
+    counts = [np.bincount(at[:7], minlength=len(key)) * (k < 2) for k, (at, key) in enumerate(zip(grams.at, grams.key, strict=True))]
+    counts[2][:] = 9  # as if every hash stood for a frequent n-gram as well
+    scores = language_model.Automaton(grams, counts, 20, 1.0).walk(grams.word, grams.place)
+    assert np.isfinite(scores).all() and (scores < 0).all()

@@ -135,22 +135,23 @@ class Automaton:
         chance, listed, suffixes = (counts[0] + 1) / divisor, np.arange(self.vocabulary), np.zeros(np.count_nonzero(counts[0]), np.int64)
         arcs, targets, values = [listed], [], [np.log10(chance)]
         followers, fails, weights = [np.array([self.vocabulary])], [np.zeros(1, np.int64)], [np.zeros(1)]
-        states = 1
+        states, contexts = 1, np.flatnonzero(counts[0])
         for k in range(1, self.order):
-            contexts, known = np.flatnonzero(counts[k - 1]), np.flatnonzero(counts[k])
             state = np.zeros(len(counts[k - 1]), np.int64)
             state[contexts] = states + np.arange(len(contexts))
             targets.append(state[listed])
             fails.append(suffixes)
             weights.append(np.log10(strength / (counts[k - 1][contexts] + strength)))
-            end = grams.end[k][known]
-            context, suffix = grams.at[k - 1][end - 1], grams.at[k - 1][end]
+            context, suffix = grams.at[k - 1][grams.end[k] - 1], grams.at[k - 1][grams.end[k]]
+            known = np.flatnonzero((counts[k] > 0) & (state[context] > 0) & (state[suffix] > 0))  # a confused hash may lack its parts
+            end, context, suffix = grams.end[k][known], context[known], suffix[known]
             longer = np.zeros(len(counts[k]))
-            longer[known] = (counts[k][known] + strength * chance[suffix]) / (counts[k - 1][context] + strength)
+            before = counts[k - 1][context]
+            longer[known] = (np.minimum(counts[k][known], before) + strength * chance[suffix]) / (before + strength)
             arcs.append(state[context] * self.vocabulary + grams.word[end])
             values.append(np.log10(longer[known]))
             followers.append(np.bincount(state[context] - states, minlength=len(contexts)))
-            states, chance, listed, suffixes = states + len(contexts), longer, known, state[suffix]
+            states, contexts, chance, listed, suffixes = states + len(contexts), known, longer, known, state[suffix]
         order = np.argsort(np.concatenate(arcs))
         self.arcs = np.append(np.concatenate(arcs)[order], -1)  # the last one is never asked for
         self.targets, self.values = np.concatenate((*targets, suffixes))[order], np.concatenate(values)[order]
