@@ -156,6 +156,14 @@ def test_known_secrets_and_licences(spark):
     assert by_id[len(ODD)][0] == "MIT" and by_id[len(ODD) + 1] == (None, ["MIT"]) and by_id[0] == (None, [])
 
 
+def test_copyright_lines_without_a_year_make_no_difference(spark):
+    body = licences.KNOWN_LICENCES[0][1]
+    owners = ["Copyright (c) Example Corporation.", "Copyright <YEAR> <COPYRIGHT HOLDER>", "Copyright [yyyy] [name]", "© The Example Authors", "Copyright 2020 X"]
+    others = ["Copyright notice of another kind", "(c) You must keep this"]  # sentences of a text, not owners
+    found = {r.doc_id: r.licence for r in licences.find_licences(table(spark, [f"{line}\n\n{body}" for line in owners + others])).collect()}
+    assert [found[k] for k in range(len(found))] == ["MIT"] * len(owners) + [None] * len(others)
+
+
 def test_long_licences_are_known_as_whole_texts(spark):
     folder = Path(licences.__file__).with_name("licence_texts")
     names = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]

@@ -95,9 +95,10 @@ EQUIVALENT = (
     ("noninfringement", "non infringement"), ("http", "https"), ("version", "v"),
 )
 
-#: A line that names who holds the copyright, or only the licence's title.
+#: A line that names who holds the copyright (by a sign, a year or a place for one), or only the licence's title.
 _OWNER_LINE = (
-    r"(?im)^[\s*/#;-]*(?:(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*|all rights reserved\.?|(?:the )?(?:mit|isc|zlib|bsd [23]-clause)"
+    r"(?im)^[\s*/#;-]*(?:copyright\s*(?:\(c\)|©)[^\n]*|©[^\n]*"
+    r"|(?:copyright|\(c\))[^\n]*(?:\d{4}|[\[<{](?:year|yyyy)[\]>}])[^\n]*|all rights reserved\.?|(?:the )?(?:mit|isc|zlib|bsd [23]-clause)"
     r" licen[sc]e(?: \((?:mit|isc)\))?)\s*$"
 )
 
