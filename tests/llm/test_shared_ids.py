@@ -5,7 +5,7 @@ import pytest
 from test_corpus import prose
 
 import corpus_pipeline
-from tidewater.llm import repeats, toxicity
+from tidewater.llm import repeats, similarity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,3 +63,21 @@ def test_toxic_documents_are_told_from_clean_ones_by_misspelt_words(spark):
     held_out = [(scores[k] >= 0.5) == bool(toxic) for k, toxic in labels if k % 5 == 0]
     assert np.mean(held_out) > 0.9
     assert len({scores[k] for k, _ in odd}) == 1 and scores[900] < 0.5
+
+
+@pytest.mark.parametrize("rows_sent", [0, 1_000_000])
+def test_only_one_of_equal_texts_is_compared(spark, monkeypatch, rows_sent):
+    compared, candidates = [], similarity.candidates
+
+    def counted(sets, *others):
+        compared.append(sets.count())
+        return candidates(sets, *others)
+
+    monkeypatch.setattr(similarity, "candidates", counted)
+    monkeypatch.setattr(similarity, "BROADCAST_ROWS", rows_sent)
+    words = prose(930, 100).split()
+    near, alone = " ".join([*words[:99], "other"]), prose(931)
+    rows = [(k, " ".join(words)) for k in range(20)] + [(k, near) for k in range(20, 40)] + [(40, alone), (41, None)]
+    found = similarity.similar_documents(documents(spark, rows)).collect()
+    assert compared == [3]
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(40), 0) | {40: 40, 41: 41}
