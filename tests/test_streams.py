@@ -57,3 +57,15 @@ def test_a_table_of_several_files_is_streamed_whole(spark, tmp_path):
     query = streams.delivery_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("parts_seen")
     query.trigger(availableNow=True).start().awaitTermination()
     assert spark.table("parts_seen").count() == 20
+
+
+def test_small_part_files_share_a_batch(spark, tmp_path):
+    spark.range(20).selectExpr("id as file_id").repartition(4).write.parquet(str(tmp_path / "source_files.parquet"))
+    seen = []
+
+    def each(batch, number):
+        seen.append(batch.count())
+
+    query = streams.delivery_stream(spark, str(tmp_path)).writeStream.foreachBatch(each)
+    query.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    assert seen == [20]
