@@ -22,13 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.times import micros_of, truncate_to_millis, utc_now_column
-from tidewater.operators import ledger as lg
-from tidewater.operators import parsing
+from tidewater.functions.times import micros_of
 from tidewater.operators.deliveries import current_deliveries, with_ids
 from tidewater.plans import pipeline as pl
 from tidewater.sources import bronze
-from tidewater.sources.tables import replace_files
 
 NAME_KEYS = ["pipeline_name", "file_name"]
 
@@ -41,16 +38,8 @@ def apply_batch(
     pl.init_tables(lake, pipeline)
     mine = batch.where(F.col("pipeline_name") == pipeline.name)
     folder = lake.run_folder()
-    judged = parsing.with_checks(
-        parsing.parse_files(
-            mine.select("file_id", *NAME_KEYS, "modified_at", "received_at", "content"), pipeline.contract
-        ),
-        pipeline.contract,
-    ).withColumn("file_version", truncate_to_millis(F.col("modified_at")))
-    positions = [c for c in judged.columns if c.startswith("_pos_")]
-    judged.select(
-        "file_id", *NAME_KEYS, "modified_at", "received_at", "file_version", "valid", "header", "rows", *positions
-    ).write.parquet(os.path.join(folder, "judged"))
+    files = mine.select("file_id", *NAME_KEYS, "modified_at", "received_at", "content")
+    pl.judged_files(files, pipeline.contract).write.parquet(os.path.join(folder, "judged"))
     judged = spark.read.parquet(os.path.join(folder, "judged"))
 
     bronze.land(current_deliveries(mine).select(*NAME_KEYS, "content", "modified_at"), lake.bronze_root)
@@ -59,20 +48,7 @@ def apply_batch(
     rank = F.struct("file_version", (-micros_of(F.col("received_at"))).alias("r"), (-F.col("file_id")).alias("i"))
     winners = valid.groupBy(*NAME_KEYS).agg(F.max(rank)["i"].alias("_neg_id"))
     best = with_ids(valid, winners.select((-F.col("_neg_id")).alias("file_id")))
-    chosen = lg.pending(best, lake.ledger().read(), pipeline.name).drop("previous_version")
-    chosen.write.parquet(os.path.join(folder, "chosen"))
-    chosen = spark.read.parquet(os.path.join(folder, "chosen"))
-    n = chosen.count()
-    if n == 0:
-        return 0
-    recs = parsing.records(chosen, NAME_KEYS)
-    for contract, frame in zip(pipeline.outputs, pipeline.frames(recs)):
-        replace_files(lake.table(contract), frame, chosen.select("file_name"))
-    if before_ledger is not None:
-        before_ledger()
-    rows = chosen.select("file_name", "pipeline_name", "file_version", utc_now_column().alias("processed_at"))
-    pl.merge_upsert(lake.ledger(), rows, ["file_name", "pipeline_name"], ["file_name"])
-    return n
+    return pl.load_judged(lake, pipeline, best, before_ledger).loaded
 
 
 def start_ingest(
