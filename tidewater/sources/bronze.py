@@ -30,7 +30,7 @@ from tidewater.io import mounted
 
 # Contents handed back to Spark are cut into Arrow batches of about this many bytes, so a task
 # holds a bounded slice of its files at a time whatever the number of files it reads.
-OUTPUT_BATCH_BYTES = 64 << 20
+OUTPUT_BATCH_BYTES = 16 << 20
 # Files too large to hold are unpacked in pieces of about this many bytes.
 PIECE_BYTES = 4 << 20
 
@@ -126,10 +126,10 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
 
         for batch in batches:
             out = {k: [] for k in ("pipeline_name", "file_name", "object_path", "status", "n_bytes")}
-            d = batch.to_pydict()
+            d = batch.drop_columns("content").to_pydict()
             for i, pipeline in enumerate(d["pipeline_name"]):
                 name = d["file_name"][i]
-                data = d["content"][i] or b""
+                data = batch["content"][i].as_py() or b""  # one file's bytes at a time are copied
                 path = _os.path.join(folder_of(root_path, pipeline), object_name(name))
                 folder = _os.path.dirname(path)
                 status = "written" if force or fault(path, data) else "unchanged"

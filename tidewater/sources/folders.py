@@ -35,7 +35,7 @@ LISTED_ARROW = pa.schema([("pipeline_name", pa.string()), ("file_name", pa.strin
 # A listing is handed back in batches of at most this many names; contents in batches of about
 # this many bytes.
 LISTED_ROWS = 100_000
-OUTPUT_BATCH_BYTES = 64 << 20
+OUTPUT_BATCH_BYTES = 16 << 20
 READ_ARROW = pa.schema([("pipeline_name", pa.string()), ("file_name", pa.string()), ("content", pa.binary())])
 
 
@@ -50,9 +50,9 @@ def write_folders(files: DataFrame, root: str) -> int:
         import uuid
 
         for batch in batches:
-            d = batch.to_pydict()
             paths = []
-            for pipeline, name, data in zip(d["pipeline_name"], d["file_name"], d["content"]):
+            for pipeline, name, data in zip(*batch.columns):  # one file's bytes at a time are copied
+                pipeline, name, data = pipeline.as_py(), name.as_py(), data.as_py()
                 folder = _os.path.join(root, pipeline)
                 _os.makedirs(folder, exist_ok=True)
                 tmp = _os.path.join(root, f".unfinished-{uuid.uuid4().hex}")
