@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.functions import csv_text
@@ -93,3 +94,22 @@ def test_text_outputs_are_converted_and_bad_values_reject_their_file(spark):
     assert report.rejected == [("b.csv", "bad_date in subscription_date")]
     assert [(r.file_name, str(r.subscription_date)) for r in lake.table(CUSTOMER).reopen().read().collect()] == [("a.csv", "2024-01-02")]
     assert not [n for run in os.scandir(pl.checkpoint_root(spark) + "/tidewater") if "run-" in run.name for n in os.listdir(run) if n.startswith("output-")]
+
+
+def test_few_rows_of_a_reader_exist_at_a_time(monkeypatch):
+    alive, most = [0], [0]
+
+    class Row(dict):
+        def __init__(self, n):
+            super().__init__(n=n)
+            alive[0] += 1
+            most[0] = max(most[0], alive[0])
+
+        def __del__(self):
+            alive[0] -= 1
+
+    monkeypatch.setattr(pl, "READER_ROWS", 10)
+    kind = pa.list_(pa.struct([("n", pa.int64())]))
+    assert pl.one_value((Row(n) for n in range(95)), kind).to_pylist() == [[{"n": n} for n in range(95)]]
+    assert most[0] <= 21
+    assert pl.one_value(iter(()), kind).to_pylist() == [[]]

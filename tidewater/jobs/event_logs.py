@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -23,10 +25,10 @@ EVENTS = Contract(
 )
 
 
-def read_log(file_name: str, content: bytes) -> list[list[dict]]:
+def read_log(file_name: str, content: bytes) -> list[Iterator[dict]]:
     """The lines of one log, with their numbers; each line is a JSON object of text values, without the nulls."""
-    lines = content.decode("utf-8").split("\n")
-    return [[json.loads(line) | {"line_no": str(number)} for number, line in enumerate(lines, 1) if line]]
+    lines = (line.removesuffix(b"\n").decode("utf-8") for line in io.BytesIO(content))
+    return [(json.loads(line) | {"line_no": str(number)} for number, line in enumerate(lines, 1) if line)]
 
 
 def load_event_logs(lake: pl.Lake, files: DataFrame, pipeline: str) -> pl.LoadReport:

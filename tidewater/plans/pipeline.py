@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -64,6 +65,8 @@ LEDGER_SCHEMA = StructType(
 LEDGER_DESCRIPTION = "The last version loaded of every file, by which later runs know what is new."
 LEDGER_NAME = "loaded_files"
 KEYS = ["pipeline_name", "file_name"]
+READER_ROWS = 5000
+"""How many rows of a `read_file` hook are converted together."""
 
 Transform = Callable[[DataFrame], Sequence[DataFrame]]
 FileReader = Callable[[str, bytes], Sequence[Iterable[dict]]]
@@ -151,7 +154,8 @@ class Pipeline:
     The name scopes the pipeline's bronze folder and ledger rows. `transform` turns the records of
     the valid files into one frame per output contract, each keeping the lineage column.
     For other formats than CSV, `read_file` gets each file's name and bytes on an executor and returns
-    the rows of every output as dictionaries; an exception rejects that file alone. What either hook
+    the rows of every output as dictionaries (of large files best by generators, which need less memory);
+    an exception rejects that file alone. What either hook
     returns is converted to the output's declared types (text too) and checked against its contract
     before any table is written; a value that doesn't convert rejects its file alone.
     `extract` fetches the source's current files as (pipeline_name, file_name, content).
@@ -264,6 +268,15 @@ def unreadable() -> Column:
     return F.concat(F.lit("unreadable: "), F.col("error"))
 
 
+def one_value(rows: Iterable[dict], kind: pa.ListType) -> pa.Array:
+    """An array whose one value holds all rows. Only some rows at a time exist as dictionaries, which are many times larger."""
+    rows, parts = iter(rows), [pa.array([], kind.value_type)]
+    while some := list(islice(rows, READER_ROWS)):
+        parts.append(pa.array(some, kind.value_type))
+    values = pa.concat_arrays(parts)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values, type=kind)
+
+
 def stage_with_reader(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder: str) -> DataFrame:
     """Give each pending file to the pipeline's `read_file` once and write the answers to `folder`.
 
@@ -284,13 +297,13 @@ def stage_with_reader(lake: Lake, pipeline: Pipeline, pending: DataFrame, folder
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, file in enumerate(batch.select(["file_name", "content", "reason"]).to_pylist()):
+            for k in range(batch.num_rows):
+                file = {name: batch[name][k].as_py() for name in ("file_name", "content", "reason")}
                 reason, found = file["reason"], [None] * count
                 if reason is None:
                     try:
                         given = read_file(file["file_name"], file["content"])
-                        answers = [[divided(row, typed) for row in rows] for rows, typed in zip(given, spare, strict=True)]
-                        found = [pa.array([rows], kind) for rows, kind in zip(answers, kinds, strict=True)]
+                        found = [one_value((divided(row, typed) for row in rows), kind) for rows, typed, kind in zip(given, spare, kinds, strict=True)]
                     except Exception as error:  # whatever a reader raises concerns this file alone
                         reason = f"unparsable: {type(error).__name__}: {error}"[:500]
                 found = [pa.array([None], kind) if x is None or reason else x for x, kind in zip(found, kinds, strict=True)]
