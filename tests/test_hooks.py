@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import csv_text
 from tidewater.jobs import lake_runs
-from tidewater.jobs.order_documents import load_order_documents
+from tidewater.jobs.order_documents import load_order_documents, read_orders
 from tidewater.operators.contract import CUSTOMER
 from tidewater.operators.deliveries import current_deliveries
 from tidewater.operators.parsing import typed_rows
@@ -113,3 +113,9 @@ def test_few_rows_of_a_reader_exist_at_a_time(monkeypatch):
     assert pl.one_value((Row(n) for n in range(95)), kind).to_pylist() == [[{"n": n} for n in range(95)]]
     assert most[0] <= 21
     assert pl.one_value(iter(()), kind).to_pylist() == [[]]
+
+
+def test_rows_of_a_document_are_made_when_they_are_taken():
+    given = read_orders("a", b'[{"o_orderkey": 1, "lines": [{"l_orderkey": 1}]}]')
+    assert all(iter(rows) is rows for rows in given)
+    assert [[row.get("o_orderkey", row.get("l_orderkey")) for row in rows] for rows in given] == [[1], [1]]
