@@ -32,3 +32,25 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def shares(spark, monkeypatch):
+    """The numbers of tasks that share the input of each mapInArrow call."""
+    kind, found = type(spark.range(0)), []
+    plain = kind.mapInArrow
+
+    def noted(self, *args, **more):
+        found.append(self.rdd.getNumPartitions())
+        return plain(self, *args, **more)
+
+    monkeypatch.setattr(kind, "mapInArrow", noted)
+    return found
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Small shuffles keep all their partitions, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -4,8 +4,11 @@ from collections import Counter
 
 import brute
 from compare import bag
-from tidewater.jobs import intake, streams
+from tidewater.io import read_table
+from tidewater.jobs import intake, lake_runs, streams
 from tidewater.operators.contract import CUSTOMER
+from tidewater.plans import pipeline as pl
+from tidewater.streaming import ingest
 
 PIPELINE = "CrmCustomerPipeline"
 
@@ -69,3 +72,11 @@ def test_small_part_files_share_a_batch(spark, tmp_path):
     query = streams.delivery_stream(spark, str(tmp_path)).writeStream.foreachBatch(each)
     query.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
     assert seen == [20]
+
+
+def test_all_tasks_share_a_batch_read_from_one_block(spark, data_dir, shares, uncoalesced, monkeypatch):
+    judge, parsed = pl.judged_files, []
+    monkeypatch.setattr(pl, "judged_files", lambda files, *more: parsed.append(files.rdd.getNumPartitions()) or judge(files, *more))
+    batch = read_table(spark, f"{data_dir}/sf0.001", "source_files").coalesce(1)
+    ingest.apply_batch(lake_runs.new_lake(spark, "one-block"), pl.Pipeline(PIPELINE), batch)
+    assert parsed == [8] and shares[0] == 8

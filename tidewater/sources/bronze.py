@@ -112,12 +112,13 @@ def land(files: DataFrame, root: str, force: bool = False) -> dict[str, int]:
     An object whose decompressed bytes already equal the content is left alone (its modification
     time stays) unless `force`. New bytes go to a hidden temporary file in the same folder and are
     renamed over the object, so a reader never sees a partial file. When modified_at is given the
-    object's modification time is set to it. Returns counts per status ('written', 'unchanged').
+    object's modification time is set to it. Files are spread over tasks by name, so packing them doesn't
+    wait for the few tasks that read them. Returns counts per status ('written', 'unchanged').
     """
     root_path = mounted(root)
     has_mtime = "modified_at" in files.columns
     cols = ["pipeline_name", "file_name", "content"] + (["modified_at"] if has_mtime else [])
-    rows = files.select(*cols)
+    rows = files.select(*cols).repartition("pipeline_name", "file_name")
     if has_mtime:
         rows = rows.withColumn("modified_at", micros_of(F.col("modified_at")))
 

@@ -39,6 +39,7 @@ def apply_batch(
     mine = batch.where(F.col("pipeline_name") == pipeline.name)
     folder = lake.run_folder()
     files = mine.select("file_id", *NAME_KEYS, "modified_at", "received_at", "content")
+    files = files.repartition("file_id")  # a batch may lie in a few large blocks, but all tasks share the parsing
     pl.judged_files(files, pipeline.contract).write.parquet(os.path.join(folder, "judged"))
     judged = spark.read.parquet(os.path.join(folder, "judged"))
 
