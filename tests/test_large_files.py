@@ -63,3 +63,16 @@ def test_a_damaged_large_file_is_rejected(spark):
     os.truncate(landed, os.path.getsize(landed) // 2)
     report = pl.incremental_load(lake, pl.Pipeline("p", DOCUMENTS, (DOCUMENTS,), large_file_bytes=0), raise_on_invalid=False)
     assert report.loaded == 0 and report.rejected[0][1].startswith("unreadable: EOFError")
+
+
+def test_records_of_a_large_file_never_meet_in_one_task(spark):
+    lake = lake_runs.new_lake(spark, "apart")
+    pl.land(lake, spark.createDataFrame([("p", "a.csv", (HEAD + "1,x,,,\n").encode())], "pipeline_name string, file_name string, content binary"))
+    pending = lake.listing().withColumn("file_version", F.col("modified_at"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = pl.stage_in_pieces(pl.Pipeline("p", DOCUMENTS), pending, lake.run_folder())
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

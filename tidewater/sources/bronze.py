@@ -310,4 +310,5 @@ def land_paths(files: DataFrame, root: str) -> None:
             yield batch
 
     rows = files.select("pipeline_name", "file_name", "source_path")
-    rows.repartition("source_path").mapInArrow(land_each, rows.schema).count()
+    tasks = rows.sparkSession.sparkContext.defaultParallelism * 2  # without a number, few paths would make a single task
+    rows.repartition(tasks, "source_path").mapInArrow(land_each, rows.schema).count()
