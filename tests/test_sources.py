@@ -64,3 +64,14 @@ def test_read_objects_in_small_batches(spark, monkeypatch):
     assert len(rows) == len(expected) + 1
     assert {k: bytes(r["content"]) for k, r in got.items() if k != ("A", "gone.csv")} == expected
     assert got[("A", "gone.csv")]["content"] is None and got[("A", "gone.csv")]["error"]
+
+
+def test_a_folder_is_read_by_as_many_tasks_as_shuffles_have(spark, shares):
+    root = tempfile.mkdtemp(prefix="run-")
+    _tree(root)
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        folders.read_folders(spark, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert shares[-1] == 30

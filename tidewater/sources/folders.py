@@ -126,7 +126,8 @@ def read_folders(spark: SparkSession, root: str, pipelines: list[str] | None = N
 
     n = max(1, min(len(names), spark.sparkContext.defaultParallelism))
     listed = folders.repartition(n).mapInArrow(list_files, LISTED)
-    spread = listed.repartition(max(spark.sparkContext.defaultParallelism * 2, 1), "path")
+    tasks = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = listed.repartition(tasks, "path")
     return spread.mapInArrow(read_files, READ)
 
 
