@@ -6,9 +6,10 @@ import brute
 from compare import bag
 from tidewater.io import read_table
 from tidewater.jobs import intake, lake_runs, streams
+from tidewater.operators import parsing
 from tidewater.operators.contract import CUSTOMER
 from tidewater.plans import pipeline as pl
-from tidewater.streaming import ingest
+from tidewater.streaming import ingest, monitors
 
 PIPELINE = "CrmCustomerPipeline"
 
@@ -80,3 +81,10 @@ def test_all_tasks_share_a_batch_read_from_one_block(spark, data_dir, shares, un
     batch = read_table(spark, f"{data_dir}/sf0.001", "source_files").coalesce(1)
     ingest.apply_batch(lake_runs.new_lake(spark, "one-block"), pl.Pipeline(PIPELINE), batch)
     assert parsed == [8] and shares[0] == 8
+
+
+def test_all_tasks_share_the_verdicts_of_one_block(spark, data_dir, uncoalesced, monkeypatch):
+    parse, parsed = parsing.parse_files, []
+    monkeypatch.setattr(parsing, "parse_files", lambda files, *more: parsed.append(files.rdd.getNumPartitions()) or parse(files, *more))
+    batch = read_table(spark, f"{data_dir}/sf0.001", "source_files").coalesce(1)
+    assert monitors.validation_partials(batch).count() and parsed == [8]

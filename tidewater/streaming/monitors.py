@@ -62,7 +62,7 @@ def outcome(judged: DataFrame) -> Column:
 
 def validation_partials(batch: DataFrame) -> DataFrame:
     """Per pipeline and outcome ('valid' or the failure reason): deliveries and last arrival."""
-    files = batch.select("file_id", "pipeline_name", "received_at", "content")
+    files = batch.select("file_id", "pipeline_name", "received_at", "content").repartition("file_id")  # all tasks parse
     judged = parsing.with_checks(parsing.parse_files(files, CUSTOMER), CUSTOMER)
     return judged.groupBy("pipeline_name", outcome(judged).alias("outcome")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("last_received")
