@@ -173,3 +173,8 @@ def test_merge_delete_and_compact_work_on_any_layout(spark, tmp_path, parts):
     assert maintenance.compact(table) > 0
     assert stored() == rows
     assert maintenance.maintain(table) == (0, 0)
+
+
+def test_tasks_share_the_listing_of_a_table(spark, shares):
+    table = _table(spark, "listing")
+    assert maintenance.list_files(table).where("not leftover").count() and shares[-1] > 1

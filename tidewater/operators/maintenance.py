@@ -252,7 +252,8 @@ def list_files(table: ParquetTable) -> DataFrame:
                     out["leftover"].append(is_leftover(root, p))
             yield pa.RecordBatch.from_pydict(out, schema=LISTED_ARROW)
 
-    listed = folders.repartition("path").mapInArrow(walk, LISTED)
+    tasks = spark.sparkContext.defaultParallelism * 2  # without a number, paths are too few bytes for more than one task
+    listed = folders.repartition(tasks, "path").mapInArrow(walk, LISTED)
     return listed.select("path", "size_bytes", "leftover", ntz_from_micros(F.col("mtime_us")).alias("modified_at"))
 
 
