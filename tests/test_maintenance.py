@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.jobs import lake_runs
 from tidewater.operators import maintenance
 from tidewater.operators.contract import CUSTOMER
-from tidewater.plans.pipeline import delete_rows, merge_upsert
+from tidewater.plans.pipeline import delete_rows, in_partitions, merge_upsert
 from tidewater.sources.tables import ParquetTable
 
 ROWS = [
@@ -178,3 +178,22 @@ def test_merge_delete_and_compact_work_on_any_layout(spark, tmp_path, parts):
 def test_tasks_share_the_listing_of_a_table(spark, shares):
     table = _table(spark, "listing")
     assert maintenance.list_files(table).where("not leftover").count() and shares[-1] > 1
+
+
+def test_tasks_share_a_large_partition_after_a_deletion(spark, tmp_path, uncoalesced):
+    table = ParquetTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "id bigint, part string").schema, ("part",)).create()
+    table.replace_partitions(spark.range(1000).selectExpr("id", "'all' as part").coalesce(1))
+    delete_rows(table, F.col("id") < 10)
+    assert sorted(r.id for r in table.read().collect()) == list(range(10, 1000))
+    assert len(table.read().inputFiles()) > 1
+
+
+def test_a_large_partition_is_picked_where_it_is_read(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 90, null, 'b') as part")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = in_partitions(rows, rows.where("id = 0").select("part").distinct(), ["part"])
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert picked.count() == 90 and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -341,10 +341,13 @@ def check_outputs(
 
 
 def in_partitions(rows: DataFrame, partitions: DataFrame, parts: list[str], how: str = "left_semi") -> DataFrame:
-    """Rows whose partition is listed (or isn't, with left_anti); the null partition counts as one."""
+    """Rows whose partition is listed (or isn't, with left_anti); the null partition counts as one.
+
+    The list goes to the rows, so a large partition's rows stay with the tasks that read them.
+    """
     listed = partitions.select(*[F.col(c).alias(f"_part_{k}") for k, c in enumerate(parts)])
     same = [F.col(c).eqNullSafe(F.col(f"_part_{k}")) for k, c in enumerate(parts)]
-    return rows.join(listed, same, how)
+    return rows.join(F.broadcast(listed), same, how)
 
 
 def merge_upsert(
@@ -415,6 +418,7 @@ def rewrite_partitions(table: ParquetTable, rows: DataFrame, touched: DataFrame
     """Let the touched partitions (of an unpartitioned table: all of it) hold `rows` and nothing else.
 
     `rows` may come from the table itself: they are written down first, and this copy outlives a broken swap.
+    Several tasks share a partition that is large.
     """
     spark, parts = table.spark, list(table.partition_by)
     folder = scratch_folder(spark, "rewrite")
@@ -425,7 +429,7 @@ def rewrite_partitions(table: ParquetTable, rows: DataFrame, touched: DataFrame
         touched.write.parquet(os.path.join(folder, "touched"))
         touched = spark.read.parquet(os.path.join(folder, "touched"))
         emptied = in_partitions(touched, staged.select(*parts).distinct(), parts, "left_anti").collect()
-    table.replace_partitions(staged.repartitionByRange(*order).sortWithinPartitions(*order) if order else staged)
+    table.replace_partitions(staged.repartitionByRange(*order, F.rand(5)).sortWithinPartitions(*order) if order else staged)
     if emptied:
         table.clear_partitions(emptied)
     shutil.rmtree(folder, ignore_errors=True)
