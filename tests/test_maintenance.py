@@ -197,3 +197,24 @@ def test_a_large_partition_is_picked_where_it_is_read(spark):
         assert picked.count() == 90 and "SortMergeJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tasks_put_the_files_of_a_write_into_place(spark, tmp_path, shares):
+    """Partitions whose names need escapes, an old file and a leftover: all new files are moved by several tasks."""
+    names = ["a b", "x:y=%[1]'*?.csv", "0012345", "", None, "ü{}^\\#/\""]
+    rows = spark.createDataFrame([(n, name) for n in range(30) for name in names], "n long, name string")
+    table = ParquetTable(spark, str(tmp_path / "t"), rows.schema, ("name",)).create()
+    _plant(str(tmp_path / "t" / "name=a b" / "_temporary" / "left"), dt.datetime(2025, 1, 1))
+    for _ in range(2):
+        table.replace_partitions(rows.repartition(3), [F.desc("n")])
+    assert shares[-1] >= spark.sparkContext.defaultParallelism  # the tasks that move files
+    expected = sorted((n, name or "") for n in range(30) for name in names)
+    for found in (table.read(), table.reopen().read()):
+        assert sorted((r["n"], r["name"] or "") for r in found.collect()) == expected
+    assert (tmp_path / "t" / "name=a b" / "_temporary" / "left").exists()
+    assert not [name for name in os.listdir(tmp_path / "t") if name.startswith(".")]
+    file = next(p for p in (tmp_path / "t" / "name=0012345").iterdir() if p.name.startswith("part-"))
+    numbers = [r["n"] for r in spark.read.parquet(str(file)).collect()]
+    assert numbers == sorted(numbers, reverse=True)
+    table.replace_partitions(spark.createDataFrame([(7, "a b")], rows.schema))
+    assert [r["n"] for r in table.read().where("name = 'a b'").collect()] == [7]

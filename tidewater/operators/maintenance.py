@@ -16,7 +16,7 @@ import os
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -65,29 +65,37 @@ def move_files(moves: DataFrame) -> None:
     moves.mapInArrow(move, moves.schema).count()
 
 
-def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape) -> None:
-    """Rewrite partitions from a staged copy of their rows.
+def _staged_rewrite(table: ParquetTable, rows: DataFrame, shape, order: Sequence[Column] = ()) -> None:
+    """Rewrite partitions from a staged copy of their rows, sorted by `order` within files.
 
-    An overwrite deletes whole folders. Leftovers in them may belong to a write that isn't over, and only vacuum decides
-    on them, so they stand beside the table in the meantime.
+    Overwriting a table without partitions deletes its whole folder. Leftovers in it may belong to a write that isn't
+    over, and only vacuum decides on them, so they stand beside the table in the meantime.
     """
     spark, beside = table.spark, os.path.dirname(table.location.rstrip("/"))
-    staging, aside = (os.path.join(beside, f"_{label}-{uuid.uuid4().hex}") for label in ("staging", "aside"))
+    staging = os.path.join(beside, f"_staging-{uuid.uuid4().hex}")
     rows.write.parquet(staging)
-    root = mounted(table.location).rstrip("/")
-    inside = F.substring("path", F.lit(len(root) + 1), F.length("path"))
-    left = list_files(table).where(F.col("leftover") & (~inside.rlike("^/[_.]") if table.partition_by else F.lit(True)))
-    left.select(F.col("path").alias("source"), F.concat(F.lit(f"{mounted(aside)}/files"), inside).alias("target")).write.parquet(f"{aside}/list")
-    moves = spark.read.parquet(f"{aside}/list")
-    move_files(moves)
     try:
-        table.replace_partitions(shape(spark.read.parquet(staging)))
+        with contextlib.nullcontext() if table.partition_by else leftovers_aside(table):
+            table.replace_partitions(shape(spark.read.parquet(staging)), order)
     except Exception as error:
         raise RuntimeError(f"rewriting {table.location} failed; its rows are kept in {staging}") from error
+    shutil.rmtree(mounted(staging), ignore_errors=True)
+
+
+@contextlib.contextmanager
+def leftovers_aside(table: ParquetTable) -> Iterator[None]:
+    """Keep a table's leftovers beside it in the meantime."""
+    aside = os.path.join(os.path.dirname(table.location.rstrip("/")), f"_aside-{uuid.uuid4().hex}")
+    inside = F.substring("path", F.lit(len(mounted(table.location).rstrip("/")) + 1), F.length("path"))
+    left = list_files(table).where("leftover")
+    left.select(F.col("path").alias("source"), F.concat(F.lit(f"{mounted(aside)}/files"), inside).alias("target")).write.parquet(f"{aside}/list")
+    moves = table.spark.read.parquet(f"{aside}/list")
+    move_files(moves)
+    try:
+        yield
     finally:
         move_files(moves.select(F.col("target").alias("source"), F.col("source").alias("target")))
         shutil.rmtree(mounted(aside), ignore_errors=True)
-    shutil.rmtree(mounted(staging), ignore_errors=True)
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -139,10 +147,9 @@ def cluster(table: ParquetTable, by: list[str], files: int | None = None) -> Non
     order = [*map(F.col, parts), *key]
 
     def shape(staged: DataFrame) -> DataFrame:
-        spread = staged.repartitionByRange(files, *order) if files else staged.repartitionByRange(*order)
-        return spread.sortWithinPartitions(*order)
+        return staged.repartitionByRange(files, *order) if files else staged.repartitionByRange(*order)
 
-    _staged_rewrite(table, rows, shape)
+    _staged_rewrite(table, rows, shape, key)
 
 
 def sortable_number(rows: DataFrame, column: str) -> Column:
@@ -320,15 +327,11 @@ def overlapping_file_pairs(table: ParquetTable, key: str) -> DataFrame:
         .groupBy(*parts, F.col("_metadata.file_path").alias("path"))
         .agg(F.count(F.lit(1)).alias("rows"), F.min(key).alias("lo"), F.max(key).alias("hi"))
     )
-    events = files.select(*parts, F.col("lo").alias("v"), F.lit(0).alias("is_end")).unionByName(
-        files.select(*parts, F.col("hi").alias("v"), F.lit(1).alias("is_end"))
-    )
+    ends = [F.struct(F.col(c).alias("v"), F.lit(k).alias("is_end")) for k, c in enumerate(("lo", "hi"))]
+    events = files.select(*parts, "rows", F.inline(F.array(*ends)))
     sweep = Window.partitionBy(*parts).orderBy("v", "is_end").rowsBetween(Window.unboundedPreceding, -1)
-    before = events.withColumn("ends_before", F.coalesce(F.sum("is_end").over(sweep), F.lit(0)))
-    disjoint = before.where(F.col("is_end") == 0).groupBy(*parts).agg(F.sum("ends_before").alias("disjoint"))
-    per_part = files.groupBy(*parts).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("n"))
-    return per_part.join(disjoint, parts).select(
-        *parts,
-        F.col("rows").cast("bigint").alias("rows"),
-        (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("bigint").alias("overlaps"),
+    starts = events.withColumn("ends_before", F.coalesce(F.sum("is_end").over(sweep), F.lit(0))).where("is_end = 0")
+    n, disjoint = F.count("*"), F.sum("ends_before")
+    return starts.groupBy(*parts).agg(
+        F.sum("rows").cast("bigint").alias("rows"), (n * (n - 1) / 2 - disjoint).cast("bigint").alias("overlaps")
     )

@@ -7,7 +7,7 @@ A run handles all pending files of a pipeline in one batch:
    seen before reading;
 2. read, parse and judge every pending file in one pass and write the result to a staging table
    in the run's folder (this cuts the lineage; a lost executor recomputes from durable files);
-3. replace the table partitions of the valid files (dynamic overwrite) and clear the partitions
+3. replace the table partitions of the valid files and clear the partitions
    of valid files that have no rows;
 4. upsert the ledger rows of the loaded files, last, so an interrupted run heals on retry.
 
@@ -380,7 +380,7 @@ def merge_upsert(
         folder = scratch_folder(table.spark, "merge")  # this copy outlives a broken swap
         merged.write.parquet(folder)
         merged = table.spark.read.parquet(folder)
-        table.replace_partitions(merged.repartitionByRange(*order).sortWithinPartitions(*order))
+        table.replace_partitions(merged.repartitionByRange(*order), cluster_by or [])
         shutil.rmtree(folder, ignore_errors=True)
         return source.count()
     if not parts:
@@ -429,7 +429,7 @@ def rewrite_partitions(table: ParquetTable, rows: DataFrame, touched: DataFrame
         touched.write.parquet(os.path.join(folder, "touched"))
         touched = spark.read.parquet(os.path.join(folder, "touched"))
         emptied = in_partitions(touched, staged.select(*parts).distinct(), parts, "left_anti").collect()
-    table.replace_partitions(staged.repartitionByRange(*order, F.rand(5)).sortWithinPartitions(*order) if order else staged)
+    table.replace_partitions(staged.repartitionByRange(*order, F.rand(5)) if order else staged, order[len(parts) :])
     if emptied:
         table.clear_partitions(emptied)
     shutil.rmtree(folder, ignore_errors=True)

@@ -3,8 +3,8 @@
 A table is described by its location, schema, partition columns and description. Opening it
 registers the location under a session-unique name and recovers the partitions already on disk,
 so a table written by one session is read back exactly by the next. Writes replace whole
-partitions with dynamic overwrite, which is set as a table option (a writer option is ignored by
-insertInto). Partition columns are declared with their types, so a partition value such as
+partitions. Tasks write the new files and put them into place, so a write to many partitions doesn't
+wait for the driver. Partition columns are declared with their types, so a partition value such as
 '0012345' stays a string.
 """
 
@@ -15,24 +15,63 @@ import hashlib
 import json
 import os
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.io import mounted
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+"""What Spark calls the partition of null and of the empty text."""
+ROW_GROUP_BYTES = 32 << 20
+
 
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def in_path(text: str) -> str:
+    """A partition column's name or value as Spark writes it in a folder's name."""
+    return re.sub(r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda c: f"%{ord(c[0]):02X}", text)
+
+
+def partition_slices(batches: Iterable[pa.RecordBatch], parts: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Neighbouring rows of one partition, with its folder; the last columns are the partition's values as text."""
+    for batch in batches:
+        rows, values = batch.select(range(batch.num_columns - len(parts))), batch.columns[-len(parts) :]
+        changes = [np.flatnonzero(pc.not_equal(v[1:], v[:-1]).to_numpy(zero_copy_only=False)) + 1 for v in values]
+        bounds = sorted({0, batch.num_rows}.union(*(change.tolist() for change in changes)))
+        for start, end in zip(bounds, bounds[1:]):
+            folder = "/".join(f"{in_path(part)}={in_path(v[start].as_py())}" for part, v in zip(parts, values))
+            yield folder, rows.slice(start, end - start)
+
+
+def row_groups(slices: Iterable[tuple[str, pa.RecordBatch]]) -> Iterator[pa.Table]:
+    """The slices' rows in tables of a bounded size."""
+    held, size = [], 0
+    for _, rows in slices:
+        held.append(rows)
+        size += rows.nbytes
+        if size >= ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass
 class ParquetTable:
     """A partitioned Parquet table at `location`."""
@@ -157,10 +196,70 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every partition that `rows` holds rows for; other partitions are untouched."""
-        rows.select(*self.columns).write.insertInto(self.name, overwrite=True)
+    def replace_partitions(self, rows: DataFrame, order: Sequence[str | Column] = ()) -> set[str]:
+        """Replace every partition that `rows` holds rows for; other partitions are untouched. Returns their folders.
+
+        Each task writes one file for every partition it holds rows of, sorted by `order`. Of a partition's old files
+        only those go that readers see.
+        """
+        rows = rows.select(*self.columns)
+        if not self.partition_by:
+            (rows.sortWithinPartitions(*order) if order else rows).write.insertInto(self.name, overwrite=True)
+            self.refresh()
+            return set()
+        root = mounted(self.location).rstrip("/")
+        staged = os.path.join(root, f".staged-{uuid.uuid4().hex}")
+        os.makedirs(staged)
+        written = self.write_files(rows.sortWithinPartitions(*self.partition_by, *order), staged)
+        replaced = set(self.put_in_place(written, staged))
+        shutil.rmtree(staged, ignore_errors=True)  # files of repeated tasks
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if not replaced <= known:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         self.refresh()
+        return replaced
+
+    def write_files(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Write rows, sorted by partition, as Parquet files in `folder`: each file's partition and name."""
+        parts, types = self.partition_by, {f.name: f.dataType for f in self.schema.fields}
+        texts = [F.col(c).cast(types[c]).cast("string") for c in parts]
+        texts = [F.when(text != "", text).otherwise(NO_VALUE).alias(f"_part_{k}") for k, text in enumerate(texts)]
+        data = [F.col(c).cast(types[c]).alias(c) for c in self.columns if c not in parts]
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = []
+            for partition, slices in groupby(partition_slices(batches, parts), itemgetter(0)):
+                found.append((partition, f"part-{uuid.uuid4().hex}.parquet"))
+                groups = row_groups(slices)
+                first = next(groups)
+                with pq.ParquetWriter(os.path.join(folder, found[-1][1]), first.schema) as file:
+                    for group in chain([first], groups):
+                        file.write_table(group)
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["partition", "file"])
+
+        return rows.select(*data, *texts).mapInArrow(write, "partition string, file string")
+
+    def put_in_place(self, written: DataFrame, folder: str) -> list[str]:
+        """Let the written files take the place of their partitions' old ones, in tasks; returns the partitions."""
+        root = mounted(self.location).rstrip("/")
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for partition, files in zip(*(column.to_pylist() for column in batch.columns)):
+                    target = os.path.join(root, partition)
+                    os.makedirs(target, exist_ok=True)
+                    old = {name for name in os.listdir(target) if not name.startswith(("_", "."))}.difference(files)
+                    for name in files:
+                        if not os.path.exists(os.path.join(target, name)):  # else an earlier attempt has moved it
+                            os.replace(os.path.join(folder, name), os.path.join(target, name))
+                    for name in chain(old, (f".{name}.crc" for name in old)):
+                        with contextlib.suppress(FileNotFoundError):
+                            os.remove(os.path.join(target, name))
+                yield batch.select(["partition"])
+
+        tasks = self.spark.sparkContext.defaultParallelism * 2  # without a number, names are too few bytes for more than one task
+        files = written.repartition(tasks, "partition").groupBy("partition").agg(F.collect_list("file").alias("files"))
+        return [row["partition"] for row in files.mapInArrow(move, "partition string").collect()]
 
     def delete_files(self, paths: list[str]) -> None:
         """Delete data files of the table, in tasks."""
@@ -186,8 +285,8 @@ class ParquetTable:
     def clear_partitions(self, emptied: list[Row]) -> int:
         """Remove all rows of some partitions, given by their values, in one job whatever their number.
 
-        Dynamic overwrite leaves partitions that receive no rows as they are, so their files are deleted. Returns how
-        many partitions had any.
+        A write leaves partitions that receive no rows as they are, so their files are deleted. Returns how many
+        partitions had any.
         """
         paths = []
         for start in range(0, len(emptied), 500):
@@ -209,11 +308,12 @@ class ParquetTable:
 def replace_files(table: ParquetTable, rows: DataFrame, names: DataFrame, column: str = "file_name") -> int:
     """Replace the rows of every name in `names` by the given rows, idempotently.
 
-    Partitions that receive rows are rewritten in one dynamic overwrite; stored partitions of names without rows are
+    Partitions that receive rows are rewritten in one write; stored partitions of names without rows are
     cleared together. Only these names' partitions are looked at. Returns the number of partitions cleared.
     """
-    table.replace_partitions(rows)
-    emptied = names.select(column).distinct().join(rows.select(column).distinct(), column, "left_anti").collect()
+    replaced = table.replace_partitions(rows)
+    loaded = names.where(F.col(column).isNotNull()).select(column).distinct().collect()
+    emptied = [row for row in loaded if f"{in_path(column)}={in_path(row[0] or NO_VALUE)}" not in replaced]
     return table.clear_partitions(emptied) if emptied else 0
 
 
