@@ -11,7 +11,7 @@ from tidewater.jobs import lake_runs
 from tidewater.operators import maintenance
 from tidewater.operators.contract import CUSTOMER
 from tidewater.plans.pipeline import delete_rows, in_partitions, merge_upsert
-from tidewater.sources.tables import ParquetTable
+from tidewater.sources.tables import ParquetTable, seed
 
 ROWS = [
     ("AAAAAAAAAAAAAAA", "Ann", "Lee", dt.date(2021, 1, 2), "a'b c%.csv"),
@@ -218,3 +218,9 @@ def test_tasks_put_the_files_of_a_write_into_place(spark, tmp_path, shares):
     assert numbers == sorted(numbers, reverse=True)
     table.replace_partitions(spark.createDataFrame([(7, "a b")], rows.schema))
     assert [r["n"] for r in table.read().where("name = 'a b'").collect()] == [7]
+
+
+def test_a_new_table_gets_few_files_from_scattered_rows(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "concat('p', id % 5) as part").repartition(8)
+    table = seed(ParquetTable(spark, str(tmp_path / "t"), rows.schema, ("part",)), rows)
+    assert [(r["rows"], r["files"]) for r in maintenance.partition_layout(table).collect()] == [(80, 1)] * 5

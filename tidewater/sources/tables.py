@@ -318,7 +318,10 @@ def replace_files(table: ParquetTable, rows: DataFrame, names: DataFrame, column
 
 
 def seed(table: ParquetTable, rows: DataFrame) -> ParquetTable:
-    """Create the table and load `rows` into it (replacing the partitions they hold)."""
+    """Create the table and load `rows` into it (replacing the partitions they hold).
+
+    Rows of a partition that lie scattered over the input meet first, so that it gets few files; a large one keeps several tasks.
+    """
     table.create(exists_ok=True)
-    table.replace_partitions(rows)
+    table.replace_partitions(rows.hint("rebalance", *map(F.col, table.partition_by)) if table.partition_by else rows)
     return table
