@@ -88,3 +88,12 @@ def test_all_tasks_share_the_verdicts_of_one_block(spark, data_dir, uncoalesced,
     monkeypatch.setattr(parsing, "parse_files", lambda files, *more: parsed.append(files.rdd.getNumPartitions()) or parse(files, *more))
     batch = read_table(spark, f"{data_dir}/sf0.001", "source_files").coalesce(1)
     assert monitors.validation_partials(batch).count() and parsed == [8]
+
+
+def test_a_small_batch_is_written_in_few_files(spark, tmp_path, monkeypatch):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    spark.range(20).write.parquet(source)
+    monkeypatch.setattr(ingest, "apply_batch", lambda lake, pipeline, batch, hook: batch.repartition("id").write.parquet(out))
+    stream = spark.readStream.schema("id long").parquet(source)
+    ingest.start_ingest(lake_runs.new_lake(spark, "small"), pl.Pipeline("P"), stream, str(tmp_path / "progress")).awaitTermination()
+    assert len(spark.read.parquet(out).inputFiles()) == 1

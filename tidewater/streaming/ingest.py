@@ -15,10 +15,11 @@ query's checkpoint; a batch replayed after a failure rewrites the same partition
 
 from __future__ import annotations
 
+import contextlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,6 +53,22 @@ def apply_batch(
     return pl.load_judged(lake, pipeline, best, before_ledger).loaded
 
 
+@contextlib.contextmanager
+def adaptive_as(spark: SparkSession, stream: SparkSession) -> Iterator[None]:
+    """Let a batch's own jobs use adaptive execution if the session does.
+
+    Spark turns it off for a stream, whose state needs a fixed number of partitions. A small batch would then be dealt
+    to as many tasks, and written as many files, as the largest one.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = stream.conf.get(key)
+    stream.conf.set(key, spark.conf.get(key))
+    try:
+        yield
+    finally:
+        stream.conf.set(key, before)
+
+
 def start_ingest(
     lake: pl.Lake,
     pipeline: pl.Pipeline,
@@ -68,7 +85,8 @@ def start_ingest(
 
     def each(df: DataFrame, batch_id: int) -> None:
         hook = (lambda: before_ledger(batch_id)) if before_ledger is not None else None
-        apply_batch(lake, pipeline, df, hook)
+        with adaptive_as(lake.spark, df.sparkSession):
+            apply_batch(lake, pipeline, df, hook)
 
     writer = (
         deliveries.writeStream.foreachBatch(each)
