@@ -5,6 +5,7 @@ import pytest
 
 from compare import assert_same_bag, spark_rows
 from tidewater.jobs import lake_state
+from tidewater.operators import reports
 
 TABLES = ["bronze_objects", "processed_files", "silver_customers", "table_files"]
 
@@ -92,3 +93,20 @@ def test_version_of_one_file(spark, data_dir):
         expected[key] = max(expected.get(key, r["file_version"]), r["file_version"])
     for (pipeline, name), version in expected.items():
         assert version_of(table, pipeline, name) == version
+
+
+def test_conflicts_of_frequent_and_rare_ids(spark):
+    """Made-up rows with nulls and repeats; one id has half of them, the null id none that count."""
+    rows = [("often", f"n{k % 90}", None if k % 4 else "x", None, f"f{k % 7}" if k % 7 else None) for k in range(400)]
+    rows += [(f"id{k % 60}", "a", f"l{k % 40}" if k % 3 else None, None, f"f{k % 5}" if k % 5 else None) for k in range(300)]
+    rows += [("same", None, None, None, None), ("same", None, None, None, "f1"), (None, "a", "b", None, "f1"), (None, "c", "d", None, "f1")]
+    table = spark.createDataFrame(rows * 2, "customer_id string, first_name string, last_name string, subscription_date date, file_name string")
+    found = reports.id_conflicts(table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3  # one for rare ids, two for frequent ones
+    groups = {}
+    for row in rows * 2:
+        groups.setdefault(row[0], []).append(row)
+    expected = {(i, len({r[1:4] for r in g}), len({r[4] for r in g}), len(g)) for i, g in groups.items() if i is not None}
+    assert sorted(map(tuple, found.collect())) == sorted(e for e in expected if e[1] > 1)
+    assert reports.id_conflicts(table.limit(0)).isEmpty()

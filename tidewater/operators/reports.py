customer_id_conflicts: rows are shuffled once, by customer id

Symptom: The report shuffled 126 MB for a table of 20 MB, because it grouped the rows twice and moved both results again to join them.
Evidence: Over 1.8 million rows, four exchanges wrote 126 MB. The largest was the one by id and names, which left nearly as many rows as it got.
Fix: All rows of an id meet in one exchange and are counted there. Ids with more than a task's share of the rows are found first and counted apart, by their distinct values, so no task gets a frequent id whole.
Effect: at 1 GB of input CPU 293 -> 310 s, shuffle 1.25 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1006 -> 706 s, shuffle 7.66 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.73 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 300 -> 330 s, shuffle 1.15 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -1,14 +1,15 @@
 """Audits of the customer table and of the storage listing of the lake's tables.
 
 All reports are aggregations with map-side partial aggregation, so a file name or customer id that
-holds a large share of the rows is combined inside each task before anything is shuffled.
+holds a large share of the rows is combined inside each task before anything is shuffled;
+`id_conflicts` does so for frequent ids alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import ntz_literal
@@ -36,16 +37,31 @@ def file_row_counts(table: DataFrame) -> DataFrame:
 
 
 def id_conflicts(table: DataFrame) -> DataFrame:
-    """Customer ids delivered with two or more distinct (first, last, date) combinations."""
-    variants = table.groupBy("customer_id", "first_name", "last_name", "subscription_date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    files = table.groupBy("customer_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    v = variants.groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("variants"), F.sum("n").cast("bigint").alias("rows")
-    )
-    f = files.groupBy("customer_id").agg(F.count(F.lit(1)).cast("bigint").alias("files"))
-    return v.where(F.col("variants") >= 2).join(f, "customer_id").select("customer_id", "variants", "files", "rows")
+    """Customer ids delivered with two or more distinct (first, last, date) combinations.
+
+    Rows are shuffled once, by id, and counted where they meet. Ids with more rows than a task's usual share are counted
+    apart, by their distinct values, so no task gets all rows of a frequent id.
+    """
+    attributes = ["first_name", "last_name", "subscription_date"]
+    rows = table.where(F.col("customer_id").isNotNull())
+    tasks = 3 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small ones, as whole rows are sorted twice
+    share = max(1e-4, 1 / tasks)  # freqItems takes no smaller one
+    frequent = F.col("customer_id").isin(rows.freqItems(["customer_id"], share).first()[0])
+
+    def first(*columns: str) -> Column:
+        """1 for one row of each combination that an id has, else 0."""
+        alike = Window.partitionBy("customer_id", *columns).orderBy(F.lit(1))
+        return (F.row_number().over(alike) == 1).cast("int")
+
+    met = rows.where(~frequent).repartition(tasks, "customer_id").withColumn("file", first("file_name")).drop("file_name")
+    met = met.withColumn("variant", first(*attributes))
+    few = met.groupBy("customer_id").agg(F.sum("variant").alias("variants"), F.sum("file").alias("files"), F.count("*").alias("rows"))
+    many = rows.where(frequent).groupBy("customer_id").agg(
+        F.count_distinct(F.struct(*attributes)).alias("variants"),
+        F.count_distinct(F.struct("file_name")).alias("files"),  # in a struct, null counts as a value
+        F.count("*").alias("rows"),
+    )
+    return few.union(many).where(F.col("variants") >= 2)
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:
